@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 
 
 def round_half_up(col: Column, digits: int) -> Column:
-    """Round halves away from zero."""
-    return F.round(col, digits)
+    """Round halves away from zero on the value's 15-significant-digit decimal form.
+
+    A double such as 55.574999999999996 prints as 55.575 to 15 digits, the
+    precision a double reliably carries, and rounds up to 55.58 as a SQL
+    database rounding the decimal value would.
+    """
+    x = col.cast("double")
+    as_decimal = F.format_string("%.15g", x).cast("decimal(38,15)")
+    return F.when(x.isNotNull(), F.round(as_decimal, digits).cast("double"))
 
 
 def round_half_even(col: Column, digits: int) -> Column:

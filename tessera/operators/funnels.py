@@ -41,11 +41,19 @@ def funnel(pairs: DataFrame, steps: Sequence[str], by: Sequence[str] = (),
     ``pairs``); it is a small distinct frame crossed with the step list.
     """
     by = list(by)
-    spark = pairs.sparkSession
     counts = pairs.groupBy(*by, "step").agg(F.count(F.lit(1)).cast("bigint").alias("users"))
-    grid = step_table(spark, steps)
+    if by and segments is None:
+        segments = pairs.select(*by).distinct()
+    return funnel_from_counts(counts, steps, by, segments)
+
+
+def funnel_from_counts(counts: DataFrame, steps: Sequence[str], by: Sequence[str] = (),
+                       segments: DataFrame | None = None) -> DataFrame:
+    """Funnel rows from per-(segment..., step) distinct-user ``counts``."""
+    by = list(by)
+    grid = step_table(counts.sparkSession, steps)
     if by:
-        seg = segments if segments is not None else pairs.select(*by).distinct()
+        seg = segments if segments is not None else counts.select(*by).distinct()
         grid = seg.crossJoin(F.broadcast(grid))
     j = grid.join(counts, [*by, "step"], "left").withColumn(
         "users", F.coalesce(F.col("users"), F.lit(0)).cast("bigint")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.numeric import round_half_up
 from tessera.operators.distribution import percentile_disc
 
 MAIN_CITY = "Marengrad"
@@ -116,14 +117,14 @@ def duration_segments(listings: DataFrame) -> DataFrame:
         "bucket",
         F.col("listings").cast("bigint"),
         region_total.cast("bigint").alias("region_listings"),
-        F.round(F.col("listings") * 100.0 / region_total, 2).alias("listings_share"),
+        round_half_up(F.col("listings") * 100.0 / region_total, 2).alias("listings_share"),
         "min_days",
         "max_days",
         F.col("apartments").cast("bigint"),
-        F.round(F.col("apartments") * 100.0 / region_total, 2).alias("apartment_share"),
-        F.round("avg_price_per_m2", 2).alias("avg_price_per_m2"),
-        F.round("avg_total_area", 2).alias("avg_total_area"),
-        F.round("avg_ceiling_height", 2).alias("avg_ceiling_height"),
+        round_half_up(F.col("apartments") * 100.0 / region_total, 2).alias("apartment_share"),
+        round_half_up(F.col("avg_price_per_m2"), 2).alias("avg_price_per_m2"),
+        round_half_up(F.col("avg_total_area"), 2).alias("avg_total_area"),
+        round_half_up(F.col("avg_ceiling_height"), 2).alias("avg_ceiling_height"),
         "median_rooms",
         "median_balcony",
         "median_floor",
@@ -138,8 +139,8 @@ def _monthly_side(df: DataFrame, date_col: str, prefix: str, years: tuple[int, i
         (d >= F.lit(f"{lo}-01-01").cast("date")) & (d < F.lit(f"{hi + 1}-01-01").cast("date"))
     ).groupBy(F.month(d).alias("month")).agg(
         F.count(F.lit(1)).alias(prefix),
-        F.round(F.avg(F.col("last_price") / F.col("total_area")), 2).alias(f"{prefix}_price_per_m2"),
-        F.round(F.avg("total_area"), 2).alias(f"{prefix}_area"),
+        round_half_up(F.avg(F.col("last_price") / F.col("total_area")), 2).alias(f"{prefix}_price_per_m2"),
+        round_half_up(F.avg("total_area"), 2).alias(f"{prefix}_area"),
     )
     # At most twelve aggregated rows are ranked, so an unpartitioned window is fine.
     return side.withColumn(f"{prefix}_rank", F.rank().over(Window.orderBy(F.col(prefix).desc())))
@@ -171,9 +172,9 @@ def top_localities(listings: DataFrame, k: int = 16, exclude: str = MAIN_CITY) -
     agg = df.groupBy("city", "type").agg(
         F.count(F.lit(1)).cast("bigint").alias("total"),
         F.count_if(closed).cast("bigint").alias("closed"),
-        F.round(F.avg("price_per_m2"), 2).alias("avg_price_per_m2"),
-        F.round(F.avg("total_area"), 2).alias("avg_total_area"),
-        F.round(F.avg("days_exposition"), 2).alias("avg_days"),
+        round_half_up(F.avg("price_per_m2"), 2).alias("avg_price_per_m2"),
+        round_half_up(F.avg("total_area"), 2).alias("avg_total_area"),
+        round_half_up(F.avg("days_exposition"), 2).alias("avg_days"),
     )
     return (
         agg.select(

@@ -182,3 +182,55 @@ def channel_drilldown(spark: SparkSession, root: str, channel: str = "short_vide
         safe_div(F.col("buyers"), F.col("checkout_users")).alias("checkout_to_paid"),
         "top_device", "top_os",
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+_CHANNEL_ORDERS = """(SELECT o.*, u.acq_channel FROM (SELECT DISTINCT ON (order_id) * FROM shop_orders
+  WHERE order_date >= TIMESTAMP '2024-01-01' AND order_date < TIMESTAMP '2025-01-01') o
+  JOIN shop_users u ON u.user_id = o.user_id)"""
+
+CHANNEL_ARPU_SQL = f"""
+WITH m AS (SELECT acq_channel, date_trunc('month', order_date) AS month,
+  sum(total_price) / count(DISTINCT user_id) AS v FROM {_CHANNEL_ORDERS} GROUP BY 1, 2)
+SELECT acq_channel, count(*) AS months, avg(v) AS arpu FROM m GROUP BY 1
+"""
+
+CHANNEL_AOV_SQL = f"""
+WITH m AS (SELECT acq_channel, date_trunc('month', order_date) AS month,
+  sum(total_price) / count(DISTINCT order_id) AS v FROM {_CHANNEL_ORDERS} GROUP BY 1, 2)
+SELECT acq_channel, count(*) AS months, avg(v) AS aov FROM m GROUP BY 1
+"""
+
+CUSTOMER_LIFETIME_SQL = f"""
+WITH b AS (SELECT acq_channel, user_id, min(order_date) AS f, max(order_date) AS l FROM {_CHANNEL_ORDERS} GROUP BY 1, 2)
+SELECT acq_channel, count(*) AS buyers,
+  avg(round_even(floor(epoch(l - f) / 86400) / 30.0, 1)) AS lifetime FROM b GROUP BY 1
+"""
+
+CHANNEL_CAC_SQL = """
+WITH s AS (SELECT acq_channel, CAST(date_trunc('month', registration_date) AS DATE) AS month,
+  count(DISTINCT user_id) AS n FROM shop_users
+  WHERE registration_date >= TIMESTAMP '2024-01-01' AND registration_date < TIMESTAMP '2025-01-01' GROUP BY 1, 2),
+c AS (SELECT * FROM campaign_costs WHERE spend_month >= DATE '2024-01-01' AND spend_month < DATE '2025-01-01')
+SELECT c.acq_channel, count(*) AS months_with_budget, count(s.n) AS months_with_signups,
+  avg(c.budget / s.n) AS cac, sum(c.budget) AS total_budget
+FROM c LEFT JOIN s ON s.acq_channel = c.acq_channel AND s.month = c.spend_month GROUP BY 1
+"""
+
+SPEND_WITHOUT_SIGNUPS_SQL = """
+WITH b AS (SELECT acq_channel, sum(budget) AS budget FROM campaign_costs
+  WHERE spend_month >= DATE '2024-01-01' AND spend_month < DATE '2025-01-01' GROUP BY 1),
+s AS (SELECT acq_channel, count(DISTINCT user_id) AS signups FROM shop_users
+  WHERE registration_date >= TIMESTAMP '2024-01-01' AND registration_date < TIMESTAMP '2025-01-01' GROUP BY 1)
+SELECT coalesce(b.acq_channel, s.acq_channel) AS acq_channel, coalesce(b.budget, 0) AS budget,
+  coalesce(s.signups, 0) AS signups, coalesce(b.budget, 0) > 0 AND coalesce(s.signups, 0) = 0 AS no_signups,
+  coalesce(b.budget, 0) / nullif(s.signups, 0) AS cost_per_signup
+FROM b FULL JOIN s ON b.acq_channel = s.acq_channel
+"""
+
+REVENUE_PER_BUYER_SQL = """
+WITH b AS (SELECT u.acq_channel, o.user_id, sum(o.total_price) AS r
+  FROM (SELECT DISTINCT ON (order_id) * FROM shop_orders) o JOIN shop_users u ON u.user_id = o.user_id GROUP BY 1, 2)
+SELECT acq_channel, count(*) AS buyers, avg(r) AS revenue_per_buyer FROM b GROUP BY 1
+"""

@@ -51,3 +51,81 @@ def listing_seasonality(spark: SparkSession, root: str) -> DataFrame:
 def top_localities(spark: SparkSession, root: str) -> DataFrame:
     """The 16 largest (locality, type) groups outside the main city."""
     return L.top_localities(listings_enriched(spark, root))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests as an
+# independent statement of what the listing reports return.
+
+_LIMIT = """(SELECT min(v) FROM (SELECT {c} AS v, row_number() OVER (ORDER BY {c}) AS rn,
+  count(*) OVER () AS n FROM flats WHERE {c} IS NOT NULL) WHERE rn >= ceil({p} * n))"""
+
+CLEAN_LISTINGS_SQL = f"""
+WITH lim AS (
+  SELECT {_LIMIT.format(c="total_area", p=0.99)} AS a, {_LIMIT.format(c="rooms", p=0.99)} AS r,
+         {_LIMIT.format(c="balcony", p=0.99)} AS b, {_LIMIT.format(c="ceiling_height", p=0.99)} AS h,
+         {_LIMIT.format(c="ceiling_height", p=0.01)} AS l
+), clean AS (
+  SELECT f.* FROM flats f, lim
+  WHERE f.total_area < lim.a AND (f.rooms < lim.r OR f.rooms IS NULL)
+    AND (f.balcony < lim.b OR f.balcony IS NULL)
+    AND ((f.ceiling_height > lim.l AND f.ceiling_height < lim.h) OR f.ceiling_height IS NULL)
+)
+SELECT c.id, ci.city, t.type,
+  CASE WHEN ci.city = 'Marengrad' THEN 'Marengrad' ELSE 'Oblast' END AS region,
+  c.total_area, c.rooms, c.balcony, c.ceiling_height, c.floor, c.is_apartment, c.parks_around3000,
+  a.first_day_exposition, a.days_exposition,
+  CASE WHEN a.days_exposition IS NOT NULL
+       THEN CAST(a.first_day_exposition + CAST(round_even(a.days_exposition, 0) AS INTEGER) AS DATE) END
+    AS removal_date,
+  a.last_price, a.last_price / c.total_area AS price_per_m2,
+  CASE WHEN a.days_exposition <= 30 THEN '1_month' WHEN a.days_exposition <= 90 THEN '2_quarter'
+       WHEN a.days_exposition <= 180 THEN '3_half_year' WHEN a.days_exposition > 180 THEN '4_over_half_year'
+       ELSE 'other' END AS bucket
+FROM clean c JOIN advertisement a ON a.id = c.id JOIN cities ci ON ci.city_id = c.city_id
+JOIN flat_types t ON t.type_id = c.type_id
+"""
+
+LISTING_DURATION_SEGMENTS_SQL = f"""
+WITH l AS ({CLEAN_LISTINGS_SQL}), s AS (
+  SELECT region, bucket, count(*) AS listings, min(days_exposition) AS min_days,
+    max(days_exposition) AS max_days, sum(is_apartment) AS apartments,
+    avg(price_per_m2) AS p, avg(total_area) AS ar, avg(ceiling_height) AS ce,
+    quantile_disc(rooms, 0.5) AS median_rooms, quantile_disc(balcony, 0.5) AS median_balcony,
+    quantile_disc(floor, 0.5) AS median_floor, quantile_disc(parks_around3000, 0.5) AS median_parks
+  FROM l WHERE type = 'town' AND bucket <> 'other' GROUP BY region, bucket
+)
+SELECT region, bucket, listings, sum(listings) OVER (PARTITION BY region) AS region_listings,
+  round(100.0 * listings / sum(listings) OVER (PARTITION BY region), 2) AS listings_share,
+  min_days, max_days, apartments,
+  round(100.0 * apartments / sum(listings) OVER (PARTITION BY region), 2) AS apartment_share,
+  round(p, 2) AS avg_price_per_m2, round(ar, 2) AS avg_total_area, round(ce, 2) AS avg_ceiling_height,
+  median_rooms, median_balcony, median_floor, median_parks
+FROM s ORDER BY region DESC, bucket
+"""
+
+TOP_LOCALITIES_SQL = f"""
+WITH l AS ({CLEAN_LISTINGS_SQL})
+SELECT city, type, count(*) AS total, count(days_exposition) AS closed,
+  CAST(floor(100.0 * count(days_exposition) / count(*)) AS INTEGER) AS closed_pct,
+  round(avg(price_per_m2), 2) AS avg_price_per_m2, round(avg(total_area), 2) AS avg_total_area,
+  round(avg(days_exposition), 2) AS avg_days
+FROM l WHERE city <> 'Marengrad' GROUP BY city, type ORDER BY total DESC, city, type LIMIT 16
+"""
+
+LISTING_SEASONALITY_SQL = f"""
+WITH l AS ({CLEAN_LISTINGS_SQL}), t AS (SELECT * FROM l WHERE type = 'town'),
+p AS (
+  SELECT month(first_day_exposition) AS month, count(*) AS published,
+    round(avg(last_price / total_area), 2) AS published_price_per_m2, round(avg(total_area), 2) AS published_area,
+    CAST(rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS published_rank
+  FROM t WHERE year(first_day_exposition) BETWEEN 2015 AND 2018 GROUP BY 1
+), r AS (
+  SELECT month(removal_date) AS month, count(*) AS removed,
+    round(avg(last_price / total_area), 2) AS removed_price_per_m2, round(avg(total_area), 2) AS removed_area,
+    CAST(rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS removed_rank
+  FROM t WHERE removal_date IS NOT NULL AND year(removal_date) BETWEEN 2015 AND 2018 GROUP BY 1
+)
+SELECT CAST(coalesce(p.month, r.month) AS INTEGER) AS month, p.published, p.published_price_per_m2, p.published_area,
+  p.published_rank, r.removed, r.removed_price_per_m2, r.removed_area, r.removed_rank
+FROM p FULL JOIN r ON p.month = r.month
+"""

@@ -170,3 +170,97 @@ def funnel_by_channel(spark: SparkSession, root: str) -> DataFrame:
     pairs = _purchase_pairs(ev, o, ["acq_channel"])
     channels = users.select("acq_channel").distinct()
     return FN.funnel(pairs, PURCHASE_STEPS, ["acq_channel"], channels)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+_ORDERS_2024 = """(SELECT DISTINCT ON (order_id) * FROM shop_orders
+  WHERE order_date >= TIMESTAMP '2024-01-01' AND order_date < TIMESTAMP '2025-01-01')"""
+_EVENTS_2024 = """(SELECT * FROM shop_events
+  WHERE event_date >= TIMESTAMP '2024-01-01' AND event_date < TIMESTAMP '2025-01-01')"""
+
+REVENUE_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, sum(total_price) AS revenue,
+  0.05 * sum(total_price) AS commission
+FROM {_ORDERS_2024} GROUP BY ROLLUP (1)
+"""
+
+ORDERS_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(DISTINCT order_id) AS orders,
+  count(DISTINCT user_id) AS buyers
+FROM {_ORDERS_2024} GROUP BY ROLLUP (1)
+"""
+
+AVERAGE_ORDER_VALUE_SQL = f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, sum(total_price) AS revenue,
+  count(*) AS orders, sum(total_price) / count(*) AS aov
+FROM {_ORDERS_2024} GROUP BY ROLLUP (1)
+"""
+
+MONTHLY_ACTIVE_USERS_SQL = f"""
+SELECT CAST(date_trunc('month', event_date) AS DATE) AS month, count(DISTINCT user_id) AS mau
+FROM {_EVENTS_2024} GROUP BY 1
+"""
+
+WEEKLY_ACTIVE_USERS_SQL = f"""
+SELECT CAST(date_trunc('week', event_date) AS DATE) AS week, count(DISTINCT user_id) AS wau
+FROM {_EVENTS_2024} GROUP BY 1
+"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+WITH d AS (SELECT CAST(event_date AS DATE) AS day, count(DISTINCT user_id) AS dau FROM {_EVENTS_2024} GROUP BY 1)
+SELECT day, dau, avg(dau) OVER (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS dau_7 FROM d
+"""
+
+STICKINESS_SQL = f"""
+WITH p AS (SELECT DISTINCT user_id, CAST(event_date AS DATE) AS day FROM {_EVENTS_2024}),
+m AS (
+  SELECT CAST(date_trunc('month', day) AS DATE) AS month, count(*) * 1.0 / count(DISTINCT day) AS mean_dau,
+    count(DISTINCT user_id) AS mau,
+    count(*) FILTER (WHERE day = CAST(date_trunc('month', day) AS DATE)) AS first_day_dau
+  FROM p GROUP BY 1
+)
+SELECT month, mean_dau, mau, 100.0 * mean_dau / mau AS stickiness, first_day_dau,
+  100.0 * first_day_dau / mau AS first_day_stickiness FROM m
+"""
+
+SHOP_FUNNEL_SQL = f"""
+WITH steps AS (
+  SELECT * FROM (VALUES (1, 'page_view'), (2, 'product_view'), (3, 'product_click'), (4, 'add_to_cart'),
+    (5, 'checkout_start'), (6, 'checkout_complete'), (7, 'order_paid')) AS s(step_no, step)
+), pairs AS (
+  SELECT DISTINCT user_id, event_type AS step FROM {_EVENTS_2024}
+  UNION SELECT DISTINCT user_id, 'order_paid' FROM shop_orders
+    WHERE order_date >= TIMESTAMP '2024-01-01' AND order_date < TIMESTAMP '2025-01-01'
+), c AS (
+  SELECT s.step_no, s.step, count(p.user_id) AS users FROM steps s LEFT JOIN pairs p ON p.step = s.step
+  GROUP BY 1, 2
+)
+SELECT CAST(step_no AS INTEGER) AS step_no, step, users,
+  round_even(100.0 * users / nullif(first_value(users) OVER (ORDER BY step_no), 0), 1) AS pct_of_first,
+  round_even(100.0 * users / nullif(lag(users) OVER (ORDER BY step_no), 0), 1) AS pct_of_previous
+FROM c
+"""
+
+EVENT_COHORT_RETENTION_SQL = f"""
+WITH p AS (SELECT DISTINCT user_id, CAST(date_trunc('month', event_date) AS DATE) AS m FROM {_EVENTS_2024}),
+c AS (SELECT user_id, m, min(m) OVER (PARTITION BY user_id) AS cohort_month FROM p),
+g AS (
+  SELECT cohort_month,
+    CAST(12 * (year(m) - year(cohort_month)) + month(m) - month(cohort_month) AS INTEGER) AS "offset",
+    count(*) AS users
+  FROM c GROUP BY 1, 2
+)
+SELECT cohort_month, "offset", users,
+  max(CASE WHEN "offset" = 0 THEN users END) OVER (PARTITION BY cohort_month) AS cohort_size,
+  users * 1.0 / max(CASE WHEN "offset" = 0 THEN users END) OVER (PARTITION BY cohort_month) AS retention
+FROM g
+"""
+
+ARPU_BY_MONTH_SQL = f"""
+WITH r AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, sum(total_price) AS revenue
+  FROM {_ORDERS_2024} GROUP BY 1),
+a AS (SELECT CAST(date_trunc('month', event_date) AS DATE) AS month, count(DISTINCT user_id) AS mau
+  FROM {_EVENTS_2024} GROUP BY 1)
+SELECT r.month, r.revenue, a.mau, r.revenue / a.mau AS arpu FROM r JOIN a USING (month)
+"""

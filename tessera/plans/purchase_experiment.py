@@ -214,3 +214,35 @@ def purchase_experiment_scorecard(spark: SparkSession, root: str) -> DataFrame:
         X.sample_ratio_test(pop, "ab_group", CONTROL, TREATMENT))
     write_table(checks, spark, "purchase_experiment", "checks")
     return write_table(scorecard_frame(spark, root, pop), spark, "purchase_experiment", "scorecard")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+EXPERIMENT_POPULATION_SQL = """
+WITH a AS (SELECT user_id, min(ab_group) AS ab_group FROM (SELECT DISTINCT user_id, ab_group FROM ab_assignment)
+  GROUP BY 1 HAVING count(*) = 1),
+o AS (SELECT user_id, count(*) AS orders, sum(total_price) AS revenue, min(order_date) AS first_order_date
+  FROM (SELECT DISTINCT ON (order_id) * FROM shop_orders) GROUP BY 1)
+SELECT a.user_id, a.ab_group, u.registration_date, coalesce(o.orders, 0) AS orders,
+  coalesce(o.revenue, 0) AS revenue, o.first_order_date
+FROM a JOIN shop_users u ON u.user_id = a.user_id LEFT JOIN o ON o.user_id = a.user_id
+WHERE u.registration_date BETWEEN TIMESTAMP '2025-01-06 00:00:00' AND TIMESTAMP '2025-01-26 23:59:59'
+"""
+
+ARM_CONTAMINATION_SQL = """
+SELECT 'first_purchase_bonus' AS experiment, count(*) AS users, count(*) FILTER (WHERE k > 1) AS multi_arm_users,
+  100.0 * count(*) FILTER (WHERE k > 1) / count(*) AS multi_arm_pct
+FROM (SELECT user_id, count(DISTINCT ab_group) AS k FROM ab_assignment GROUP BY 1)
+UNION ALL
+SELECT 'onboarding', count(*), count(*) FILTER (WHERE k > 1), 100.0 * count(*) FILTER (WHERE k > 1) / count(*)
+FROM (SELECT user_id, count(DISTINCT ab_group) AS k FROM trade_abt GROUP BY 1)
+"""
+
+SESSION_VALUE_SHARE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS attribute, CAST({c} AS VARCHAR) AS value, count(*) AS sessions,
+  round_even(100.0 * count(*) / (SELECT count(*) FROM shop_sessions WHERE session_start
+    BETWEEN TIMESTAMP '2025-01-06 00:00:00' AND TIMESTAMP '2025-01-26 23:59:59'), 2) AS pct
+FROM shop_sessions WHERE session_start BETWEEN TIMESTAMP '2025-01-06 00:00:00' AND TIMESTAMP '2025-01-26 23:59:59'
+GROUP BY 2"""
+    for c in ["device", "os", "browser", "country", "utm_source", "user_segment", "entry_path"]
+)

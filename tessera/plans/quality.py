@@ -144,3 +144,60 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based quantiles of order value per category."""
     o = distinct_orders(read_table(spark, root, "shop_orders"))
     return D.approx_quantiles(o, ["category_name"], "total_price", [0.25, 0.5, 0.75, 0.9, 0.99])
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+COMPLETENESS_BY_EVENT_TYPE_SQL = """
+SELECT event_type, count(*) AS rows, count(product_name) AS filled,
+  round_even(100.0 * count(product_name) / count(*), 2) AS filled_pct
+FROM shop_events GROUP BY 1
+"""
+
+DUPLICATE_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS duplicate_rows"
+    for t in ["shop_users", "shop_sessions", "shop_events", "shop_orders", "ab_assignment", *TRADE]
+)
+
+ID_OVERLAP_SQL = """
+WITH u AS (SELECT DISTINCT user_id FROM shop_users WHERE user_id IS NOT NULL),
+e AS (SELECT DISTINCT user_id FROM shop_events WHERE user_id IS NOT NULL),
+o AS (SELECT DISTINCT user_id FROM shop_orders WHERE user_id IS NOT NULL),
+a AS (SELECT user_id FROM u UNION SELECT user_id FROM e UNION SELECT user_id FROM o)
+SELECT a.user_id IN (SELECT user_id FROM u) AS in_users, a.user_id IN (SELECT user_id FROM e) AS in_events,
+  a.user_id IN (SELECT user_id FROM o) AS in_orders, count(*) AS users
+FROM a GROUP BY 1, 2, 3
+"""
+
+FIRST_ORDER_PER_USER_SQL = """
+WITH o AS (SELECT DISTINCT * FROM shop_orders),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY order_date, order_id) AS rn,
+  count(*) OVER (PARTITION BY user_id) AS n FROM o)
+SELECT u.user_id, r.order_id, r.order_date, r.total_price, coalesce(r.n, 0) AS orders
+FROM shop_users u LEFT JOIN r ON r.user_id = u.user_id AND r.rn = 1
+"""
+
+HISTOGRAM_FIXED_SQL = """
+WITH v AS (SELECT DISTINCT ON (order_id) total_price AS x FROM shop_orders),
+s AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v WHERE x IS NOT NULL),
+b AS (SELECT range + 1 AS bin FROM range(50)),
+c AS (SELECT least(greatest(CAST(floor((x - lo) / ((hi - lo) / 50)) AS INTEGER) + 1, 1), 50) AS bin,
+  count(*) AS n FROM v, s WHERE x IS NOT NULL GROUP BY 1)
+SELECT CAST(b.bin AS INTEGER) AS bin, lo + (b.bin - 1) * (hi - lo) / 50 AS lower,
+  CASE WHEN b.bin = 50 THEN hi ELSE lo + b.bin * (hi - lo) / 50 END AS upper, coalesce(c.n, 0) AS orders
+FROM b CROSS JOIN s LEFT JOIN c ON c.bin = b.bin
+"""
+
+KEY_UNIQUENESS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{k}' AS key_column, (SELECT count(*) FROM {t}) AS rows,
+  (SELECT count(*) FROM {t} WHERE {k} IS NULL) AS null_keys,
+  (SELECT count(DISTINCT {k}) FROM {t}) AS distinct_keys,
+  (SELECT count(*) FROM (SELECT {k} FROM {t} WHERE {k} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS repeated_keys,
+  (SELECT count(*) FROM (SELECT {k} FROM (SELECT DISTINCT * FROM {t}) WHERE {k} IS NOT NULL
+     GROUP BY 1 HAVING count(*) > 1)) AS conflicting_keys,
+  (SELECT count(DISTINCT {k}) FROM {t}) = (SELECT count(*) FROM {t}) AS is_unique"""
+    for t, k in KEYS.items()
+)

@@ -243,3 +243,52 @@ def deposit_experiment_scorecard(spark: SparkSession, root: str) -> DataFrame:
     write_table(X.arm_balance(abt, ["country_code", "platform"]), spark, "onboarding_experiment", "arm_balance")
     write_table(X.arm_contamination(abt, "onboarding"), spark, "onboarding_experiment", "contamination")
     return write_table(scorecard_frame(abt), spark, "onboarding_experiment", "scorecard")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+TRADE_FUNNEL_SQL = """
+WITH steps AS (
+  SELECT * FROM (VALUES (1, 'install / open_web'), (2, 'introduction'), (3, 'registration'), (4, 'main_page'),
+    (5, 'onboarding_complete'), (6, 'first_deposit'), (7, 'asset_purchase'), (8, 'second_deposit')) AS s(step_no, step)
+), c AS (
+  SELECT s.step_no, s.step, count(DISTINCT h.user_id) AS users
+  FROM steps s LEFT JOIN trade_history h ON h.event_name = s.step GROUP BY 1, 2
+)
+SELECT CAST(step_no AS INTEGER) AS step_no, step, users,
+  round_even(100.0 * users / nullif(first_value(users) OVER (ORDER BY step_no), 0), 1) AS pct_of_first,
+  round_even(100.0 * users / nullif(lag(users) OVER (ORDER BY step_no), 0), 1) AS pct_of_previous
+FROM c
+"""
+
+DEPOSIT_PER_USER_SQL = """
+WITH d AS (SELECT *, event_name IN ('first_deposit', 'second_deposit') AS dep FROM trade_history),
+s AS (SELECT 'all' AS segment, * FROM d UNION ALL SELECT country_code, * FROM d)
+SELECT segment, count(DISTINCT user_id) AS users, count(DISTINCT CASE WHEN dep THEN user_id END) AS payers,
+  coalesce(sum(CASE WHEN dep THEN coalesce(amount, 0) END), 0) AS deposits,
+  coalesce(sum(CASE WHEN dep THEN coalesce(amount, 0) END), 0) / count(DISTINCT user_id) AS deposit_per_user,
+  coalesce(sum(CASE WHEN dep THEN coalesce(amount, 0) END), 0)
+    / nullif(count(DISTINCT CASE WHEN dep THEN user_id END), 0) AS deposit_per_payer
+FROM s GROUP BY 1
+"""
+
+DEPOSIT_STEP_CONVERSION_SQL = """
+WITH u AS (SELECT ab_group, user_id, bool_or(event_name = 'registration') AS r,
+  bool_or(event_name = 'first_deposit') AS f, bool_or(event_name = 'second_deposit') AS s
+  FROM trade_abt GROUP BY 1, 2)
+SELECT 'registration_to_first_deposit' AS transition, ab_group, count(*) FILTER (WHERE r) AS from_users,
+  count(*) FILTER (WHERE r AND f) AS to_users,
+  (count(*) FILTER (WHERE r AND f)) / nullif(count(*) FILTER (WHERE r), 0) AS conversion FROM u GROUP BY 2
+UNION ALL
+SELECT 'first_to_second_deposit', ab_group, count(*) FILTER (WHERE f), count(*) FILTER (WHERE f AND s),
+  (count(*) FILTER (WHERE f AND s)) / nullif(count(*) FILTER (WHERE f), 0) FROM u GROUP BY 2
+"""
+
+DEPOSIT_PER_USER_WELCH_MOMENTS_SQL = """
+WITH u AS (SELECT ab_group, user_id,
+  sum(CASE WHEN event_name IN ('first_deposit', 'second_deposit') THEN coalesce(amount, 0) ELSE 0 END) AS v
+  FROM trade_abt GROUP BY 1, 2)
+SELECT count(*) FILTER (WHERE ab_group = 'test') AS n1, count(*) FILTER (WHERE ab_group = 'control') AS n2,
+  avg(v) FILTER (WHERE ab_group = 'test') AS mean1, avg(v) FILTER (WHERE ab_group = 'control') AS mean2
+FROM u
+"""
