@@ -1,8 +1,9 @@
 """Where jobs write their tables.
 
-Jobs write curated tables under the shared folder the cluster names in
-``spark.checkpoint.dir`` (falling back to ``spark.sql.warehouse.dir``), in a
-``tessera`` subfolder. Writes overwrite the job's own table, so a rerun replaces
+Jobs write curated tables under the folder named by the session setting
+``tessera.output.root`` when it is set; otherwise under the shared folder the
+cluster names in ``spark.checkpoint.dir`` (falling back to
+``spark.sql.warehouse.dir``), in a ``tessera`` subfolder. Writes overwrite the job's own table, so a rerun replaces
 its output instead of appending duplicates.
 """
 
@@ -11,8 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+OUTPUT_ROOT_KEY = "tessera.output.root"
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for tables written by jobs."""
+    explicit = spark.conf.get(OUTPUT_ROOT_KEY, None)
+    if explicit:
+        return explicit.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/") + "/tessera"
 

@@ -8,14 +8,14 @@ import tempfile
 import pytest
 
 from tessera.session import build_session
+from tessera.sources.store import OUTPUT_ROOT_KEY
 
 
 @pytest.fixture(scope="session")
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8"}
     s = build_session("local[8]", "tessera-tests", **conf)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tessera-tests-"))
+    s.conf.set(OUTPUT_ROOT_KEY, tempfile.mkdtemp(prefix="tessera-tests-"))
     yield s
 
 
@@ -37,8 +37,7 @@ def odd(data_dir):
 @pytest.fixture()
 def scratch(spark, tmp_path):
     """A fresh output folder for jobs that write tables, so tests never share state."""
-    old = spark.conf.get("spark.checkpoint.dir", None)
-    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
+    old = spark.conf.get(OUTPUT_ROOT_KEY)
+    spark.conf.set(OUTPUT_ROOT_KEY, str(tmp_path))
     yield str(tmp_path)
-    if old:
-        spark.conf.set("spark.checkpoint.dir", old)
+    spark.conf.set(OUTPUT_ROOT_KEY, old)
