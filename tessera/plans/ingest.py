@@ -6,6 +6,7 @@ folder, replacing the previous run, and returns one row of counts per table.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,27 +25,38 @@ SHOP_RULES = {
 }
 
 
+def _run_all(tasks):
+    """Run independent per-table writes as concurrent Spark jobs and union their counts.
+
+    The tables share no data, so their jobs can share the cluster at once
+    instead of each small table leaving most cores idle.
+    """
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        results = list(pool.map(lambda t: t(), tasks))
+    return reduce(DataFrame.unionByName, results)
+
+
 def _null_any(cols):
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
 def shop_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Marketplace tables: drop exact repeats, quarantine missing keys/times and conflicting ids."""
-    out = []
-    for table, (key, ts) in SHOP_RULES.items():
+    def task(table, key, ts):
         rules = [("missing_key", _null_any(key))]
         if ts:
             rules.append(("missing_time", F.col(ts).isNull()))
         # ab_assignment's key is the whole row, so its copies never conflict.
         conflict_key = key if table != "ab_assignment" else ()
         c = classify(read_table(spark, root, table), rules, conflict_key)
-        out.append(write_classified(spark, "shop_ingest", table, c))
-    return reduce(DataFrame.unionByName, out)
+        return lambda: write_classified(spark, "shop_ingest", table, c)
+
+    return _run_all([task(t, k, ts) for t, (k, ts) in SHOP_RULES.items()])
 
 
 def trade_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Trading tables: drop exact repeats, quarantine malformed rows with the first failed rule."""
-    out = []
+    tasks = []
     for table in ("trade_history", "trade_abt"):
         df = read_table(spark, root, table)
         rules = [
@@ -55,8 +67,9 @@ def trade_ingest(spark: SparkSession, root: str) -> DataFrame:
         ]
         if table == "trade_abt":
             rules.append(("missing_ab_group", F.col("ab_group").isNull()))
-        out.append(write_classified(spark, "trade_ingest", table, classify(df, rules)))
-    return reduce(DataFrame.unionByName, out)
+        c = classify(df, rules)
+        tasks.append(lambda table=table, c=c: write_classified(spark, "trade_ingest", table, c))
+    return _run_all(tasks)
 
 
 def listings_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -81,16 +94,17 @@ def listings_ingest(spark: SparkSession, root: str) -> DataFrame:
         "cities": (cities, ["city_id"], [], cities.columns),
         "flat_types": (types, ["type_id"], [], types.columns),
     }
-    out = []
+    tasks = []
     for table, (df, key, refs, cols) in specs.items():
         flagged = df.withColumn("__ref_rule", _first(refs)).select(*cols, "__ref_rule")
         c = classify(flagged, [("missing_key", _null_any(key)),
                                ("reference", F.col("__ref_rule").isNotNull())],
                      key, dedupe=False, conflict_rule="repeated_key")
         c = c.withColumn("rule", F.when(F.col("rule") == "reference", F.col("__ref_rule")).otherwise(F.col("rule")))
-        counts = write_classified(spark, "listings_ingest", table, c.drop("__ref_rule"))
-        out.append(counts.select("table_name", "rows_read", "rows_written", "rows_quarantined"))
-    return reduce(DataFrame.unionByName, out)
+        tasks.append(lambda table=table, c=c: write_classified(
+            spark, "listings_ingest", table, c.drop("__ref_rule")).select(
+            "table_name", "rows_read", "rows_written", "rows_quarantined"))
+    return _run_all(tasks)
 
 
 def _first(rules):
