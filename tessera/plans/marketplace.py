@@ -264,3 +264,78 @@ a AS (SELECT CAST(date_trunc('month', event_date) AS DATE) AS month, count(DISTI
   FROM {_EVENTS_2024} GROUP BY 1)
 SELECT r.month, r.revenue, a.mau, r.revenue / a.mau AS arpu FROM r JOIN a USING (month)
 """
+
+ORDER_COHORT_RETENTION_SQL = """
+WITH p AS (SELECT DISTINCT user_id, CAST(date_trunc('month', order_date) AS DATE) AS m FROM shop_orders
+  WHERE order_date >= TIMESTAMP '2024-01-01' AND order_date < TIMESTAMP '2025-01-01'),
+c AS (SELECT user_id, m, min(m) OVER (PARTITION BY user_id) AS cohort_month FROM p),
+g AS (
+  SELECT cohort_month,
+    CAST(12 * (year(m) - year(cohort_month)) + month(m) - month(cohort_month) AS INTEGER) AS "offset",
+    count(*) AS users
+  FROM c GROUP BY 1, 2
+)
+SELECT cohort_month, "offset", users,
+  max(CASE WHEN "offset" = 0 THEN users END) OVER (PARTITION BY cohort_month) AS cohort_size,
+  users * 1.0 / max(CASE WHEN "offset" = 0 THEN users END) OVER (PARTITION BY cohort_month) AS retention
+FROM g
+"""
+
+RETENTION_MATRIX_SQL = f"""
+WITH r AS ({EVENT_COHORT_RETENTION_SQL})
+SELECT cohort_month, max(cohort_size) AS cohort_size,
+""" + ",\n".join(
+    f"""  coalesce(max(CASE WHEN "offset" = {i} THEN retention END), 0.0) AS m{i}""" for i in range(12)
+) + "\nFROM r GROUP BY cohort_month\n"
+
+_PURCHASE_STEPS_SQL = """SELECT * FROM (VALUES (1, 'page_view'), (2, 'product_view'), (3, 'product_click'),
+    (4, 'add_to_cart'), (5, 'checkout_start'), (6, 'checkout_complete'), (7, 'order_paid')) AS s(step_no, step)"""
+
+FUNNEL_BY_CHANNEL_SQL = f"""
+WITH steps AS ({_PURCHASE_STEPS_SQL}),
+ch AS (SELECT DISTINCT acq_channel FROM shop_users),
+pairs AS (
+  SELECT DISTINCT u.acq_channel, e.user_id, e.event_type AS step
+  FROM {_EVENTS_2024} e JOIN shop_users u ON u.user_id = e.user_id
+  UNION
+  SELECT DISTINCT u.acq_channel, o.user_id, 'order_paid'
+  FROM shop_orders o JOIN shop_users u ON u.user_id = o.user_id
+  WHERE o.order_date >= TIMESTAMP '2024-01-01' AND o.order_date < TIMESTAMP '2025-01-01'
+), c AS (
+  SELECT ch.acq_channel, s.step_no, s.step, count(p.user_id) AS users
+  FROM ch CROSS JOIN steps s LEFT JOIN pairs p ON p.step = s.step AND p.acq_channel = ch.acq_channel
+  GROUP BY 1, 2, 3
+)
+SELECT acq_channel, CAST(step_no AS INTEGER) AS step_no, step, users,
+  round_even(100.0 * users / nullif(first_value(users) OVER (PARTITION BY acq_channel ORDER BY step_no), 0), 1)
+    AS pct_of_first,
+  round_even(100.0 * users / nullif(lag(users) OVER (PARTITION BY acq_channel ORDER BY step_no), 0), 1)
+    AS pct_of_previous
+FROM c
+"""
+
+SHOP_NEW_USERS_BY_CHANNEL_MONTH_SQL = """
+SELECT CAST(date_trunc('month', registration_date) AS DATE) AS month, acq_channel,
+  count(DISTINCT user_id) AS new_users
+FROM shop_users
+WHERE registration_date >= TIMESTAMP '2024-01-01' AND registration_date < TIMESTAMP '2025-01-01'
+GROUP BY GROUPING SETS ((1, 2), (1))
+"""
+
+SHOP_MONTHLY_KPIS_SQL = f"""
+WITH o AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, sum(total_price) AS revenue,
+  count(*) AS orders FROM {_ORDERS_2024} GROUP BY 1),
+d AS (SELECT DISTINCT user_id, CAST(event_date AS DATE) AS day FROM {_EVENTS_2024}),
+ev AS (SELECT CAST(date_trunc('month', day) AS DATE) AS month, count(DISTINCT user_id) AS mau,
+  count(*) AS user_days, count(DISTINCT day) AS days FROM d GROUP BY 1),
+u AS (SELECT CAST(date_trunc('month', registration_date) AS DATE) AS month, count(DISTINCT user_id) AS new_users
+  FROM shop_users
+  WHERE registration_date >= TIMESTAMP '2024-01-01' AND registration_date < TIMESTAMP '2025-01-01' GROUP BY 1),
+m AS (SELECT month FROM o UNION SELECT month FROM ev UNION SELECT month FROM u)
+SELECT m.month, coalesce(o.revenue, 0.0) AS revenue, 0.05 * coalesce(o.revenue, 0.0) AS commission,
+  coalesce(o.orders, 0) AS orders, coalesce(o.revenue, 0.0) / nullif(coalesce(o.orders, 0), 0) AS aov,
+  coalesce(u.new_users, 0) AS new_users, coalesce(ev.mau, 0) AS mau,
+  100.0 * (ev.user_days * 1.0 / ev.days) / nullif(ev.mau, 0) AS stickiness,
+  coalesce(o.revenue, 0.0) / nullif(coalesce(ev.mau, 0), 0) AS arpu
+FROM m LEFT JOIN o ON o.month = m.month LEFT JOIN ev ON ev.month = m.month LEFT JOIN u ON u.month = m.month
+"""

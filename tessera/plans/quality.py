@@ -201,3 +201,54 @@ KEY_UNIQUENESS_SQL = "\nUNION ALL\n".join(
   (SELECT count(DISTINCT {k}) FROM {t}) = (SELECT count(*) FROM {t}) AS is_unique"""
     for t, k in KEYS.items()
 )
+
+NULL_SHARE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, column_name, (SELECT count(*) FROM {t}) AS rows, nulls,
+  round_even(100.0 * nulls / nullif((SELECT count(*) FROM {t}), 0), 2) AS null_pct
+FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM {t}) ON COLUMNS(*) INTO NAME column_name VALUE nulls)"""
+    for t in ["shop_users", "shop_sessions", "shop_events", "shop_orders", *TRADE, "flats", "advertisement"]
+)
+
+# The date and timestamp columns of each table, listed by hand for the reference SQL.
+_TIME_COLUMNS = {
+    "shop_users": ["registration_date", "cohort_week", "cohort_month"],
+    "shop_sessions": ["session_start", "session_week", "session_month"],
+    "shop_events": ["event_date", "event_week", "event_month"],
+    "shop_orders": ["order_date", "order_week", "order_month"],
+    "trade_history": ["first_ts", "first_dt", "event_ts"],
+    "trade_abt": ["first_ts", "first_dt", "event_ts"],
+    "advertisement": ["first_day_exposition"],
+}
+
+TIME_COVERAGE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(min({c}) AS TIMESTAMP) AS earliest,
+  CAST(max({c}) AS TIMESTAMP) AS latest, count(*) - count({c}) AS nulls,
+  count(*) FILTER (WHERE CAST({c} AS TIMESTAMP) >= TIMESTAMP '{CUTOFF}') AS rows_at_or_after_cutoff
+FROM {t}"""
+    for t, cols in _TIME_COLUMNS.items()
+    for c in cols
+)
+
+CATEGORY_DOMAIN_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS rows,
+  (SELECT count(DISTINCT {c}) FROM {t}) AS cardinality
+FROM {t} GROUP BY {c}"""
+    for t, cols in CATEGORICAL.items()
+    for c in cols
+)
+
+TIME_ORDER_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    [
+        f"""SELECT '{t}' AS table_name, count(*) AS rows, count(*) FILTER (WHERE event_ts < first_ts) AS violations,
+  count(DISTINCT CASE WHEN event_ts < first_ts THEN user_id END) AS users_affected, 0 AS unmatched_rows
+FROM {t}"""
+        for t in TRADE
+    ]
+    + [
+        """SELECT 'shop_events' AS table_name, count(*) AS rows,
+  count(*) FILTER (WHERE e.event_date < u.registration_date) AS violations,
+  count(DISTINCT CASE WHEN e.event_date < u.registration_date THEN e.user_id END) AS users_affected,
+  count(*) FILTER (WHERE u.user_id IS NULL) AS unmatched_rows
+FROM shop_events e LEFT JOIN shop_users u ON u.user_id = e.user_id"""
+    ]
+)

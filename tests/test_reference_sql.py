@@ -41,6 +41,16 @@ CASES = {
     "experiment_population": (purchase_experiment.population_frame, purchase_experiment.EXPERIMENT_POPULATION_SQL, 1, 1e-9),
     "arm_contamination": (purchase_experiment.arm_contamination, purchase_experiment.ARM_CONTAMINATION_SQL, 1, 1e-9),
     "session_value_share": (purchase_experiment.session_value_share, purchase_experiment.SESSION_VALUE_SHARE_SQL, 2, 0),
+    "null_share": (quality.null_share, quality.NULL_SHARE_SQL, 2, 0),
+    "time_coverage": (quality.time_coverage, quality.TIME_COVERAGE_SQL, 2, 0),
+    "category_domain": (quality.category_domain, quality.CATEGORY_DOMAIN_SQL, 3, 0),
+    "time_order_violations": (quality.time_order_violations, quality.TIME_ORDER_VIOLATIONS_SQL, 1, 0),
+    "order_cohort_retention": (marketplace.order_cohort_retention, marketplace.ORDER_COHORT_RETENTION_SQL, 2, 1e-9),
+    "retention_matrix": (marketplace.retention_matrix, marketplace.RETENTION_MATRIX_SQL, 1, 1e-9),
+    "funnel_by_channel": (marketplace.funnel_by_channel, marketplace.FUNNEL_BY_CHANNEL_SQL, 2, 1e-9),
+    "shop_new_users_by_channel_month": (
+        marketplace.shop_new_users_by_channel_month, marketplace.SHOP_NEW_USERS_BY_CHANNEL_MONTH_SQL, 2, 0),
+    "shop_monthly_kpis": (marketplace.shop_monthly_kpis_frame, marketplace.SHOP_MONTHLY_KPIS_SQL, 1, 1e-9),
 }
 
 
