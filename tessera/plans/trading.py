@@ -292,3 +292,56 @@ SELECT count(*) FILTER (WHERE ab_group = 'test') AS n1, count(*) FILTER (WHERE a
   avg(v) FILTER (WHERE ab_group = 'test') AS mean1, avg(v) FILTER (WHERE ab_group = 'control') AS mean2
 FROM u
 """
+
+TRADE_FUNNEL_BY_GROUP_SQL = """
+WITH steps AS (
+  SELECT * FROM (VALUES (1, 'install / open_web'), (2, 'introduction'), (3, 'registration'), (4, 'main_page'),
+    (5, 'onboarding_complete'), (6, 'first_deposit'), (7, 'asset_purchase'), (8, 'second_deposit')) AS s(step_no, step)
+), g AS (SELECT DISTINCT ab_group FROM trade_abt),
+c AS (
+  SELECT g.ab_group, s.step_no, s.step, count(DISTINCT a.user_id) AS users
+  FROM g CROSS JOIN steps s LEFT JOIN trade_abt a ON a.event_name = s.step AND a.ab_group = g.ab_group
+  GROUP BY 1, 2, 3
+)
+SELECT ab_group, CAST(step_no AS INTEGER) AS step_no, step, users,
+  round_even(100.0 * users / nullif(first_value(users) OVER (PARTITION BY ab_group ORDER BY step_no), 0), 1)
+    AS pct_of_first,
+  round_even(100.0 * users / nullif(lag(users) OVER (PARTITION BY ab_group ORDER BY step_no), 0), 1)
+    AS pct_of_previous
+FROM c
+"""
+
+TRADE_ARM_BALANCE_SQL = """
+WITH s AS (
+  SELECT 'all' AS dimension, 'all' AS value, ab_group, user_id FROM trade_abt
+  UNION ALL SELECT 'country_code', country_code, ab_group, user_id FROM trade_abt
+  UNION ALL SELECT 'platform', platform, ab_group, user_id FROM trade_abt
+), c AS (SELECT dimension, value, ab_group, count(DISTINCT user_id) AS users FROM s GROUP BY 1, 2, 3)
+SELECT dimension, value, ab_group, users, 100.0 * users / sum(users) OVER (PARTITION BY dimension, value) AS share_pct
+FROM c
+"""
+
+RISK_SECOND_DEPOSIT_CONVERSION_SQL = """
+WITH d AS (SELECT user_id, min(event_ts) AS d FROM trade_history WHERE event_name = 'first_deposit' GROUP BY 1),
+p AS (
+  SELECT h.user_id, h.event_ts, h.risk_level FROM trade_history h JOIN d ON d.user_id = h.user_id
+  WHERE h.event_name = 'asset_purchase' AND h.event_ts > d.d AND h.risk_level IS NOT NULL
+), f AS (
+  SELECT DISTINCT user_id, risk_level
+  FROM (SELECT *, min(event_ts) OVER (PARTITION BY user_id) AS first_ts FROM p) WHERE event_ts = first_ts
+), conv AS (SELECT DISTINCT user_id FROM trade_history WHERE event_name = 'second_deposit')
+SELECT f.risk_level, count(DISTINCT f.user_id) AS users, count(DISTINCT conv.user_id) AS converters,
+  round_even(100.0 * count(DISTINCT conv.user_id) / count(DISTINCT f.user_id), 2) AS conversion_pct
+FROM f LEFT JOIN conv ON conv.user_id = f.user_id GROUP BY 1
+"""
+
+TRADE_NEW_USERS_DAILY_SQL = """
+WITH s AS (
+  SELECT first_dt, 'all' AS segment, user_id FROM trade_history
+  UNION ALL SELECT first_dt, 'country=' || country_code, user_id FROM trade_history
+  UNION ALL SELECT first_dt, 'platform=' || platform, user_id FROM trade_history
+), c AS (SELECT first_dt, segment, count(DISTINCT user_id) AS new_users FROM s GROUP BY 1, 2)
+SELECT first_dt, segment, new_users,
+  avg(new_users) OVER (PARTITION BY segment ORDER BY first_dt ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS new_users_7
+FROM c
+"""

@@ -51,6 +51,11 @@ CASES = {
     "shop_new_users_by_channel_month": (
         marketplace.shop_new_users_by_channel_month, marketplace.SHOP_NEW_USERS_BY_CHANNEL_MONTH_SQL, 2, 0),
     "shop_monthly_kpis": (marketplace.shop_monthly_kpis_frame, marketplace.SHOP_MONTHLY_KPIS_SQL, 1, 1e-9),
+    "trade_funnel_by_group": (trading.trade_funnel_by_group, trading.TRADE_FUNNEL_BY_GROUP_SQL, 2, 1e-9),
+    "trade_arm_balance": (trading.trade_arm_balance, trading.TRADE_ARM_BALANCE_SQL, 3, 1e-9),
+    "risk_second_deposit_conversion": (
+        trading.risk_second_deposit_conversion, trading.RISK_SECOND_DEPOSIT_CONVERSION_SQL, 1, 1e-9),
+    "trade_new_users_daily": (trading.trade_new_users_daily, trading.TRADE_NEW_USERS_DAILY_SQL, 2, 1e-9),
 }
 
 
