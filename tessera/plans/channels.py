@@ -234,3 +234,43 @@ WITH b AS (SELECT u.acq_channel, o.user_id, sum(o.total_price) AS r
   FROM (SELECT DISTINCT ON (order_id) * FROM shop_orders) o JOIN shop_users u ON u.user_id = o.user_id GROUP BY 1, 2)
 SELECT acq_channel, count(*) AS buyers, avg(r) AS revenue_per_buyer FROM b GROUP BY 1
 """
+
+# LTV rounds half to even on the decimal value, hence the cast to DECIMAL before rounding.
+CHANNEL_LTV_SQL = f"""
+WITH a AS ({CHANNEL_ARPU_SQL}), l AS ({CUSTOMER_LIFETIME_SQL}),
+j AS (SELECT a.acq_channel, a.arpu, l.lifetime,
+  CAST(round_even(CAST(a.arpu * l.lifetime AS DECIMAL(38, 10)), 2) AS DOUBLE) AS ltv
+  FROM a JOIN l ON l.acq_channel = a.acq_channel)
+SELECT acq_channel, arpu, lifetime, ltv,
+  CAST(round_even(CAST(0.05 * ltv AS DECIMAL(38, 10)), 2) AS DOUBLE) AS net_ltv
+FROM j
+"""
+
+CHANNEL_ROI_SQL = f"""
+WITH v AS ({CHANNEL_LTV_SQL}), c AS ({CHANNEL_CAC_SQL})
+SELECT v.acq_channel, v.net_ltv, c.cac, 100.0 * (v.net_ltv - c.cac) / nullif(c.cac, 0) AS roi
+FROM v LEFT JOIN c ON c.acq_channel = v.acq_channel
+"""
+
+CHANNEL_PAYBACK_SQL = f"""
+WITH v AS ({CHANNEL_LTV_SQL}), c AS ({CHANNEL_CAC_SQL})
+SELECT v.acq_channel, c.cac, v.arpu, c.cac / nullif(v.arpu, 0) AS payback_months
+FROM v LEFT JOIN c ON c.acq_channel = v.acq_channel
+"""
+
+CHANNEL_AOV_HALF_YEARS_SQL = f"""
+WITH m AS (SELECT acq_channel, month(order_date) AS m,
+  sum(total_price) / count(DISTINCT order_id) AS v FROM {_CHANNEL_ORDERS} GROUP BY 1, 2),
+h AS (SELECT acq_channel, avg(v) FILTER (WHERE m <= 6) AS aov_h1, avg(v) FILTER (WHERE m > 6) AS aov_h2
+  FROM m GROUP BY 1)
+SELECT acq_channel, aov_h1, aov_h2, aov_h2 - aov_h1 AS change,
+  100.0 * (aov_h2 - aov_h1) / nullif(aov_h1, 0) AS change_pct
+FROM h
+"""
+
+CHANNEL_UNIT_ECONOMICS_SQL = f"""
+WITH v AS ({CHANNEL_LTV_SQL}), c AS ({CHANNEL_CAC_SQL}), a AS ({CHANNEL_AOV_SQL})
+SELECT v.acq_channel, v.arpu, a.aov, v.lifetime, v.ltv, v.net_ltv, c.cac,
+  100.0 * (v.net_ltv - c.cac) / nullif(c.cac, 0) AS roi, c.cac / nullif(v.arpu, 0) AS payback_months
+FROM v LEFT JOIN a ON a.acq_channel = v.acq_channel LEFT JOIN c ON c.acq_channel = v.acq_channel
+"""
