@@ -274,3 +274,16 @@ SELECT v.acq_channel, v.arpu, a.aov, v.lifetime, v.ltv, v.net_ltv, c.cac,
   100.0 * (v.net_ltv - c.cac) / nullif(c.cac, 0) AS roi, c.cac / nullif(v.arpu, 0) AS payback_months
 FROM v LEFT JOIN a ON a.acq_channel = v.acq_channel LEFT JOIN c ON c.acq_channel = v.acq_channel
 """
+
+CHANNEL_DEVICE_MODE_SQL = """
+WITH e AS (SELECT DISTINCT ON (e.event_id) e.*, u.acq_channel
+  FROM shop_events e JOIN shop_users u ON u.user_id = e.user_id),
+d AS (SELECT acq_channel, device, count(*) AS n,
+  row_number() OVER (PARTITION BY acq_channel ORDER BY count(*) DESC, device) AS rn FROM e GROUP BY 1, 2),
+o AS (SELECT acq_channel, os, count(*) AS n,
+  row_number() OVER (PARTITION BY acq_channel ORDER BY count(*) DESC, os) AS rn FROM e GROUP BY 1, 2),
+t AS (SELECT acq_channel, count(*) AS events FROM e GROUP BY 1)
+SELECT t.acq_channel, t.events, d.device AS top_device, d.n AS top_device_events, o.os AS top_os,
+  o.n AS top_os_events
+FROM t JOIN d ON d.acq_channel = t.acq_channel AND d.rn = 1 JOIN o ON o.acq_channel = t.acq_channel AND o.rn = 1
+"""

@@ -246,3 +246,48 @@ FROM shop_sessions WHERE session_start BETWEEN TIMESTAMP '2025-01-06 00:00:00' A
 GROUP BY 2"""
     for c in ["device", "os", "browser", "country", "utm_source", "user_segment", "entry_path"]
 )
+
+SHOP_ARM_BALANCE_SQL = f"""
+WITH pop AS ({EXPERIMENT_POPULATION_SQL}),
+p AS (SELECT pop.user_id, pop.ab_group, u.country, u.device FROM pop JOIN shop_users u ON u.user_id = pop.user_id),
+s AS (
+  SELECT 'all' AS dimension, 'all' AS value, ab_group, user_id FROM p
+  UNION ALL SELECT 'country', country, ab_group, user_id FROM p
+  UNION ALL SELECT 'device', device, ab_group, user_id FROM p
+), c AS (SELECT dimension, value, ab_group, count(DISTINCT user_id) AS users FROM s GROUP BY 1, 2, 3)
+SELECT dimension, value, ab_group, users, 100.0 * users / sum(users) OVER (PARTITION BY dimension, value) AS share_pct
+FROM c
+"""
+
+EXPERIMENT_UNIT_METRICS_SQL = f"""
+WITH pop AS ({EXPERIMENT_POPULATION_SQL}),
+arm AS (SELECT ab_group, count(*) AS users, count(*) FILTER (WHERE orders > 0) AS buyers, sum(orders) AS orders,
+  sum(revenue) AS revenue FROM pop GROUP BY 1),
+m AS (
+  SELECT 'arpu' AS metric, ab_group, users AS units, revenue / nullif(users, 0) AS value FROM arm
+  UNION ALL SELECT 'arppu', ab_group, buyers, revenue / nullif(buyers, 0) FROM arm
+  UNION ALL SELECT 'aov', ab_group, orders, revenue / nullif(orders, 0) FROM arm
+  UNION ALL SELECT 'total_revenue', ab_group, users, revenue FROM arm
+)
+SELECT metric, ab_group, units, value, CAST(NULL AS DOUBLE) AS rel_lift FROM m
+UNION ALL
+SELECT t.metric, 'lift', NULL, t.value - c.value, (t.value - c.value) / nullif(c.value, 0)
+FROM m t JOIN m c ON c.metric = t.metric AND t.ab_group = 'treatment' AND c.ab_group = 'control'
+"""
+
+EXPERIMENT_BOX_STATS_SQL = f"""
+WITH pop AS ({EXPERIMENT_POPULATION_SQL}),
+v AS (
+  SELECT 'arpu' AS sample, ab_group, revenue AS x FROM pop
+  UNION ALL SELECT 'arppu', ab_group, revenue FROM pop WHERE orders > 0
+  UNION ALL SELECT 'aov', p.ab_group, o.total_price
+  FROM pop p JOIN (SELECT DISTINCT ON (order_id) * FROM shop_orders) o ON o.user_id = p.user_id
+),
+q AS (SELECT sample, ab_group, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+  quantile_cont(x, 0.75) AS q3 FROM v GROUP BY 1, 2)
+SELECT q.sample, q.ab_group, q.n, q.q1, q.median, q.q3,
+  min(v.x) FILTER (WHERE v.x >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+  max(v.x) FILTER (WHERE v.x <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+  count(*) FILTER (WHERE v.x < q.q1 - 1.5 * (q.q3 - q.q1) OR v.x > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers
+FROM q JOIN v ON v.sample = q.sample AND v.ab_group = q.ab_group GROUP BY ALL
+"""

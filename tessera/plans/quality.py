@@ -252,3 +252,38 @@ FROM {t}"""
 FROM shop_events e LEFT JOIN shop_users u ON u.user_id = e.user_id"""
     ]
 )
+
+_BOX_FROM_VALUES = """
+q AS (SELECT {g}, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+  quantile_cont(x, 0.75) AS q3, min(x) AS mn, max(x) AS mx FROM v GROUP BY {g})
+SELECT {g}, q.n, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
+  min(v.x) FILTER (WHERE v.x >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
+  max(v.x) FILTER (WHERE v.x <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
+  count(*) FILTER (WHERE v.x < q.q1 - 1.5 * (q.q3 - q.q1) OR v.x > q.q3 + 1.5 * (q.q3 - q.q1)) AS outliers,
+  q.mn AS min, q.mx AS max
+FROM q JOIN v USING ({g}) GROUP BY ALL
+"""
+
+BOX_STATS_SQL = """
+WITH v AS (SELECT category_name, total_price AS x FROM (SELECT DISTINCT ON (order_id) * FROM shop_orders)
+  WHERE total_price IS NOT NULL),
+""" + _BOX_FROM_VALUES.format(g="category_name")
+
+DESCRIBE_NUMERIC_SQL = """
+WITH m AS (
+  SELECT 'shop_users' AS t, 'age' AS c, CAST(NULL AS VARCHAR) AS seg, CAST(age AS DOUBLE) AS x FROM shop_users
+  UNION ALL SELECT 'shop_orders', 'quantity', NULL, quantity FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'unit_price', NULL, unit_price FROM shop_orders
+  UNION ALL SELECT 'shop_orders', 'total_price', NULL, total_price FROM shop_orders
+  UNION ALL SELECT 'shop_sessions', 'scroll_depth', NULL, scroll_depth FROM shop_sessions
+  UNION ALL SELECT 'trade_history', 'amount', NULL, amount FROM trade_history
+  UNION ALL SELECT 'trade_history', 'amount', 'event_name=' || event_name, amount FROM trade_history
+  UNION ALL SELECT 'trade_abt', 'amount', NULL, amount FROM trade_abt
+  UNION ALL SELECT 'trade_abt', 'amount', 'event_name=' || event_name, amount FROM trade_abt
+  UNION ALL SELECT 'trade_abt', 'amount', 'ab_group=' || ab_group, amount FROM trade_abt
+)
+SELECT t AS table_name, c AS column_name, seg AS segment, count(*) AS n, avg(x) AS mean, stddev_samp(x) AS sd,
+  min(x) AS min, quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75,
+  max(x) AS max
+FROM m WHERE x IS NOT NULL GROUP BY 1, 2, 3
+"""

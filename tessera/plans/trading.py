@@ -345,3 +345,25 @@ SELECT first_dt, segment, new_users,
   avg(new_users) OVER (PARTITION BY segment ORDER BY first_dt ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS new_users_7
 FROM c
 """
+
+HISTOGRAM_AUTO_SQL = """
+WITH v AS (SELECT amount AS x FROM trade_history
+  WHERE event_name IN ('first_deposit', 'second_deposit') AND amount IS NOT NULL),
+s0 AS (SELECT min(x) AS lo0, max(x) AS hi0, count(*) AS n,
+  2 * (quantile_cont(x, 0.75) - quantile_cont(x, 0.25)) / cbrt(count(*)) AS w FROM v),
+s AS (SELECT greatest(1, CAST(CASE WHEN w > 0 THEN ceil((hi0 - lo0) / w) ELSE floor(sqrt(n)) END AS INTEGER)) AS nb,
+  CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo, CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi
+  FROM s0 WHERE n > 0),
+g AS (SELECT unnest(generate_series(1, nb)) AS bin, nb, lo, hi FROM s),
+c AS (SELECT least(greatest(CAST(floor((x - lo) / ((hi - lo) / nb)) AS INTEGER) + 1, 1), nb) AS bin, count(*) AS n
+  FROM v, s GROUP BY 1)
+SELECT CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * ((hi - lo) / nb) AS lower,
+  CASE WHEN g.bin = nb THEN hi ELSE lo + g.bin * ((hi - lo) / nb) END AS upper, coalesce(c.n, 0) AS "values"
+FROM g LEFT JOIN c ON c.bin = g.bin
+"""
+
+QUANTILE_FENCE_FILTER_SQL = """
+WITH q AS (SELECT quantile_cont(amount, 0.05) AS a, quantile_cont(amount, 0.95) AS b FROM trade_history),
+l AS (SELECT greatest(0, a - 1.5 * (b - a)) AS lo, b + 1.5 * (b - a) AS hi FROM q)
+SELECT h.* FROM trade_history h, l WHERE h.amount IS NULL OR (h.amount >= l.lo AND h.amount <= l.hi)
+"""

@@ -62,12 +62,23 @@ CASES = {
     "channel_aov_half_years": (channels.channel_aov_half_years, channels.CHANNEL_AOV_HALF_YEARS_SQL, 1, 1e-9),
     "channel_unit_economics": (
         channels.channel_unit_economics_frame, channels.CHANNEL_UNIT_ECONOMICS_SQL, 1, 1e-9),
+    "box_stats": (quality.box_stats, quality.BOX_STATS_SQL, 1, 1e-9),
+    "describe_numeric": (quality.describe_numeric, quality.DESCRIBE_NUMERIC_SQL, 3, 1e-9),
+    "histogram_auto": (trading.histogram_auto, trading.HISTOGRAM_AUTO_SQL, 1, 1e-9),
+    "quantile_fence_filter": (trading.quantile_fence_filter, trading.QUANTILE_FENCE_FILTER_SQL, 10, 0),
+    "listing_outlier_filter": (listings.listing_outlier_filter, listings.OUTLIER_FREE_FLATS_SQL, 1, 0),
+    "shop_arm_balance": (purchase_experiment.shop_arm_balance, purchase_experiment.SHOP_ARM_BALANCE_SQL, 3, 1e-9),
+    "experiment_unit_metrics": (
+        purchase_experiment.experiment_unit_metrics, purchase_experiment.EXPERIMENT_UNIT_METRICS_SQL, 2, 1e-9),
+    "experiment_box_stats": (
+        purchase_experiment.experiment_box_stats, purchase_experiment.EXPERIMENT_BOX_STATS_SQL, 2, 1e-9),
+    "channel_device_mode": (channels.channel_device_mode, channels.CHANNEL_DEVICE_MODE_SQL, 1, 0),
 }
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, name, folder):
+def test_matches_reference_sql(spark, data_dir, scratch, name, folder):
     job, sql, keys, tol = CASES[name]
     root = f"{data_dir}/{folder}"
     df = job(spark, root)
