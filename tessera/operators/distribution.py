@@ -13,9 +13,117 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def percentile_disc(col: str, p: float) -> Column:
-    """Discrete percentile: smallest value whose cumulative share is at least ``p``."""
-    return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{col}`)")
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], small_right: bool = False) -> DataFrame:
+    """Inner join on ``keys`` where NULL keys match each other (a NULL segment is a segment)."""
+    r = right
+    for k in keys:
+        r = r.withColumnRenamed(k, f"__r_{k}")
+    if small_right:
+        r = F.broadcast(r)
+    cond = [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys]
+    return left.join(r, cond, "inner").drop(*[f"__r_{k}" for k in keys])
+
+
+def value_range(v: Column, bits: int = 10) -> Column:
+    """A bigint that never decreases as ``v`` grows: its binade and ``bits`` leading mantissa bits.
+
+    Every power-of-two interval [2^e, 2^(e+1)) is cut into 2^bits equal ranges,
+    mirrored for negative values, 0 for zero. The exponent from log2 is
+    corrected once each way, and dividing by 2^e is exact, so the mapping is
+    exactly monotone.
+    """
+    a = F.abs(v)
+    e0 = F.floor(F.log2(a))
+    e1 = F.when(a / F.pow(F.lit(2.0), e0) >= 2.0, e0 + 1).otherwise(e0)
+    e = F.when(a / F.pow(F.lit(2.0), e1) < 1.0, e1 - 1).otherwise(e1)
+    mant = F.floor((a / F.pow(F.lit(2.0), e) - 1.0) * float(1 << bits))
+    key = (e + 1100) * (1 << bits) + mant + 1
+    return F.when(v == 0, F.lit(0)).when(v > 0, key).otherwise(-key).cast("bigint")
+
+
+def exact_quantiles(
+    df: DataFrame,
+    by: Sequence[str],
+    col: str,
+    probs: Sequence[float],
+    names: Sequence[str],
+    discrete: bool = False,
+    weight: str | None = None,
+) -> DataFrame:
+    """Exact quantiles of ``col`` per group, without gathering a group in one task.
+
+    Returns ``by`` columns, ``n`` (non-NULL values, weighted when ``weight`` is
+    given) and one double column per name. ``discrete`` picks the smallest
+    value whose cumulative share is at least p (0-based rank ceil(p*n) - 1);
+    otherwise values at ranks floor(h) and floor(h) + 1 are interpolated
+    linearly with h = p*(n-1).
+
+    The work is a chain of grouped aggregates, so no group has to fit in one
+    task however large or skewed it is:
+
+    1. repeated values collapse map-side to (group, value, count) rows;
+    2. each distinct value falls in an ordered value range (``value_range``,
+       a pure per-row expression with no data-dependent bounds);
+    3. range totals give each range's rank offset, and a running count inside
+       each range gives every distinct value its span of ranks;
+    4. one more grouped aggregate picks the values whose span holds the
+       wanted ranks.
+    """
+    by = list(by)
+    if not by:
+        one = exact_quantiles(df.withColumn("__all", F.lit(0)), ["__all"], col, probs, names, discrete, weight)
+        return one.drop("__all")
+    # Groups travel as one struct key: never NULL itself, and equal when all fields
+    # are equal or NULL alike, so a NULL segment is a group like any other.
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    counts = (
+        df.select(F.struct(*by).alias("__g"), F.col(col).cast("double").alias("__v"), w.alias("__w"))
+        .where(F.col("__v").isNotNull() & ~F.isnan("__v") & (F.col("__w") > 0))
+        .withColumn("__k", value_range(F.col("__v")))
+        .groupBy("__g", "__k", "__v")
+        .agg(F.sum("__w").alias("__c"))
+    )
+    # Running count inside each value range; ranges are small, so no task sees a whole group.
+    within = counts.withColumn("__run", F.sum("__c").over(Window.partitionBy("__g", "__k").orderBy("__v")))
+    totals = within.groupBy("__g", "__k").agg(F.sum("__c").alias("__kc"))
+    offsets = totals.select(
+        "__g",
+        "__k",
+        (F.sum("__kc").over(Window.partitionBy("__g").orderBy("__k")) - F.col("__kc")).alias("__off"),
+        F.sum("__kc").over(Window.partitionBy("__g")).alias("__n"),
+    )
+    ranked = within.join(offsets, ["__g", "__k"], "inner").select(
+        "__g",
+        "__v",
+        "__n",
+        (F.col("__off") + F.col("__run") - F.col("__c")).alias("__lo"),
+        (F.col("__off") + F.col("__run") - 1).alias("__hi"),
+    )
+    n = F.col("__n")
+    targets = []
+    for i, p in enumerate(probs):
+        if discrete:
+            targets.append((f"__a{i}", F.greatest(F.ceil(F.lit(float(p)) * n) - 1, F.lit(0))))
+        else:
+            h = F.lit(float(p)) * (n - 1)
+            targets.append((f"__a{i}", F.floor(h)))
+            targets.append((f"__b{i}", F.least(F.floor(h) + 1, n - 1)))
+    picked = ranked.groupBy("__g").agg(
+        F.max("__n").alias("n"),
+        *[
+            F.max(F.when((F.col("__lo") <= k) & (k <= F.col("__hi")), F.col("__v"))).alias(name)
+            for name, k in targets
+        ],
+    )
+    out = []
+    for i, (p, name) in enumerate(zip(probs, names)):
+        a = F.col(f"__a{i}")
+        if discrete:
+            out.append(a.alias(name))
+        else:
+            h = F.lit(float(p)) * (F.col("n") - 1)
+            out.append((a + (h - F.floor(h)) * (F.col(f"__b{i}") - a)).alias(name))
+    return picked.select(*[F.col("__g")[c].alias(c) for c in by], F.col("n").cast("bigint").alias("n"), *out)
 
 
 def histogram_fixed(
@@ -39,13 +147,10 @@ def histogram_auto(df: DataFrame, col: str, count_name: str = "values") -> DataF
     floor(sqrt(n)) when w = 0, and at least 1.
     """
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    stats = values.agg(
-        F.min("v").alias("lo0"),
-        F.max("v").alias("hi0"),
-        F.count("v").alias("n"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.75))).alias("q"),
+    stats = values.agg(F.min("v").alias("lo0"), F.max("v").alias("hi0")).crossJoin(
+        exact_quantiles(values, [], "v", [0.25, 0.75], ["q1", "q3"])
     )
-    w = F.lit(2.0) * (F.col("q")[1] - F.col("q")[0]) / F.cbrt(F.col("n").cast("double"))
+    w = F.lit(2.0) * (F.col("q3") - F.col("q1")) / F.cbrt(F.col("n").cast("double"))
     fd = F.when(
         w > 0, F.ceil((F.col("hi0") - F.col("lo0")) / w)
     ).otherwise(F.floor(F.sqrt(F.col("n").cast("double"))))
@@ -96,20 +201,9 @@ def box_stats(df: DataFrame, by: Sequence[str], col: str, extra: bool = True) ->
     """
     by = list(by)
     values = df.select(*by, F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    quart = values.groupBy(*by).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
-    ).select(
-        *by,
-        "n",
-        F.col("q")[0].alias("q1"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q3"),
-        "min",
-        "max",
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    quart = exact_quantiles(values, by, "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    quart = join_null_safe(quart, values.groupBy(*by).agg(F.min("v").alias("min"), F.max("v").alias("max")), by)
+    quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = quart.select(
         *by,
         (F.col("q1") - 1.5 * F.col("iqr")).alias("lf"),
@@ -141,9 +235,12 @@ def quantile_fence_filter(
 
     ``q`` are interpolated percentiles over all non-NULL values; w = q_hi - q_lo.
     """
-    limits = df.agg(F.percentile(F.col(col), F.array(F.lit(lo), F.lit(hi))).alias("q")).select(
-        F.greatest(F.lit(0.0), F.col("q")[0] - k * (F.col("q")[1] - F.col("q")[0])).alias("__lo"),
-        (F.col("q")[1] + k * (F.col("q")[1] - F.col("q")[0])).alias("__hi"),
+    q = exact_quantiles(df, [], col, [lo, hi], ["__qlo", "__qhi"])
+    width = F.col("__qhi") - F.col("__qlo")
+    # An aggregate without keys always yields one row, NULL limits when no value exists.
+    limits = q.agg(
+        F.max(F.greatest(F.lit(0.0), F.col("__qlo") - k * width)).alias("__lo"),
+        F.max(F.col("__qhi") + k * width).alias("__hi"),
     )
     v = F.col(col)
     return (

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import safe_div
 from tessera.functions.stats import chi2_sf, normal_sf, tail
+from tessera.operators.distribution import exact_quantiles
 
 
 def population(users: DataFrame, assignment: DataFrame, orders: DataFrame, start: str, end: str,
@@ -329,13 +330,15 @@ def bootstrap_percentile_diff(units: DataFrame, arm: str, value: str, unit: str,
 
     Replicates use the Poisson bootstrap: each unit gets an independent
     Poisson(1) count per replicate from a hash of (seed, replicate, arm, unit),
-    passed to ``percentile`` as the row frequency. The cost is units x
+    used as the unit's weight in exact weighted quantiles. The cost is units x
     replicates rows, spread over all tasks; reruns with the same seed repeat
     exactly. Replicates that leave an arm empty are dropped.
     """
-    qarr = F.array(*[F.lit(q) for q in qs])
     v = F.col(value).cast("double")
-    observed = units.groupBy(arm).agg(F.percentile(v, qarr).alias("pq"))
+    names = [f"__q{i}" for i in range(len(qs))]
+    observed = exact_quantiles(units.select(arm, v.alias("__v")), [arm], "__v", qs, names).select(
+        arm, F.array(*names).alias("pq")
+    )
     obs = observed.agg(
         F.max(F.when(F.col(arm) == control, F.col("pq"))).alias("c"),
         F.max(F.when(F.col(arm) == treatment, F.col("pq"))).alias("t"),
@@ -344,7 +347,9 @@ def bootstrap_percentile_diff(units: DataFrame, arm: str, value: str, unit: str,
         "r", F.explode(F.sequence(F.lit(1), F.lit(replicates)))
     )
     reps = reps.withColumn("w", poisson_weight(seed, F.col("r"), F.col(arm), F.col("__u"))).where(F.col("w") > 0)
-    per_rep = reps.groupBy("r", arm).agg(F.percentile(F.col("__v"), qarr, F.col("w")).alias("pq"))
+    per_rep = exact_quantiles(reps, ["r", arm], "__v", qs, names, weight="w").select(
+        "r", arm, F.array(*names).alias("pq")
+    )
     paired = per_rep.groupBy("r").agg(
         F.max(F.when(F.col(arm) == control, F.col("pq"))).alias("c"),
         F.max(F.when(F.col(arm) == treatment, F.col("pq"))).alias("t"),

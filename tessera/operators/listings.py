@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import round_half_up
-from tessera.operators.distribution import percentile_disc
+from tessera.operators.distribution import exact_quantiles
 
 MAIN_CITY = "Marengrad"
 SURROUNDING_REGION = "Oblast"
@@ -24,21 +24,40 @@ def outlier_limits(flats: DataFrame, accuracy: int | None = None) -> DataFrame:
     Exact discrete percentiles by default; with ``accuracy`` the limits come
     from a mergeable quantile sketch with rank error at most 1/accuracy.
     """
-    if accuracy is None:
-        def p(c, q):
-            return percentile_disc(c, q).cast("double")
-    else:
+    if accuracy is not None:
         def p(c, q):
             return F.percentile_approx(F.col(c), F.lit(q), F.lit(accuracy)).cast("double")
-    return flats.agg(
-        p("total_area", 0.99).alias("lim_area"),
-        p("rooms", 0.99).alias("lim_rooms"),
-        p("balcony", 0.99).alias("lim_balcony"),
-        p("ceiling_height", 0.99).alias("lim_ceiling_hi"),
-        p("ceiling_height", 0.01).alias("lim_ceiling_lo"),
+
+        return flats.agg(
+            p("total_area", 0.99).alias("lim_area"),
+            p("rooms", 0.99).alias("lim_rooms"),
+            p("balcony", 0.99).alias("lim_balcony"),
+            p("ceiling_height", 0.99).alias("lim_ceiling_hi"),
+            p("ceiling_height", 0.01).alias("lim_ceiling_lo"),
+        )
+    cols = ["total_area", "rooms", "balcony", "ceiling_height"]
+    long = _stack(flats, cols)
+    q = exact_quantiles(long, ["__name"], "__x", [0.01, 0.99], ["p1", "p99"], discrete=True)
+
+    def pick(c, p):
+        return F.max(F.when(F.col("__name") == c, F.col(p)))
+
+    # An aggregate without keys always yields one row, NULL limits for an empty table.
+    return q.agg(
+        pick("total_area", "p99").alias("lim_area"),
+        pick("rooms", "p99").alias("lim_rooms"),
+        pick("balcony", "p99").alias("lim_balcony"),
+        pick("ceiling_height", "p99").alias("lim_ceiling_hi"),
+        pick("ceiling_height", "p1").alias("lim_ceiling_lo"),
     )
 
 
+def _stack(df: DataFrame, cols: list[str], keep: list[str] | None = None) -> DataFrame:
+    """Long form (keep..., __name, __x) of numeric columns, one row per value."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("__name"), F.col(c).cast("double").alias("__x")) for c in cols])
+    return df.select(*(keep or []), F.inline(pairs))
+
+
 def outlier_filter(flats: DataFrame, accuracy: int | None = None) -> DataFrame:
     """Flats strictly inside the limits computed over all flats; NULL passes except area."""
     lim = outlier_limits(flats, accuracy)
@@ -108,9 +127,15 @@ def duration_segments(listings: DataFrame) -> DataFrame:
         F.avg("price_per_m2").alias("avg_price_per_m2"),
         F.avg("total_area").alias("avg_total_area"),
         F.avg("ceiling_height").alias("avg_ceiling_height"),
-        *[percentile_disc(c, 0.5).cast("int").alias(f"median_{n}") for c, n in
-          [("rooms", "rooms"), ("balcony", "balcony"), ("floor", "floor"), ("parks_around3000", "parks")]],
     )
+    medians = exact_quantiles(
+        _stack(town, ["rooms", "balcony", "floor", "parks_around3000"], ["region", "bucket"]),
+        ["region", "bucket", "__name"], "__x", [0.5], ["m"], discrete=True,
+    ).groupBy("region", "bucket").agg(
+        *[F.max(F.when(F.col("__name") == c, F.col("m"))).cast("int").alias(f"median_{n}") for c, n in
+          [("rooms", "rooms"), ("balcony", "balcony"), ("floor", "floor"), ("parks_around3000", "parks")]]
+    )
+    agg = agg.join(medians, ["region", "bucket"], "left")
     region_total = F.sum("listings").over(Window.partitionBy("region"))
     return agg.select(
         "region",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from tessera.functions.numeric import pct
+from tessera.operators.distribution import exact_quantiles, join_null_safe
 
 _TIME_TYPES = (DateType, TimestampType, TimestampNTZType)
 
@@ -224,6 +225,52 @@ def time_coverage(df: DataFrame, table_name: str, cutoff: str) -> DataFrame:
     )
 
 
+def numeric_long(df: DataFrame, table_name: str, cols: Iterable[str], by: Iterable[str] = ()) -> DataFrame:
+    """Long rows (table_name, column_name, segment, v) of numeric measures, in one scan.
+
+    Each value appears once with segment NULL (overall) and once per ``by``
+    column with segment 'column=value'. NULL values are dropped.
+    """
+    cols, by = list(cols), list(by)
+    segments = [F.lit(None).cast("string")] + [
+        F.concat(F.lit(f"{seg}="), F.coalesce(F.col(seg).cast("string"), F.lit("NULL"))) for seg in by
+    ]
+    items = [
+        F.struct(
+            F.lit(table_name).alias("table_name"),
+            F.lit(c).alias("column_name"),
+            seg.alias("segment"),
+            F.col(c).cast("double").alias("v"),
+        )
+        for seg in segments
+        for c in cols
+    ]
+    return df.select(F.inline(F.array(*items))).where(F.col("v").isNotNull())
+
+
+def describe_long(long: DataFrame) -> DataFrame:
+    """n, mean, sample sd, min, interpolated quartiles and max per (table, column, segment)."""
+    keys = ["table_name", "column_name", "segment"]
+    moments = long.groupBy(*keys).agg(
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("sd"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    )
+    quartiles = exact_quantiles(long, keys, "v", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+    return join_null_safe(quartiles, moments, keys).select(
+        *keys,
+        "n",
+        "mean",
+        F.when(F.col("n") >= 2, F.col("sd")).alias("sd"),
+        "min",
+        "p25",
+        "p50",
+        "p75",
+        "max",
+    )
+
+
 def describe_numeric(
     df: DataFrame, table_name: str, cols: Iterable[str], by: Iterable[str] = ()
 ) -> DataFrame:
@@ -232,54 +279,7 @@ def describe_numeric(
     One overall row per measure (segment NULL) and one per value of each ``by``
     column (segment 'column=value'). Segments without values are omitted.
     """
-    cols, by = list(cols), list(by)
-    parts = []
-    for seg in [None, *by]:
-        seg_col = (
-            F.lit(None).cast("string")
-            if seg is None
-            else F.concat(F.lit(f"{seg}="), F.coalesce(F.col(seg).cast("string"), F.lit("NULL")))
-        )
-        long = df.select(
-            seg_col.alias("segment"),
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v"))
-                        for c in cols
-                    ]
-                )
-            ),
-        ).where(F.col("v").isNotNull())
-        parts.append(long)
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    q = F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (
-        long.groupBy("column_name", "segment")
-        .agg(
-            F.count(F.lit(1)).cast("bigint").alias("n"),
-            F.avg("v").alias("mean"),
-            F.stddev_samp("v").alias("sd"),
-            F.min("v").alias("min"),
-            q.alias("q"),
-            F.max("v").alias("max"),
-        )
-        .select(
-            F.lit(table_name).alias("table_name"),
-            "column_name",
-            "segment",
-            "n",
-            "mean",
-            F.when(F.col("n") >= 2, F.col("sd")).alias("sd"),
-            "min",
-            F.col("q")[0].alias("p25"),
-            F.col("q")[1].alias("p50"),
-            F.col("q")[2].alias("p75"),
-            "max",
-        )
-    )
+    return describe_long(numeric_long(df, table_name, cols, by))
 
 
 def completeness_by_group(df: DataFrame, by: str, col: str) -> DataFrame:

@@ -73,14 +73,14 @@ def time_coverage(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> DataF
 def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
     """Summary statistics of the numeric measures, overall and per segment."""
     parts = [
-        P.describe_numeric(read_table(spark, root, "shop_users"), "shop_users", ["age"]),
-        P.describe_numeric(read_table(spark, root, "shop_orders"), "shop_orders",
-                           ["quantity", "unit_price", "total_price"]),
-        P.describe_numeric(read_table(spark, root, "shop_sessions"), "shop_sessions", ["scroll_depth"]),
-        P.describe_numeric(read_table(spark, root, "trade_history"), "trade_history", ["amount"], ["event_name"]),
-        P.describe_numeric(read_table(spark, root, "trade_abt"), "trade_abt", ["amount"], ["event_name", "ab_group"]),
+        P.numeric_long(read_table(spark, root, "shop_users"), "shop_users", ["age"]),
+        P.numeric_long(read_table(spark, root, "shop_orders"), "shop_orders", ["quantity", "unit_price", "total_price"]),
+        P.numeric_long(read_table(spark, root, "shop_sessions"), "shop_sessions", ["scroll_depth"]),
+        P.numeric_long(read_table(spark, root, "trade_history"), "trade_history", ["amount"], ["event_name"]),
+        P.numeric_long(read_table(spark, root, "trade_abt"), "trade_abt", ["amount"], ["event_name", "ab_group"]),
     ]
-    return _union(parts)
+    # One summary job over all measures: a single pass of grouped aggregates.
+    return P.describe_long(_union(parts))
 
 
 def time_order_violations(spark: SparkSession, root: str) -> DataFrame:
