@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import safe_div
 from tessera.functions.stats import chi2_sf, normal_sf, tail
-from tessera.operators.distribution import exact_quantiles
+from tessera.operators.distribution import exact_quantiles, value_range
 
 
 def population(users: DataFrame, assignment: DataFrame, orders: DataFrame, start: str, end: str,
@@ -153,39 +153,30 @@ def welch_from_moments(s: DataFrame, by: Sequence[str], alternative: str) -> Dat
     )
 
 
-def _bucket_bounds(values: DataFrame, col: str, buckets: int) -> DataFrame:
-    return values.agg(
-        F.percentile_approx(F.col(col), [i / buckets for i in range(1, buckets)], 1000).alias("bounds")
-    )
-
-
 def rank_counts(units: DataFrame, arm: str, value: str, treatment: str, control: str,
-                by: Sequence[str] = (), buckets: int = 256) -> DataFrame:
+                by: Sequence[str] = ()) -> DataFrame:
     """Per distinct value: treatment count ``a``, control count ``b`` and controls below it.
 
     The prefix sum runs in two levels so no task sees every distinct value:
-    values are range-bucketed on approximate quantiles (a bounded one-row array
-    that is broadcast), bucket totals are summed over the few bucket rows, and
-    each bucket computes its own running sum.
+    values fall in ordered value ranges (``value_range``, a per-row
+    expression), range totals are summed over the few range rows of each
+    segment, and each range computes its own running sum.
     """
     by = list(by)
     a = F.col(arm)
     counts = units.groupBy(*by, F.col(value).cast("double").alias("v")).agg(
         F.count_if(a == treatment).alias("a"), F.count_if(a == control).alias("b")
     )
-    bounds = _bucket_bounds(counts, "v", buckets)
-    bucketed = counts.crossJoin(F.broadcast(bounds)).withColumn(
-        "bucket", F.size(F.filter(F.col("bounds"), lambda x: x < F.col("v")))
-    ).drop("bounds")
-    per_bucket = bucketed.groupBy(*by, "bucket").agg(F.sum("b").alias("bb"))
+    bucketed = counts.withColumn("bucket", value_range(F.col("v")))
+    within = Window.partitionBy(*by, "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    running = bucketed.withColumn("b_run", F.coalesce(F.sum("b").over(within), F.lit(0)))
+    per_bucket = running.groupBy(*by, "bucket").agg(F.sum("b").alias("bb"))
     offsets = per_bucket.select(
         *by, "bucket",
         (F.sum("bb").over(Window.partitionBy(*by).orderBy("bucket")) - F.col("bb")).alias("b_before"),
     )
-    within = Window.partitionBy(*by, "bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    return bucketed.join(offsets, [*by, "bucket"], "inner").select(
-        *by, "v", "a", "b",
-        (F.col("b_before") + F.coalesce(F.sum("b").over(within), F.lit(0))).alias("b_below"),
+    return running.join(offsets, [*by, "bucket"], "inner").select(
+        *by, "v", "a", "b", (F.col("b_before") + F.col("b_run")).alias("b_below"),
     )
 
 
