@@ -111,3 +111,42 @@ def _first(rules):
     from tessera.operators.ingest import first_failed_rule
 
     return first_failed_rule(rules)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables: the counts each ingest job reports.
+
+SHOP_INGEST_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, r.n AS rows_read, r.n - d.n AS duplicates_dropped, q.n AS rows_quarantined,
+  d.n - q.n AS rows_written
+FROM (SELECT count(*) AS n FROM {t}) r, (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM {t})) d,
+  (SELECT count(*) AS n FROM (SELECT *, count(*) OVER (PARTITION BY {", ".join(key)}) AS k
+     FROM (SELECT DISTINCT * FROM {t}))
+   WHERE {" OR ".join(f"{c} IS NULL" for c in key + ([ts] if ts else []))} OR k > 1) q"""
+    for t, (key, ts) in SHOP_RULES.items()
+)
+
+TRADE_INGEST_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, r.n AS rows_read, r.n - d.n AS duplicates_dropped, q.n AS rows_quarantined,
+  d.n - q.n AS rows_written
+FROM (SELECT count(*) AS n FROM {t}) r, (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM {t})) d,
+  (SELECT count(*) AS n FROM (SELECT DISTINCT * FROM {t})
+   WHERE user_id IS NULL OR event_name IS NULL OR event_ts IS NULL OR first_ts IS NULL OR event_ts < first_ts
+     OR (amount IS NOT NULL AND event_name NOT IN ('first_deposit', 'second_deposit')){extra}) q"""
+    for t, extra in [("trade_history", ""), ("trade_abt", " OR ab_group IS NULL")]
+)
+
+_LISTING_CHECKS = {
+    "flats": ("id", "NOT coalesce(city_id IN (SELECT city_id FROM cities WHERE city_id IS NOT NULL), false) "
+                    "OR NOT coalesce(type_id IN (SELECT type_id FROM flat_types WHERE type_id IS NOT NULL), false)"),
+    "advertisement": ("id", "NOT coalesce(id IN (SELECT id FROM flats WHERE id IS NOT NULL), false)"),
+    "cities": ("city_id", "false"),
+    "flat_types": ("type_id", "false"),
+}
+
+LISTINGS_INGEST_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS rows_read,
+  count(*) FILTER (WHERE NOT ({k} IS NULL OR n > 1 OR {ref})) AS rows_written,
+  count(*) FILTER (WHERE {k} IS NULL OR n > 1 OR {ref}) AS rows_quarantined
+FROM (SELECT *, count(*) OVER (PARTITION BY {k}) AS n FROM {t})"""
+    for t, (k, ref) in _LISTING_CHECKS.items()
+)

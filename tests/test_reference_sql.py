@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import channels, listings, marketplace, purchase_experiment, quality, trading
+from tessera.plans import channels, ingest, listings, marketplace, purchase_experiment, quality, trading
 from tests.compare import assert_same_rows, duck_rows
 
 # (job, reference SQL, number of key columns, tolerance)
@@ -73,6 +73,9 @@ CASES = {
     "experiment_box_stats": (
         purchase_experiment.experiment_box_stats, purchase_experiment.EXPERIMENT_BOX_STATS_SQL, 2, 1e-9),
     "channel_device_mode": (channels.channel_device_mode, channels.CHANNEL_DEVICE_MODE_SQL, 1, 0),
+    "shop_ingest": (ingest.shop_ingest, ingest.SHOP_INGEST_SQL, 1, 0),
+    "trade_ingest": (ingest.trade_ingest, ingest.TRADE_INGEST_SQL, 1, 0),
+    "listings_ingest": (ingest.listings_ingest, ingest.LISTINGS_INGEST_SQL, 1, 0),
 }
 
 
