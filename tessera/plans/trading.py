@@ -284,14 +284,6 @@ SELECT 'first_to_second_deposit', ab_group, count(*) FILTER (WHERE f), count(*)
   (count(*) FILTER (WHERE f AND s)) / nullif(count(*) FILTER (WHERE f), 0) FROM u GROUP BY 2
 """
 
-DEPOSIT_PER_USER_WELCH_MOMENTS_SQL = """
-WITH u AS (SELECT ab_group, user_id,
-  sum(CASE WHEN event_name IN ('first_deposit', 'second_deposit') THEN coalesce(amount, 0) ELSE 0 END) AS v
-  FROM trade_abt GROUP BY 1, 2)
-SELECT count(*) FILTER (WHERE ab_group = 'test') AS n1, count(*) FILTER (WHERE ab_group = 'control') AS n2,
-  avg(v) FILTER (WHERE ab_group = 'test') AS mean1, avg(v) FILTER (WHERE ab_group = 'control') AS mean2
-FROM u
-"""
 
 TRADE_FUNNEL_BY_GROUP_SQL = """
 WITH steps AS (
