@@ -165,14 +165,20 @@ def new_users(users: DataFrame, ts: str, grain: str = "month", by: str | None =
 
 
 def approx_active_users(events: DataFrame, ts: str = "event_date", user: str = "user_id",
-                        rsd: float = 0.01) -> DataFrame:
-    """Daily and monthly active users from HyperLogLog++ sketches (relative error ``rsd``)."""
+                        lg_k: int = 14) -> DataFrame:
+    """Daily and monthly active users from mergeable HyperLogLog sketches.
+
+    One scan builds a sketch per day (``2^lg_k`` buckets, about 0.8% relative
+    error at the default); each month's count comes from the union of its day
+    sketches, so the events are never read twice or grouped by month.
+    """
     per_day = events.groupBy(F.to_date(F.col(ts)).alias("period")).agg(
-        F.approx_count_distinct(user, rsd).cast("bigint").alias("users_approx")
+        F.hll_sketch_agg(F.col(user), lg_k).alias("sketch")
     )
-    per_month = events.groupBy(month_start(F.col(ts)).alias("period")).agg(
-        F.approx_count_distinct(user, rsd).cast("bigint").alias("users_approx")
+    per_month = per_day.groupBy(month_start(F.col("period")).alias("period")).agg(
+        F.hll_union_agg(F.col("sketch")).alias("sketch")
     )
-    return per_day.select(F.lit("day").alias("grain"), "period", "users_approx").unionByName(
-        per_month.select(F.lit("month").alias("grain"), "period", "users_approx")
+    estimate = F.hll_sketch_estimate(F.col("sketch")).cast("bigint").alias("users_approx")
+    return per_day.select(F.lit("day").alias("grain"), "period", estimate).unionByName(
+        per_month.select(F.lit("month").alias("grain"), "period", estimate)
     )
