@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
 import duckdb
 import pytest
 
-from tessera.plans import purchase_experiment, trading
+from tessera.plans import marketplace, purchase_experiment, trading
 from tests.compare import duck_rows
 
 
@@ -176,3 +177,104 @@ def test_first_purchase_conversion_and_split(spark, data_dir, folder):
     assert s.chi2 == pytest.approx(chi2, rel=1e-12)
     assert s.p == pytest.approx(math.erfc(math.sqrt(chi2 / 2)), rel=1e-6, abs=1e-15)
     assert s.mismatch == (math.erfc(math.sqrt(chi2 / 2)) < 0.01)
+
+
+MAU_SQL = """
+SELECT CAST(date_trunc('month', event_date) AS DATE) AS month, count(DISTINCT user_id) AS mau FROM shop_events
+WHERE event_date >= TIMESTAMP '2024-01-01' AND event_date < TIMESTAMP '2025-01-01' GROUP BY 1
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_mau_trend_least_squares(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    ys = [float(m) for _, m in sorted(duck_rows(root, MAU_SQL, ["month", "mau"]))]
+    n = len(ys)
+    xs = list(range(n))
+    mx, my = sum(xs) / n, sum(ys) / n
+    sxx = sum((x - mx) ** 2 for x in xs)
+    syy = sum((y - my) ** 2 for y in ys)
+    sxy = sum((x - mx) * (y - my) for x, y in zip(xs, ys))
+    slope = sxy / sxx
+    r = marketplace.mau_trend(spark, root).first()
+    assert r.n == n
+    assert r.slope == pytest.approx(slope, rel=1e-9, abs=1e-9)
+    assert r.intercept == pytest.approx(my - slope * mx, rel=1e-9, abs=1e-9)
+    assert r.r2 == pytest.approx(sxy * sxy / (sxx * syy), rel=1e-9)
+    se = math.sqrt(max(syy - slope * slope * sxx, 0.0) / ((n - 2) * sxx))
+    assert r.se == pytest.approx(se, rel=1e-6, abs=1e-9)
+    if se > 0:
+        t = slope / se
+        p = t_two_sided(t, n - 2)
+        assert r.t == pytest.approx(t, rel=1e-6)
+        assert r.p == pytest.approx(p, rel=1e-6, abs=1e-12)
+        want = "growth" if p < 0.05 and slope > 0 else "decline" if p < 0.05 and slope < 0 else "no trend"
+        assert r.trend == want
+
+
+REVENUE_SQL = f"""
+SELECT ab_group, revenue FROM ({purchase_experiment.EXPERIMENT_POPULATION_SQL})
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_revenue_mann_whitney_by_pairs(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    rows = duck_rows(root, REVENUE_SQL, ["ab_group", "revenue"])
+    t = [float(v) for g, v in rows if g == "treatment"]
+    c = [float(v) for g, v in rows if g == "control"]
+    u1 = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in t for b in c)
+    n1, n2 = len(t), len(c)
+    big = n1 + n2
+    groups: dict = {}
+    for v in t + c:
+        groups[v] = groups.get(v, 0) + 1
+    ties = sum(k ** 3 - k for k in groups.values())
+    sd = math.sqrt(n1 * n2 / 12.0 * (big + 1 - ties / (big * (big - 1))))
+    z = (u1 - n1 * n2 / 2.0 - 0.5) / sd
+    r = purchase_experiment.revenue_mann_whitney(spark, root).first()
+    assert (r.n1, r.n2) == (n1, n2)
+    assert r.u1 == pytest.approx(u1)
+    assert r.z == pytest.approx(z, rel=1e-9)
+    assert r.p == pytest.approx(normal_upper(z), rel=1e-6, abs=1e-15)
+    assert r.significant == (normal_upper(z) < 0.05)
+
+
+CUMULATIVE_ROWS_SQL = """
+SELECT ab_group, user_id, event_ts,
+  CASE WHEN event_name IN ('first_deposit', 'second_deposit') THEN coalesce(amount, 0) ELSE 0 END AS dep
+FROM trade_abt WHERE event_ts >= TIMESTAMP '2025-06-02 00:00:00'
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cumulative_deposit_ttest_day_by_day(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    rows = _abt_rows(root, CUMULATIVE_ROWS_SQL)
+    got = {r.day: r for r in trading.cumulative_deposit_ttest(spark, root).collect()}
+    days = sorted({ts.date() for _, _, ts, _ in rows})
+    assert sorted(got) == days
+    for day in days:
+        end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
+        units: dict = {}
+        for g, u, ts, dep in rows:
+            if ts < end:
+                units[(g, u)] = units.get((g, u), 0.0) + float(dep)
+        arms = {g: [v for (gg, _), v in units.items() if gg == g] for g in ("test", "control")}
+        r = got[day]
+        assert (r.test_users, r.control_users) == (len(arms["test"]), len(arms["control"]))
+        for g, mean in (("test", r.test_mean), ("control", r.control_mean)):
+            if arms[g]:
+                assert mean == pytest.approx(sum(arms[g]) / len(arms[g]), rel=1e-9)
+        a, b = arms["test"], arms["control"]
+        if len(a) < 2 or len(b) < 2:
+            assert r.p is None
+            continue
+        ma, mb = sum(a) / len(a), sum(b) / len(b)
+        va = sum((x - ma) ** 2 for x in a) / (len(a) - 1)
+        vb = sum((x - mb) ** 2 for x in b) / (len(b) - 1)
+        if va / len(a) + vb / len(b) == 0:
+            assert r.p is None
+            continue
+        tt, df = _welch(len(a), len(b), ma, mb, va, vb)
+        assert r.p == pytest.approx(t_two_sided(tt, df), rel=1e-6, abs=1e-12)
