@@ -178,21 +178,18 @@ def category_domain(df: DataFrame, table_name: str, cols: Iterable[str]) -> Data
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
     )
-    return counts.select(
+    # Cardinality is a grouped count joined back (one row per column), so a column
+    # with very many values is never gathered into one window partition.
+    cardinality = counts.groupBy("column_name").agg(F.count("value").cast("bigint").alias("cardinality"))
+    return counts.join(F.broadcast(cardinality), "column_name", "inner").select(
         F.lit(table_name).alias("table_name"),
         "column_name",
         "value",
         "rows",
-        F.count("value").over(_by_column()).cast("bigint").alias("cardinality"),
+        "cardinality",
     )
 
 
-def _by_column():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("column_name")
-
-
 def time_coverage(df: DataFrame, table_name: str, cutoff: str) -> DataFrame:
     """Earliest and latest value, NULLs and values at or after ``cutoff`` for every time column."""
     cols = [f.name for f in df.schema.fields if isinstance(f.dataType, _TIME_TYPES)]
