@@ -9,6 +9,7 @@ map-side before the shuffle. Nothing is collected to the driver.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,12 +35,8 @@ def _stack_as_strings(df: DataFrame, cols: list[str], name: str = "column_name")
     )
 
 
-def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column: type, rows, nulls, null share, distinct values, min, max, mean.
-
-    Min and max follow the column's own type order and are reported as strings;
-    the mean is given for numeric columns only.
-    """
+def _column_stats(df: DataFrame, table_name: str) -> DataFrame:
+    """One wide aggregate over the table, unpivoted to one row per column."""
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(fields):
@@ -52,14 +49,13 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
                 f"m{i}"
             ),
         ]
-    wide = df.agg(*aggs)
-    stats = wide.select(
+    return df.agg(*aggs).select(
+        F.lit(table_name).alias("table_name"),
         F.col("__rows").alias("rows"),
         F.inline(
             F.array(
                 *[
                     F.struct(
-                        F.lit(i).alias("pos"),
                         F.lit(f.name).alias("column_name"),
                         F.lit(f.dataType.simpleString()).alias("spark_type"),
                         F.col(f"n{i}").alias("nulls"),
@@ -72,18 +68,35 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
             )
         ),
     )
+
+
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per (table, column): type, rows, nulls, null share, distinct values, min, max, mean.
+
+    Min and max follow the column's own type order and are reported as strings;
+    the mean is given for numeric columns only. Distinct values of every column
+    of every table are counted in one shuffle: all values are unpivoted to
+    (table, column, value) strings, made distinct, then counted per column.
+    """
+    stats = reduce(DataFrame.unionByName, [_column_stats(df, t) for t, df in tables.items()])
+    stacked = reduce(
+        DataFrame.unionByName,
+        [
+            _stack_as_strings(df, df.columns).select(F.lit(t).alias("table_name"), "column_name", "value")
+            for t, df in tables.items()
+        ],
+    )
     distinct = (
-        _stack_as_strings(df, [f.name for f in fields])
-        .where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
+        stacked.where(F.col("value").isNotNull())
+        .groupBy("table_name", "column_name", "value")
         .agg(F.lit(1).alias("one"))
-        .groupBy("column_name")
+        .groupBy("table_name", "column_name")
         .agg(F.count(F.lit(1)).alias("distinct_values"))
     )
     return (
-        stats.join(F.broadcast(distinct), "column_name", "left")
+        stats.join(F.broadcast(distinct), ["table_name", "column_name"], "left")
         .select(
-            F.lit(table_name).alias("table_name"),
+            "table_name",
             "column_name",
             "spark_type",
             F.col("rows").cast("bigint"),
@@ -97,6 +110,11 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
+    """Profile of one table's columns (see ``profile_tables``)."""
+    return profile_tables({table_name: df})
+
+
 def null_share(df: DataFrame, table_name: str) -> DataFrame:
     """NULL count and share (percent, 2 decimals, halves to even) of every column."""
     cols = df.columns

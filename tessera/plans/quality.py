@@ -39,7 +39,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per-column profile of the marketplace and trading tables."""
-    return _union([P.profile_columns(read_table(spark, root, t), t) for t in SHOP + TRADE])
+    return P.profile_tables({t: read_table(spark, root, t) for t in SHOP + TRADE})
 
 
 def null_share(spark: SparkSession, root: str) -> DataFrame:
