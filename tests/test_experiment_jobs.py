@@ -278,3 +278,105 @@ def test_cumulative_deposit_ttest_day_by_day(spark, data_dir, folder):
             continue
         tt, df = _welch(len(a), len(b), ma, mb, va, vb)
         assert r.p == pytest.approx(t_two_sided(tt, df), rel=1e-6, abs=1e-12)
+
+
+EXACT_SAMPLES_SQL = f"""
+WITH pop AS ({purchase_experiment.EXPERIMENT_POPULATION_SQL})
+SELECT 'arppu' AS sample, ab_group, revenue AS x FROM pop WHERE orders > 0
+UNION ALL
+SELECT 'aov', p.ab_group, o.total_price FROM pop p
+JOIN (SELECT DISTINCT ON (order_id) * FROM shop_orders) o ON o.user_id = p.user_id
+"""
+
+
+def _split_counts(n1: int, n2: int) -> dict:
+    """Number of ways to pick n1 of the ranks 1..n1+n2, by U = rank sum - n1(n1+1)/2."""
+    ways = [dict() for _ in range(n1 + 1)]
+    ways[0][0] = 1
+    for rank in range(1, n1 + n2 + 1):
+        for k in range(min(rank, n1), 0, -1):
+            for s, c in ways[k - 1].items():
+                ways[k][s + rank] = ways[k].get(s + rank, 0) + c
+    base = n1 * (n1 + 1) // 2
+    return {s - base: c for s, c in ways[n1].items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_exact_rank_sum_by_enumeration(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    samples: dict = {}
+    for name, g, x in duck_rows(root, EXACT_SAMPLES_SQL, ["sample", "ab_group", "x"]):
+        samples.setdefault(name, {}).setdefault(g, []).append(float(x))
+    got = {r.sample: r for r in purchase_experiment.revenue_mann_whitney_exact(spark, root).collect()}
+    for sample, source, alternative in [("arppu", "arppu", "greater"), ("aov", "aov", "greater"),
+                                        ("total_revenue", "arppu", "less")]:
+        t = samples.get(source, {}).get("treatment", [])
+        c = samples.get(source, {}).get("control", [])
+        r = got[sample]
+        assert (r.n1, r.n2, r.alternative) == (len(t), len(c), alternative)
+        if not t or not c:
+            assert r.p is None
+            continue
+        u1 = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in t for b in c)
+        assert r.u1 == pytest.approx(u1)
+        counts = _split_counts(len(t), len(c))
+        total = sum(counts.values())
+        if alternative == "greater":
+            p = sum(v for u, v in counts.items() if u >= u1 - 1e-9) / total
+        else:
+            p = sum(v for u, v in counts.items() if u <= u1 + 1e-9) / total
+        assert r.p == pytest.approx(p, rel=1e-9, abs=1e-12)
+        assert r.significant == (p < 0.05)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_purchase_scorecard_repeats_its_parts(spark, data_dir, scratch, folder):
+    root = f"{data_dir}/{folder}"
+    card = {r.metric: r for r in purchase_experiment.purchase_experiment_scorecard(spark, root).collect()}
+    conv = {r.ab_group: r for r in purchase_experiment.first_purchase_conversion(spark, root).collect()}
+    units = {(r.metric, r.ab_group): r.value for r in purchase_experiment.experiment_unit_metrics(spark, root).collect()}
+    normal = purchase_experiment.revenue_mann_whitney(spark, root).first()
+    exact = {r.sample: r for r in purchase_experiment.revenue_mann_whitney_exact(spark, root).collect()}
+    fp = card["first_purchase"]
+    assert (fp.control, fp.treatment) == (conv["control"].conversion, conv["treatment"].conversion)
+    assert (fp.test, fp.alternative, fp.statistic, fp.p_value) == ("z", "greater", conv["control"].z,
+                                                                   conv["control"].p_value)
+    arpu = card["arpu"]
+    assert (arpu.control, arpu.treatment) == (units[("arpu", "control")], units[("arpu", "treatment")])
+    assert (arpu.test, arpu.statistic, arpu.p_value) == ("mw_normal", normal.u1, normal.p)
+    for metric in ("arppu", "aov", "total_revenue"):
+        r = card[metric]
+        assert (r.control, r.treatment) == (units[(metric, "control")], units[(metric, "treatment")])
+        assert (r.test, r.alternative, r.statistic, r.p_value) == (
+            "mw_exact", exact[metric].alternative, exact[metric].u1, exact[metric].p)
+    for r in card.values():
+        assert r.abs_lift == pytest.approx(r.treatment - r.control)
+        if r.control:
+            assert r.rel_lift == pytest.approx((r.treatment - r.control) / r.control)
+        assert r.significant == (r.p_value is not None and r.p_value < 0.05)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_deposit_scorecard_repeats_its_parts(spark, data_dir, scratch, folder):
+    root = f"{data_dir}/{folder}"
+    card = {r.metric: r for r in trading.deposit_experiment_scorecard(spark, root).collect()}
+    for metric, job, alternative in [("deposit_per_user", trading.deposit_per_user_welch, "two-sided"),
+                                     ("deposit_per_payer", trading.deposit_per_payer_welch, "greater")]:
+        w = job(spark, root).first()
+        r = card[metric]
+        assert (r.control, r.test, r.test_name, r.alternative) == (w.mean2, w.mean1, "welch", alternative)
+        assert (r.statistic, r.p_value) == (w.t, w.p)
+    steps = {(r.transition, r.ab_group): r for r in trading.deposit_step_conversion(spark, root).collect()}
+    for metric, alternative in [("registration_to_first_deposit", "less"), ("first_to_second_deposit", "greater")]:
+        t, c = steps[(metric, "test")], steps[(metric, "control")]
+        r = card[metric]
+        assert (r.control, r.test, r.test_name, r.alternative) == (c.conversion, t.conversion, "z", alternative)
+        pooled = (t.to_users + c.to_users) / (t.from_users + c.from_users)
+        z = (t.to_users / t.from_users - c.to_users / c.from_users) / math.sqrt(
+            pooled * (1 - pooled) * (1 / t.from_users + 1 / c.from_users))
+        assert r.statistic == pytest.approx(z, rel=1e-9)
+        p = normal_upper(z) if alternative == "greater" else 1.0 - normal_upper(z)
+        assert r.p_value == pytest.approx(p, rel=1e-6, abs=1e-15)
+    for r in card.values():
+        assert r.abs_lift == pytest.approx(r.test - r.control)
+        assert r.significant == (r.p_value is not None and r.p_value < 0.05)
