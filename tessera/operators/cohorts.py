@@ -1,8 +1,8 @@
-"""Monthly cohort retention.
+"""Cohort retention: monthly by first activity, weekly by registration week.
 
-Activity is first reduced to distinct (user, month) pairs, so the per-user
-window that finds the cohort month sees at most one row per month, however
-many events a heavy user produces.
+Activity is first reduced to distinct (user, period) pairs, so the per-user
+steps that follow see at most one row per period, however many events a heavy
+user produces.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import month_offset, month_start
+from tessera.functions.dates import month_offset, month_start, week_start
 
 
 def cohort_retention(activity: DataFrame, ts: str, user: str = "user_id") -> DataFrame:
@@ -30,6 +30,51 @@ def cohort_retention(activity: DataFrame, ts: str, user: str = "user_id") -> Dat
     )
 
 
+def registration_cohort_retention(
+    users: DataFrame,
+    activity: DataFrame,
+    ts: str,
+    cohort: str = "cohort_week",
+    user: str = "user_id",
+) -> DataFrame:
+    """Users active in each week since their registration week, over all users registered that week.
+
+    ``users`` carries each user's cohort week (a Monday); a user listed more than
+    once takes the earliest one, and users without a week are left out. Activity
+    weeks are the Mondays of ``ts``; activity before the cohort week (offsets
+    below zero) is not counted. The cohort size counts every registered user of
+    the week, active or not, so ``retention`` at offset 0 can be below 1.
+
+    Activity collapses map-side to distinct (user, week) pairs before the join
+    on the user, and the cohort sizes are one row per week.
+    """
+    cohorts = (
+        users.where(F.col(user).isNotNull() & F.col(cohort).isNotNull())
+        .groupBy(F.col(user).alias("u"))
+        .agg(F.min(F.col(cohort).cast("date")).alias("cohort_week"))
+    )
+    pairs = (
+        activity.where(F.col(user).isNotNull() & F.col(ts).isNotNull())
+        .select(F.col(user).alias("u"), week_start(F.col(ts)).alias("w"))
+        .distinct()
+    )
+    counts = (
+        pairs.join(cohorts, "u")
+        .where(F.col("w") >= F.col("cohort_week"))
+        .select("cohort_week", F.floor(F.date_diff("w", "cohort_week") / 7).cast("int").alias("offset"))
+        .groupBy("cohort_week", "offset")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("users"))
+    )
+    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).cast("bigint").alias("cohort_size"))
+    return counts.join(sizes, "cohort_week").select(
+        "cohort_week",
+        "offset",
+        "users",
+        "cohort_size",
+        (F.col("users") / F.col("cohort_size")).alias("retention"),
+    )
+
+
 def retention_matrix(retention: DataFrame, max_offset: int = 11, fill: float | None = 0.0) -> DataFrame:
     """One row per cohort, one column ``m0..m{max_offset}`` per offset; gaps get ``fill``."""
     offsets = list(range(max_offset + 1))

@@ -143,6 +143,16 @@ def order_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return C.cohort_retention(o, "order_date")
 
 
+def weekly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly retention of users registered in 2024, by registration week and weeks since.
+
+    Activity is every event of the user from the registration week on, including
+    events after 2024, so late cohorts are followed as far as the log reaches.
+    """
+    u = read_table(spark, root, "shop_users").where(in_year(F.col("registration_date"), YEAR))
+    return C.registration_cohort_retention(u, read_table(spark, root, "shop_events"), "event_date")
+
+
 def retention_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Cohort by month-offset retention table from 2024 events."""
     return C.retention_matrix(C.cohort_retention(_events(spark, root), "event_date"), 11, 0.0)
@@ -281,6 +291,26 @@ SELECT cohort_month, "offset", users,
 FROM g
 """
 
+WEEKLY_COHORT_RETENTION_SQL = """
+WITH u AS (
+  SELECT user_id, min(cohort_week) AS cohort_week FROM shop_users
+  WHERE registration_date >= TIMESTAMP '2024-01-01' AND registration_date < TIMESTAMP '2025-01-01'
+    AND user_id IS NOT NULL AND cohort_week IS NOT NULL
+  GROUP BY user_id
+),
+p AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', event_date) AS DATE) AS w FROM shop_events
+  WHERE user_id IS NOT NULL AND event_date IS NOT NULL
+),
+g AS (
+  SELECT u.cohort_week, CAST((p.w - u.cohort_week) // 7 AS INTEGER) AS "offset", count(*) AS users
+  FROM p JOIN u USING (user_id) WHERE p.w >= u.cohort_week GROUP BY 1, 2
+),
+s AS (SELECT cohort_week, count(*) AS cohort_size FROM u GROUP BY 1)
+SELECT g.cohort_week, g."offset", g.users, s.cohort_size, g.users * 1.0 / s.cohort_size AS retention
+FROM g JOIN s USING (cohort_week)
+"""
+
 RETENTION_MATRIX_SQL = f"""
 WITH r AS ({EVENT_COHORT_RETENTION_SQL})
 SELECT cohort_month, max(cohort_size) AS cohort_size,

@@ -46,6 +46,8 @@ CASES = {
     "category_domain": (quality.category_domain, quality.CATEGORY_DOMAIN_SQL, 3, 0),
     "time_order_violations": (quality.time_order_violations, quality.TIME_ORDER_VIOLATIONS_SQL, 1, 0),
     "order_cohort_retention": (marketplace.order_cohort_retention, marketplace.ORDER_COHORT_RETENTION_SQL, 2, 1e-9),
+    "weekly_cohort_retention": (
+        marketplace.weekly_cohort_retention, marketplace.WEEKLY_COHORT_RETENTION_SQL, 2, 1e-9),
     "retention_matrix": (marketplace.retention_matrix, marketplace.RETENTION_MATRIX_SQL, 1, 1e-9),
     "funnel_by_channel": (marketplace.funnel_by_channel, marketplace.FUNNEL_BY_CHANNEL_SQL, 2, 1e-9),
     "shop_new_users_by_channel_month": (
