@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 _DDL = {
     # Marketplace
@@ -49,23 +51,51 @@ SCHEMAS: dict[str, str] = dict(_DDL)
 """Declared schema of each raw table, as a DDL string Spark parses."""
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under ``root`` (one Parquet file or folder per table)."""
-    return os.path.join(root, f"{name}.parquet")
+SOURCE_FORMAT_KEY = "tessera.source.format"
+"""Session setting naming how raw tables are stored: ``parquet`` (default), ``csv`` or ``table``."""
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    """Location of table ``name`` under ``root`` (one file or folder per table).
+
+    For ``table`` the root is a catalog database and the result is ``root.name``.
+    """
+    if fmt == "table":
+        return f"{root}.{name}" if root else name
+    return os.path.join(root, f"{name}.{fmt}")
+
+
+def read_table(spark: SparkSession, root: str, name: str, fmt: str | None = None) -> DataFrame:
     """Read table ``name`` from ``root`` with its declared schema.
 
+    ``fmt`` (or the session setting ``tessera.source.format``) picks the storage:
+    Parquet files, CSV files with a header row (text parsed into the declared
+    types, timestamps as ``yyyy-MM-dd HH:mm:ss``), or a table registered in the
+    session catalog, cast to the declared types. All three give the same
+    columns and types, so every job runs unchanged on any of them.
+
     Double columns get NaN turned into NULL, so aggregates treat a missing
     measure the same way whichever tool wrote the file.
     """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    fmt = (fmt or spark.conf.get(SOURCE_FORMAT_KEY, "parquet") or "parquet").lower()
+    schema = SCHEMAS[name]
+    if fmt == "parquet":
+        df = spark.read.schema(schema).parquet(table_path(root, name))
+    elif fmt == "csv":
+        df = (
+            spark.read.schema(schema)
+            .option("header", True)
+            .option("mode", "PERMISSIVE")
+            .option("timestampNTZFormat", "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]")
+            .csv(table_path(root, name, "csv"))
+        )
+    elif fmt == "table":
+        raw = spark.table(table_path(root, name, "table"))
+        fields = DataType.fromDDL(schema).fields
+        df = raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
+    else:
+        raise ValueError(f"unknown source format {fmt!r}; expected parquet, csv or table")
     doubles = [f.name for f in df.schema.fields if f.dataType.typeName() == "double"]
     if doubles:
-        from pyspark.sql import functions as F
-
-        df = df.withColumns(
-            {c: F.when(~F.isnan(F.col(c)), F.col(c)) for c in doubles}
-        )
+        df = df.withColumns({c: F.when(~F.isnan(F.col(c)), F.col(c)) for c in doubles})
     return df
