@@ -11,9 +11,19 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    NumericType,
+    StructField,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from tessera.functions.numeric import pct
 from tessera.operators.distribution import exact_quantiles, join_null_safe
@@ -35,6 +45,27 @@ def _stack_as_strings(df: DataFrame, cols: list[str], name: str = "column_name")
     )
 
 
+def _distinct_key(f: StructField) -> Column:
+    """An exact, type-preserving key for counting distinct values of any column in one shuffle.
+
+    Integers, booleans and dates travel as a bigint and floating values as a
+    double, so they are neither formatted as text nor shuffled as long strings;
+    other types (strings, timestamps, decimals) keep their exact text form.
+    NULL stays NULL.
+    """
+    c, t = F.col(f.name), f.dataType
+    text, whole, real = F.lit(None).cast("string"), F.lit(None).cast("bigint"), F.lit(None).cast("double")
+    if isinstance(t, (IntegralType, BooleanType)):
+        whole = c.cast("bigint")
+    elif isinstance(t, DateType):
+        whole = F.unix_date(c).cast("bigint")
+    elif isinstance(t, (FloatType, DoubleType)):
+        real = c.cast("double")
+    else:
+        text = c.cast("string")
+    return F.when(c.isNotNull(), F.struct(text.alias("s"), whole.alias("l"), real.alias("d")))
+
+
 def _column_stats(df: DataFrame, table_name: str) -> DataFrame:
     """One wide aggregate over the table, unpivoted to one row per column."""
     fields = df.schema.fields
@@ -76,13 +107,24 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     Min and max follow the column's own type order and are reported as strings;
     the mean is given for numeric columns only. Distinct values of every column
     of every table are counted in one shuffle: all values are unpivoted to
-    (table, column, value) strings, made distinct, then counted per column.
+    (table, column, typed key) rows, made distinct (repeats collapse map-side),
+    then counted per column.
     """
     stats = reduce(DataFrame.unionByName, [_column_stats(df, t) for t, df in tables.items()])
     stacked = reduce(
         DataFrame.unionByName,
         [
-            _stack_as_strings(df, df.columns).select(F.lit(t).alias("table_name"), "column_name", "value")
+            df.select(
+                F.lit(t).alias("table_name"),
+                F.inline(
+                    F.array(
+                        *[
+                            F.struct(F.lit(f.name).alias("column_name"), _distinct_key(f).alias("value"))
+                            for f in df.schema.fields
+                        ]
+                    )
+                ),
+            )
             for t, df in tables.items()
         ],
     )
