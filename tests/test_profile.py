@@ -44,3 +44,53 @@ def test_profile_matches_duckdb(spark, data_dir, folder):
                     assert float(r.min_value) == float(lo) and float(r.max_value) == float(hi), (table, col)
             else:
                 assert r.mean is None, (table, col)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_profile_ranges_match_direct_aggregates(spark, data_dir, folder):
+    from pyspark.sql import functions as F
+
+    from tessera.sources import read_table
+
+    root = f"{data_dir}/{folder}"
+    got = {(r.table_name, r.column_name): r for r in quality.table_profile(spark, root).collect()}
+    for table in quality.SHOP + quality.TRADE:
+        df = read_table(spark, root, table)
+        aggs = []
+        for c in df.columns:
+            aggs += [F.min(c).cast("string"), F.max(c).cast("string")]
+        direct = df.agg(*aggs).first()
+        for i, c in enumerate(df.columns):
+            r = got[(table, c)]
+            assert (r.min_value, r.max_value) == (direct[2 * i], direct[2 * i + 1]), (table, c)
+            assert r.spark_type == df.schema[c].dataType.simpleString()
+
+
+def test_profile_of_unusual_types_and_empty_tables(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    # Made-up rows covering every kind of column, including negative and fractional values.
+    rows = [
+        (True, -3, dt.date(1969, 12, 31), dt.datetime(1969, 12, 31, 23, 59, 59, 500000), -0.5, "b", Decimal("10.50")),
+        (False, 7, dt.date(2024, 2, 29), dt.datetime(2024, 1, 1, 0, 0, 0, 1), 2.25, "a ", Decimal("9.25")),
+        (True, 7, None, dt.datetime(2024, 1, 1, 0, 0, 0, 1), None, "B", None),
+    ]
+    schema = "b boolean, i int, d date, t timestamp_ntz, x double, s string, m decimal(10,2)"
+    df = spark.createDataFrame(rows, schema)
+    empty = spark.createDataFrame([], schema)
+    from tessera.operators.profiling import profile_tables
+
+    got = {(r.table_name, r.column_name): r for r in profile_tables({"t": df, "e": empty}).collect()}
+    from pyspark.sql import functions as F
+
+    for c in df.columns:
+        lo, hi = df.agg(F.min(c).cast("string"), F.max(c).cast("string")).first()
+        r = got[("t", c)]
+        assert (r.rows, r.min_value, r.max_value) == (3, lo, hi), c
+        assert r.distinct_values == df.where(F.col(c).isNotNull()).select(c).distinct().count(), c
+        e = got[("e", c)]
+        assert (e.rows, e.nulls, e.distinct_values, e.min_value, e.max_value, e.mean) == (0, 0, 0, None, None, None)
+    assert got[("t", "i")].mean == pytest.approx(11 / 3)
+    assert got[("t", "m")].mean == pytest.approx((10.5 + 9.25) / 2)
+    assert got[("t", "b")].mean is None and got[("t", "s")].mean is None
