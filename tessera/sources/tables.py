@@ -70,9 +70,10 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str | None = None
 
     ``fmt`` (or the session setting ``tessera.source.format``) picks the storage:
     Parquet files, CSV files with a header row (text parsed into the declared
-    types, timestamps as ``yyyy-MM-dd HH:mm:ss``), or a table registered in the
-    session catalog, cast to the declared types. All three give the same
-    columns and types, so every job runs unchanged on any of them.
+    types; timestamps in ISO form with a space or ``T``, any fraction, or a
+    bare date), or a table registered in the session catalog, cast to the
+    declared types. All three give the same columns and types, so every job
+    runs unchanged on any of them.
 
     Double columns get NaN turned into NULL, so aggregates treat a missing
     measure the same way whichever tool wrote the file.
@@ -86,7 +87,6 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str | None = None
             spark.read.schema(schema)
             .option("header", True)
             .option("mode", "PERMISSIVE")
-            .option("timestampNTZFormat", "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]")
             .csv(table_path(root, name, "csv"))
         )
     elif fmt == "table":
