@@ -186,6 +186,40 @@ def channel_drilldown(spark: SparkSession, root: str, channel: str = "short_vide
 
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
 
+CHANNEL_DRILLDOWN_SQL = """
+WITH u AS (
+  SELECT user_id, CASE WHEN acq_channel = 'short_video' THEN 'channel' ELSE 'rest' END AS group_name
+  FROM shop_users WHERE registration_date >= TIMESTAMP '2024-01-01' AND registration_date < TIMESTAMP '2025-01-01'
+),
+e AS (
+  SELECT DISTINCT ON (event_id) event_id, user_id, event_type, device, os FROM shop_events
+  WHERE event_date >= TIMESTAMP '2024-01-01' AND event_date < TIMESTAMP '2025-01-01'
+),
+eu AS (SELECT e.*, u.group_name FROM e JOIN u USING (user_id)),
+o AS (
+  SELECT DISTINCT ON (order_id) * FROM shop_orders
+  WHERE order_date >= TIMESTAMP '2024-01-01' AND order_date < TIMESTAMP '2025-01-01'
+),
+ou AS (SELECT o.user_id, sum(CAST(o.total_price AS DECIMAL(20, 2))) AS revenue FROM o JOIN u USING (user_id) GROUP BY 1),
+pe AS (SELECT user_id, bool_or(event_type = 'checkout_complete') AS checkout FROM eu GROUP BY 1),
+s AS (
+  SELECT u.group_name, count(*) AS users, count(pe.user_id) AS active_users, count(ou.user_id) AS buyers,
+    coalesce(CAST(sum(ou.revenue) AS DOUBLE), 0.0) AS revenue, count(*) FILTER (WHERE pe.checkout) AS checkout_users
+  FROM u LEFT JOIN pe USING (user_id) LEFT JOIN ou USING (user_id) GROUP BY 1
+),
+d AS (SELECT group_name, device, row_number() OVER (PARTITION BY group_name ORDER BY count(*) DESC, device) AS rn
+  FROM eu GROUP BY 1, 2),
+os_ AS (SELECT group_name, os, row_number() OVER (PARTITION BY group_name ORDER BY count(*) DESC, os) AS rn
+  FROM eu GROUP BY 1, 2)
+SELECT s.group_name, s.users, s.active_users, s.buyers, s.revenue,
+  s.revenue / nullif(s.buyers, 0) AS arppu,
+  s.buyers / nullif(s.checkout_users, 0) AS checkout_to_paid,
+  d.device AS top_device, os_.os AS top_os
+FROM s LEFT JOIN d ON d.group_name = s.group_name AND d.rn = 1
+  LEFT JOIN os_ ON os_.group_name = s.group_name AND os_.rn = 1
+"""
+
+
 _CHANNEL_ORDERS = """(SELECT o.*, u.acq_channel FROM (SELECT DISTINCT ON (order_id) * FROM shop_orders
   WHERE order_date >= TIMESTAMP '2024-01-01' AND order_date < TIMESTAMP '2025-01-01') o
   JOIN shop_users u ON u.user_id = o.user_id)"""

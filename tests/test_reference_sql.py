@@ -59,6 +59,7 @@ CASES = {
         trading.risk_second_deposit_conversion, trading.RISK_SECOND_DEPOSIT_CONVERSION_SQL, 1, 1e-9),
     "trade_new_users_daily": (trading.trade_new_users_daily, trading.TRADE_NEW_USERS_DAILY_SQL, 2, 1e-9),
     "channel_ltv": (channels.channel_ltv, channels.CHANNEL_LTV_SQL, 1, 1e-9),
+    "channel_drilldown": (channels.channel_drilldown, channels.CHANNEL_DRILLDOWN_SQL, 1, 1e-9),
     "channel_roi": (channels.channel_roi, channels.CHANNEL_ROI_SQL, 1, 1e-9),
     "channel_payback": (channels.channel_payback, channels.CHANNEL_PAYBACK_SQL, 1, 1e-9),
     "channel_aov_half_years": (channels.channel_aov_half_years, channels.CHANNEL_AOV_HALF_YEARS_SQL, 1, 1e-9),
