@@ -1,9 +1,10 @@
 """Data-quality and profiling operators.
 
 Every operator is one or two grouped passes over the table: per-column
-statistics come from a single wide aggregate, and per-value counts come from
-unpivoting the columns into (column, value) pairs that Spark pre-aggregates
-map-side before the shuffle. Nothing is collected to the driver.
+statistics and per-value counts come from unpivoting the columns into
+(column, value) rows that Spark pre-aggregates map-side before the shuffle,
+and NULL counts and numeric moments from single wide aggregates. Nothing is
+collected to the driver.
 """
 
 from __future__ import annotations
