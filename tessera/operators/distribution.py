@@ -24,13 +24,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], small
     return left.join(r, cond, "inner").drop(*[f"__r_{k}" for k in keys])
 
 
-def value_range(v: Column, bits: int = 10) -> Column:
+def value_range(v: Column, bits: int = 16) -> Column:
     """A bigint that never decreases as ``v`` grows: its binade and ``bits`` leading mantissa bits.
 
     Every power-of-two interval [2^e, 2^(e+1)) is cut into 2^bits equal ranges,
     mirrored for negative values, 0 for zero. The exponent from log2 is
     corrected once each way, and dividing by 2^e is exact, so the mapping is
-    exactly monotone.
+    exactly monotone. With 16 bits a range spans 1/65536 of its binade, so even
+    a group of finely spread values holding a third of all rows leaves each
+    range's sort small, while a group still has at most 65536 ranges per binade.
     """
     a = F.abs(v)
     e0 = F.floor(F.log2(a))
