@@ -137,3 +137,45 @@ def test_bootstrap_is_repeatable_and_brackets_observed(spark):
     for r in ra:
         assert r.replicates == 200
         assert r.ci_lower < r.observed_diff < r.ci_upper
+
+
+def test_bootstrap_matches_numpy_on_the_same_replicate_weights(spark):
+    import random
+
+    import numpy as np
+
+    rnd = random.Random(11)
+    # Made-up units: zero-heavy values with ties, a few large ones, one NULL unit id.
+    rows = [("test", f"t{i}", float(rnd.choice([0, 0, 0, 5, 10, rnd.randint(1, 300)]))) for i in range(40)]
+    rows += [("control", f"c{i}", float(rnd.choice([0, 0, 5, rnd.randint(1, 200)]))) for i in range(35)]
+    rows += [("control", None, 7.0)]
+    units = spark.createDataFrame(rows, "ab_group string, user_id string, value double")
+    reps, seed, qs = 150, 341, (0.25, 0.5, 0.75)
+    got = {r.q: r for r in X.bootstrap_percentile_diff(
+        units, "ab_group", "value", "user_id", "test", "control", qs=qs, replicates=reps, seed=seed).collect()}
+
+    # The replicate weights themselves come from the library; everything after is recomputed here.
+    w = (
+        units.select("ab_group", F.col("user_id").cast("string").alias("u"), "value")
+        .withColumn("r", F.explode(F.sequence(F.lit(1), F.lit(reps))))
+        .withColumn("w", X.poisson_weight(seed, F.col("r"), F.col("ab_group"), F.col("u")))
+        .collect()
+    )
+    per = {}
+    for row in w:
+        per.setdefault((row.r, row.ab_group), []).extend([row.value] * row.w)
+    values = {g: [v for a, _, v in rows if a == g] for g in ("test", "control")}
+    diffs = {q: [] for q in qs}
+    for r in range(1, reps + 1):
+        t, c = per.get((r, "test"), []), per.get((r, "control"), [])
+        if not t or not c:
+            continue
+        for q in qs:
+            diffs[q].append(np.quantile(t, q) - np.quantile(c, q))
+    for q in qs:
+        row = got[int(round(q * 100))]
+        assert row.control_value == pytest.approx(np.quantile(values["control"], q))
+        assert row.test_value == pytest.approx(np.quantile(values["test"], q))
+        assert row.replicates == len(diffs[q])
+        assert row.ci_lower == pytest.approx(np.quantile(diffs[q], 0.025))
+        assert row.ci_upper == pytest.approx(np.quantile(diffs[q], 0.975))
