@@ -45,33 +45,48 @@ def registration_cohort_retention(
     below zero) is not counted. The cohort size counts every registered user of
     the week, active or not, so ``retention`` at offset 0 can be below 1.
 
-    Activity collapses map-side to distinct (user, week) pairs before the join
-    on the user, and the cohort sizes are one row per week.
+    Each table is read once. Activity collapses map-side to distinct (user,
+    week) pairs, which are gathered per user into the set of active weeks (at
+    most one entry per week of the log, however active the user is). Each
+    registered user then yields one marker row (offset -1, for the cohort size)
+    plus one row per active week on or after the cohort week; a grouped count
+    gives users per (cohort week, offset), and the size is attached with a
+    window over each cohort's few offset rows.
     """
     cohorts = (
         users.where(F.col(user).isNotNull() & F.col(cohort).isNotNull())
         .groupBy(F.col(user).alias("u"))
         .agg(F.min(F.col(cohort).cast("date")).alias("cohort_week"))
     )
-    pairs = (
+    weeks = (
         activity.where(F.col(user).isNotNull() & F.col(ts).isNotNull())
         .select(F.col(user).alias("u"), week_start(F.col(ts)).alias("w"))
         .distinct()
+        .groupBy("u")
+        .agg(F.collect_list("w").alias("ws"))
+    )
+    c = F.col("cohort_week")
+    offsets = F.transform(
+        F.filter(F.coalesce(F.col("ws"), F.array().cast("array<date>")), lambda w: w >= c),
+        lambda w: F.floor(F.date_diff(w, c) / 7).cast("int"),
     )
     counts = (
-        pairs.join(cohorts, "u")
-        .where(F.col("w") >= F.col("cohort_week"))
-        .select("cohort_week", F.floor(F.date_diff("w", "cohort_week") / 7).cast("int").alias("offset"))
+        cohorts.join(weeks, "u", "left")
+        .select("cohort_week", F.explode(F.concat(F.array(F.lit(-1)), offsets)).alias("offset"))
         .groupBy("cohort_week", "offset")
         .agg(F.count(F.lit(1)).cast("bigint").alias("users"))
     )
-    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).cast("bigint").alias("cohort_size"))
-    return counts.join(sizes, "cohort_week").select(
-        "cohort_week",
-        "offset",
-        "users",
-        "cohort_size",
-        (F.col("users") / F.col("cohort_size")).alias("retention"),
+    size = F.max(F.when(F.col("offset") == -1, F.col("users"))).over(Window.partitionBy("cohort_week"))
+    return (
+        counts.select("cohort_week", "offset", "users", size.alias("cohort_size"))
+        .where(F.col("offset") >= 0)
+        .select(
+            "cohort_week",
+            "offset",
+            "users",
+            "cohort_size",
+            (F.col("users") / F.col("cohort_size")).alias("retention"),
+        )
     )
 
 
