@@ -18,6 +18,7 @@ import unicodedata
 from collections.abc import Iterable, Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -240,25 +241,25 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = BpeVocabulary(tokenizer)
 
-        def encode(words: list[str]) -> list[tuple[int, str | None, str | None]]:
+        def encode(words: list[str]) -> list[str]:
+            """Ids and decoded text of each word, with a line break between them."""
             found = []
             for word in words:
-                ids = encode_text(word, vocabulary)
-                decoder = StreamDecoder(vocabulary)
-                found.append((len(ids), " ".join(map(str, ids)), decoder.feed(ids) + decoder.finish()) if ids else (0, None, None))
+                ids, decoder = encode_text(word, vocabulary), StreamDecoder(vocabulary)
+                found.append(" ".join(map(str, ids)) + "\n" + decoder.feed(ids) + decoder.finish())
             return found
 
         memory = WordMemory(encode)
         for batch in batches:
             for rows, codes, words, bounds in text_slices(batch["text"]):
-                counts, ids, decoded = (pa.array(v) for v in zip(*memory.look_up(words.to_pylist()), strict=True)) if len(words) else (pa.array([], pa.int64()), *[pa.array([], pa.string())] * 2)
-                total = pc.cumulative_sum(pc.take(counts, codes)).to_numpy()
-                total = [0, *total][:1] if not len(total) else total
-                n = [int((total[b - 1] if b else 0) - (total[a - 1] if a else 0)) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                columns = [batch["doc_id"][rows], pa.array(n, pa.int64())]
-                for column in (ids, decoded):
-                    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pc.take(column.cast(pa.string()), codes)), " ")
-                    columns.append(pa.array([hashlib.sha256(t.as_buffer() or b"").hexdigest() for t in joined.cast(pa.binary())]))
+                parts = [value.split("\n", 1) for value in memory.look_up(words.to_pylist())]
+                counts = np.fromiter((len(ids) and ids.count(" ") + 1 for ids, _ in parts), np.int64, len(parts))[codes]
+                some = np.r_[0, np.cumsum(counts > 0)][bounds]
+                columns = [batch["doc_id"][rows], pa.array(np.diff(np.r_[0, np.cumsum(counts)][bounds]))]
+                for k in (0, 1):
+                    texts = pc.take(pa.array([p[k] for p in parts], pa.string()), pa.array(codes[counts > 0]))
+                    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(some, pa.int32()), texts), " ")
+                    columns.append(pa.array([hashlib.sha256(t.as_buffer() or b"").hexdigest() for t in joined.cast(pa.binary())], pa.string()))
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     text = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))

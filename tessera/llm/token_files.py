@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,40 @@ END = 0
 """Id appended to every document."""
 STRIPE = 16 << 20
 INDEX_ROWS = 1000
+JOINED = 20_000
+"""Words encoded as one text."""
+
+
+class WordTokens:
+    """Encodes distinct words with the ``tokenizers`` library, many at once.
+
+    Words that start with white space and end without are joined to one text, which the library splits between
+    them again; the tokens' lengths in bytes tell which belong to a word.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self._library = Tokenizer.from_file(path)
+        vocabulary = self._library.get_vocab(with_added_tokens=True)
+        self._sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self._sizes[i] = len(token)
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as 32-bit integers."""
+        joined = [w[0] in " \t\n\r\v\f" and not w[-1].isspace() for w in words]
+        alone = iter(self._library.encode_batch([w for w, j in zip(words, joined, strict=True) if not j], add_special_tokens=False))
+        together = [w for w, j in zip(words, joined, strict=True) if j]
+        found: list[bytes] = []
+        for i in range(0, len(together), JOINED):
+            part = together[i : i + JOINED]
+            ids = np.array(self._library.encode("".join(part), add_special_tokens=False).ids, np.int32)
+            ends = np.searchsorted(np.cumsum(self._sizes[ids]), np.cumsum([len(w.encode()) for w in part])) + 1
+            data, bounds = ids.tobytes(), [0, *(4 * ends).tolist()]
+            found += [data[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
+        rest = iter(found)
+        return [next(rest) if j else np.array(next(alone).ids, np.int32).tobytes() for j in joined]
 
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -32,15 +65,12 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        library = Tokenizer.from_file(tokenizer)
-        memory = WordMemory(lambda words: [e.ids for e in library.encode_batch(words, add_special_tokens=False)])
+        memory = WordMemory(WordTokens(tokenizer).encode)
         for batch in batches:
             for rows, codes, words, bounds in text_slices(batch["text"]):
                 found = memory.look_up(words.to_pylist())
-                sizes = np.fromiter(map(len, found), np.int64, len(found))
-                flat = np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
+                sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+                flat = np.frombuffer(b"".join(found), np.int32)
                 begin = np.cumsum(sizes) - sizes
                 lengths = sizes[codes]
                 total = np.r_[0, np.cumsum(lengths)]

@@ -11,10 +11,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE = 4 << 20
+SLICE = 2 << 20
 """Bytes of text handled at once; a longer text is handled alone."""
 KNOWN = 300_000
-"""Words whose encoding a task remembers before it starts afresh."""
+"""Words whose encoding a task remembers, before it forgets those not used lately."""
 
 
 def text_slices(text: pa.Array) -> Iterator[tuple[slice, np.ndarray, pa.Array, np.ndarray]]:
@@ -47,18 +47,25 @@ def text_slices(text: pa.Array) -> Iterator[tuple[slice, np.ndarray, pa.Array, n
 
 
 class WordMemory:
-    """Remembers what ``encode`` returned for words; forgets all once it holds KNOWN words."""
+    """Remembers what ``encode`` returned for words.
+
+    Once KNOWN words are new since the last clearing, those not used since then are forgotten, so
+    frequent words stay and memory is bounded.
+    """
 
     def __init__(self, encode: Callable[[list[str]], list]):
         self._encode = encode
-        self._known: dict[str, object] = {}
+        self._recent: dict[str, object] = {}
+        self._older: dict[str, object] = {}
 
     def look_up(self, words: list[str]) -> list:
-        """The value of each word."""
-        if len(self._known) > KNOWN:
-            self._known.clear()
-        new = [w for w in words if w not in self._known]
-        values = self._known | dict(zip(new, self._encode(new), strict=True)) if len(new) > KNOWN else self._known
-        if values is self._known:
-            values.update(zip(new, self._encode(new), strict=True))
-        return [values[w] for w in words]
+        """The value of each of some distinct words."""
+        if len(self._recent) > KNOWN:
+            self._recent, self._older = {}, self._recent
+        recent, older = self._recent, self._older
+        values = [recent.get(w) or older.get(w) for w in words]
+        new = [w for w, value in zip(words, values, strict=True) if value is None]
+        fresh = iter(self._encode(new))
+        values = [next(fresh) if value is None else value for value in values]
+        recent.update(zip(words, values, strict=True))
+        return values
