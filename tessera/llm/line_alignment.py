@@ -128,6 +128,6 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = WORDS) -> DataFram
     further columns pass through; an empty table gives no rows.
     """
     gone = repeated_lines(docs, least_words).select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"), F.col("removed").alias("_removed"))
-    joined = docs.join(gone, (docs["doc_id"] == gone["_id"]) & (F.xxhash64(docs["text"]) == gone["_mark"]), "left")
+    joined = docs.join(gone.hint("merge"), (docs["doc_id"] == gone["_id"]) & (F.xxhash64(docs["text"]) == gone["_mark"]), "left")
     kept = F.expr("array_join(filter(split(text, '\n'), (x, i) -> not array_contains(_removed, i)), '\n')")
     return joined.withColumns({"text": F.when(F.col("_removed").isNull(), F.col("text")).otherwise(kept), "removed_lines": F.coalesce(F.size("_removed"), F.lit(0))}).drop("_id", "_mark", "_removed")

@@ -16,6 +16,7 @@ import hashlib
 import json
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import ahocorasick
 import numpy as np
@@ -58,6 +59,7 @@ class BpeVocabulary:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.names = {i: t for t, i in (model["vocab"] | self.special).items()}
         self.alphabet = byte_alphabet()
+        self.bytes = {c: bytes([b]) for b, c in enumerate(self.alphabet)} | {END: b" "}
         self.split_special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         name = lambda t: t.removesuffix(end) + END * t.endswith(end)
         marked = {name(t): i for t, i in model["vocab"].items()}
@@ -189,7 +191,8 @@ class StreamEncoder:
 
 def encode_text(text: str, vocabulary: BpeVocabulary) -> list[int]:
     """Ids of a text; the names of special tokens in it give their ids."""
-    ids, at = [], 0
+    ids: list[int] = []
+    at = 0
     for special in [*vocabulary.split_special.finditer(text), None]:
         part = text[at : special.start() if special else len(text)]
         ids += [i for word in PIECES.findall(normalize(part)) for i in encode_word(word, vocabulary)]
@@ -209,7 +212,6 @@ class StreamDecoder:
 
     def __init__(self, vocabulary: BpeVocabulary, readable: bool = False):
         self._vocabulary, self._readable, self._begun = vocabulary, readable, False
-        self._bytes = {c: bytes([b]) for b, c in enumerate(vocabulary.alphabet)} | {END: b" "}
         self._text = codecs.getincrementaldecoder("utf-8")("replace")
 
     def feed(self, ids: Iterable[int]) -> str:
@@ -220,7 +222,7 @@ class StreamDecoder:
             if not self._readable or i in self._vocabulary.special.values():
                 data = (b" " if self._begun and not self._readable else b"") + name.encode()
             else:
-                data = b"".join(map(self._bytes.__getitem__, self._vocabulary.symbols[i]))
+                data = b"".join(map(self._vocabulary.bytes.__getitem__, self._vocabulary.symbols[i]))
             self._begun = True
             out.append(self._text.decode(data))
         return "".join(out)
@@ -230,6 +232,21 @@ class StreamDecoder:
         return self._text.decode(b"", final=True)
 
 
+@cache
+def _word_memory(path: str) -> WordMemory:
+    """Ids and decoded text of words, with a line break between them; one memory for all tasks of a worker process."""
+    vocabulary = BpeVocabulary(path)
+
+    def encode(words: list[str]) -> list[str]:
+        found = []
+        for word in words:
+            ids, decoder = encode_text(word, vocabulary), StreamDecoder(vocabulary)
+            found.append(" ".join(map(str, ids)) + "\n" + decoder.feed(ids) + decoder.finish())
+        return found
+
+    return WordMemory(encode)
+
+
 def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Encode and decode every whole text of ``docs`` (doc_id, text) with the vocabulary file ``tokenizer``.
 
@@ -239,17 +256,7 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = BpeVocabulary(tokenizer)
-
-        def encode(words: list[str]) -> list[str]:
-            """Ids and decoded text of each word, with a line break between them."""
-            found = []
-            for word in words:
-                ids, decoder = encode_text(word, vocabulary), StreamDecoder(vocabulary)
-                found.append(" ".join(map(str, ids)) + "\n" + decoder.feed(ids) + decoder.finish())
-            return found
-
-        memory = WordMemory(encode)
+        memory = _word_memory(tokenizer)
         for batch in batches:
             for rows, codes, words, bounds in text_slices(batch["text"]):
                 parts = [value.split("\n", 1) for value in memory.look_up(words.to_pylist())]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,12 @@ class WordTokens:
         return [next(rest) if j else np.array(next(alone).ids, np.int32).tobytes() for j in joined]
 
 
+@cache
+def _word_memory(path: str) -> WordMemory:
+    """One memory for all tasks of a worker process."""
+    return WordMemory(WordTokens(path).encode)
+
+
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, ids) of whole texts, encoded by the ``tokenizers`` library with the file ``tokenizer``, END last.
 
@@ -65,7 +72,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = WordMemory(WordTokens(tokenizer).encode)
+        memory = _word_memory(tokenizer)
         for batch in batches:
             for rows, codes, words, bounds in text_slices(batch["text"]):
                 found = memory.look_up(words.to_pylist())

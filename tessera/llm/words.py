@@ -1,7 +1,8 @@
 """Texts as runs of repeated words, so that a tokenizer sees each distinct word once.
 
-Texts are cut before white space that follows other text. Byte-pair encoders split text there
-in any case, so the tokens of a text are the tokens of its pieces, one after another.
+Texts are cut before white space that follows other text, and before punctuation that follows a letter
+or digit. Byte-pair encoders split text there in any case, so the tokens of a text are the tokens of its
+pieces, one after another.
 """
 
 from __future__ import annotations
@@ -11,11 +12,34 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE = 2 << 20
+SLICE = 4 << 20
 """Bytes of text handled at once; a longer text is handled alone."""
-KNOWN = 300_000
+KNOWN = 500_000
 """Words whose encoding a task remembers, before it forgets those not used lately."""
 
+WHITE, PLAIN, SOLID, MARK, LEAD = 1, 2, 3, 4, 5
+
+
+def _byte_classes() -> np.ndarray:
+    """White space, letters and digits, other signs, punctuation to cut before, and first bytes of two-byte letters.
+
+    An apostrophe may belong to the letters after it and a bar to a special token, so no cut is made before them.
+    Other bytes, of longer characters, are in no class: some of those characters are white space.
+    """
+    kinds = np.zeros(256, np.uint8)
+    kinds[[*range(9, 14), 32]] = WHITE
+    kinds[33:127] = MARK
+    kinds[[*range(48, 58), *range(65, 91), *range(97, 123)]] = PLAIN
+    kinds[[ord("'"), ord("|")]] = SOLID
+    kinds[0xC3:0xE0] = LEAD
+    return kinds
+
+
+CLASSES = _byte_classes()
+CUTS = np.zeros(64, bool)
+"""Whether to cut between two classes, at 8 * first + second."""
+CUTS[[8 * PLAIN + WHITE, 8 * SOLID + WHITE, 8 * MARK + WHITE, 8 * PLAIN + MARK]] = True
+
 
 def text_slices(text: pa.Array) -> Iterator[tuple[slice, np.ndarray, pa.Array, np.ndarray]]:
     """Cut a non-null string array into words, some megabytes at a time.
@@ -29,14 +53,12 @@ def text_slices(text: pa.Array) -> Iterator[tuple[slice, np.ndarray, pa.Array, n
     while i < len(text):
         j = min(max(i + 1, int(np.searchsorted(offsets, offsets[i] + SLICE, "right")) - 1), len(text))
         x, rows = buffer[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
-        white = (x == 32) | ((x >= 9) & (x <= 13))
-        # A byte above 127 ends a two-byte letter or sign unless the lead byte says otherwise; white space
-        # outside ASCII starts with other lead bytes, and no cut is made after those.
-        solid = np.zeros(len(x), bool)
-        solid[:-1] = (x[:-1] > 32) & (x[:-1] < 127)
-        solid[1:-1] |= (x[1:-1] > 127) & (x[:-2] >= 0xC3) & (x[:-2] <= 0xDF)
+        kinds = CLASSES[x]
+        leads = np.flatnonzero(kinds[:-1] == LEAD)
+        kinds[leads + 1] = SOLID
         cut = np.zeros(len(x) + 1, bool)
-        cut[1:-1] = white[1:] & solid[:-1]
+        if len(x):
+            cut[1:-1] = CUTS[(kinds[:-1] << 3) | kinds[1:]]
         cut[rows] = True
         cut[-1] = False
         places = np.flatnonzero(cut).astype(np.int32)
