@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+SLOTS = 16
+"""Hash slots that the documents of a label are picked from, so that no task ranks a whole label."""
+
+
 def labelled_sample(docs: DataFrame, per_label: int, piece: int, pieces: int = 1) -> list[tuple[bytes, object]]:
-    """(piece of text, label) of at most ``per_label`` documents of each label, for training on the driver.
+    """(piece of text, label) of about ``per_label`` documents of each label at most, for training on the driver.
 
     ``docs`` has doc_id, text and label. Documents are picked by the hash of their id, and
     each gives up to ``pieces`` pieces of ``piece`` bytes, evenly spaced over its whole text, so
@@ -15,9 +19,11 @@ def labelled_sample(docs: DataFrame, per_label: int, piece: int, pieces: int = 1
     Rows with a NULL or empty text or a NULL label are left out.
     """
     size = F.octet_length("text")
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    slot = F.pmod(F.xxhash64("doc_id", F.lit("slot")), F.lit(SLOTS))
+    order = Window.partitionBy("label", "_slot").orderBy(F.xxhash64("doc_id"), "doc_id")
     usable = docs.where(F.col("label").isNotNull() & (size > 0))
-    picked = usable.select("doc_id", "label").withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_label)
+    ranked = usable.select("doc_id", "label", slot.alias("_slot")).withColumn("_n", F.row_number().over(order))
+    picked = ranked.where(F.col("_n") <= -(-per_label // SLOTS))
     rows = usable.join(F.broadcast(picked.select("doc_id").distinct()), "doc_id")
     gap = F.greatest(F.lit(piece), F.ceil(size / pieces)).cast("int")
     at = F.explode(F.expr(f"sequence(0, {pieces - 1})"))
