@@ -8,6 +8,7 @@ key, never separate scans. Arm 1 is always the treatment, arm 2 the control.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -210,48 +211,56 @@ def mann_whitney(units: DataFrame, arm: str, value: str, treatment: str, control
         u, factor = F.greatest(F.col("u1"), u2), 2.0
     ok = (F.col("n1") > 0) & (F.col("n2") > 0) & (sd > 0)
     z = F.when(ok, (u - mu - 0.5) / sd)
-    p = F.least(F.lit(1.0), normal_sf(z) * factor)
+    p = F.when(z.isNotNull(), F.least(F.lit(1.0), normal_sf(z) * factor))
     zsign = -1.0 if alternative == "less" else 1.0
     return s.select(*by, "n1", "n2", "u1", (z * zsign).alias("z"), p.alias("p"))
 
 
-def exact_u_tail(n1: int, n2: int, u1: float, alternative: str) -> float:
-    """Exact P(U >= u1) ('greater') or P(U <= u1) ('less') for untied samples.
-
-    The counts of rank splits per U value are the coefficients of the Gaussian
-    binomial [n1+n2 choose n1]_q, built as prod (1 - q^(n+i)) / (1 - q^i).
-    """
-    m, n = sorted((int(n1), int(n2)))
-    size = m * n + 1
-    c = np.zeros(size)
-    c[0] = 1.0
-    for i in range(1, m + 1):
-        k = n + i
-        if k < size:
-            c[k:] -= c[:-k].copy()
-        pad = (-size) % i
-        c = np.concatenate([c, np.zeros(pad)]).reshape(-1, i).cumsum(axis=0).ravel()[:size]
-    c = np.clip(c, 0.0, None)
-    pmf = c / c.sum()
-    ks = np.arange(size)
-    if alternative == "greater":
-        return float(pmf[ks >= u1 - 1e-9].sum())
-    if alternative == "less":
-        return float(pmf[ks <= u1 + 1e-9].sum())
-    up = float(pmf[ks >= u1 - 1e-9].sum())
-    lo = float(pmf[ks <= u1 + 1e-9].sum())
-    return min(1.0, 2.0 * min(up, lo))
+def _next_prime(n: int) -> int:
+    """The smallest prime above ``n``."""
+    n += 1
+    while n < 2 or any(n % d == 0 for d in range(2, math.isqrt(n) + 1)):
+        n += 1
+    return n
 
 
-EXACT_MAX_CELLS = 200_000
+def _share_at_least(m: int, n: int, u: float) -> float:
+    """P(U >= u) over all splits of m + n distinct ranks, m <= n.
 
+    U's characteristic function is a product of m sine ratios; its values at the L-th roots of
+    unity, L a prime above m * n + 1, give every probability, and their sum from u on has a closed
+    form. For large samples only the first terms differ from zero in double precision; for
+    small ones, whose terms rise again further on, every term is added.
+    """
+    low, total = max(0, math.ceil(u - 1e-9)), m * n
+    count = total - low + 1
+    if count <= 0 or low == 0:
+        return float(low == 0)
+    size = _next_prime(total + 1)
+    later_peak = sum(math.log(i / (n + i)) for i in range(1, m + 1, 2))
+    share, j, block = count / size, 1, 256
+    while j <= (size - 1) // 2:
+        angle = np.pi * np.arange(j, min(j + block, (size - 1) // 2 + 1), dtype=np.float64) / size
+        value = np.ones_like(angle)
+        for i in range(1, m + 1, 4096):
+            k = np.arange(i, min(i + 4096, m + 1), dtype=np.float64)[:, None]
+            value *= (k * np.sin((n + k) * angle) / ((n + k) * np.sin(k * angle))).prod(axis=0)
+        share += 2.0 / size * float((value * np.cos(low * angle) * np.sin(count * angle) / np.sin(angle)).sum())
+        if later_peak < -46 and np.abs(value).max() < 1e-20:
+            break
+        j += block
+        block = min(2 * block, 1 << 16) if m <= 64 else block
+    return min(1.0, max(0.0, share))
 
-def exact_feasible(n1: int, n2: int) -> bool:
-    """Whether the exact U distribution fits in doubles and in ``EXACT_MAX_CELLS`` states."""
-    from math import lgamma
 
-    log_splits = lgamma(n1 + n2 + 1) - lgamma(n1 + 1) - lgamma(n2 + 1)
-    return n1 * n2 <= EXACT_MAX_CELLS and log_splits < 650.0
+def exact_u_tail(n1: int, n2: int, u1: float, alternative: str) -> float:
+    """Exact P(U >= u1) ('greater'), P(U <= u1) ('less') or twice the smaller ('two-sided'), for untied samples of any size."""
+    m, n = sorted((int(n1), int(n2)))
+    if alternative == "greater":
+        return _share_at_least(m, n, u1)
+    if alternative == "less":
+        return _share_at_least(m, n, m * n - u1)
+    return min(1.0, 2.0 * min(_share_at_least(m, n, u1), _share_at_least(m, n, m * n - u1)))
 
 
 def mann_whitney_exact(units: DataFrame, arm: str, value: str, treatment: str, control: str,
@@ -260,9 +269,7 @@ def mann_whitney_exact(units: DataFrame, arm: str, value: str, treatment: str, c
 
     ``alternative`` is one value or a mapping from the first ``by`` column's
     value to its alternative. U1 comes from the distributed rank counts; the exact tail is evaluated by a
-    grouped pandas function on the one summary row per segment. Segments with
-    too many rank splits for doubles (see ``exact_feasible``) use the normal
-    approximation with tie correction instead, as exact counting is infeasible there.
+    grouped pandas function on the one summary row per segment, and is NULL if an arm is empty.
     """
     by = list(by)
     s = u_statistic(units, arm, value, treatment, control, by)
@@ -271,14 +278,12 @@ def mann_whitney_exact(units: DataFrame, arm: str, value: str, treatment: str, c
     def exact(pdf: pd.DataFrame) -> pd.DataFrame:
         ps = []
         for r in pdf.to_dict("records"):
-            n1, n2, u1, ties = int(r["n1"]), int(r["n2"]), float(r["u1"]), float(r["ties"])
+            n1, n2, u1 = int(r["n1"]), int(r["n2"]), r["u1"]
             alt = alternative if isinstance(alternative, str) else alternative[r[by[0]]]
             if n1 == 0 or n2 == 0:
                 ps.append(None)
-            elif exact_feasible(n1, n2):
-                ps.append(exact_u_tail(n1, n2, u1, alt))
             else:
-                ps.append(_normal_tail(n1, n2, u1, ties, alt))
+                ps.append(exact_u_tail(n1, n2, float(u1), alt))
         out = pdf[[*by, "n1", "n2", "u1"]].copy()
         out["p"] = ps
         return out
@@ -286,19 +291,6 @@ def mann_whitney_exact(units: DataFrame, arm: str, value: str, treatment: str, c
     return s.groupBy(*by).applyInPandas(exact, schema)
 
 
-def _normal_tail(n1: int, n2: int, u1: float, ties: float, alternative: str) -> float:
-    from math import erfc, sqrt
-
-    nn = n1 + n2
-    sd = sqrt(n1 * n2 / 12.0 * (nn + 1 - ties / (nn * (nn - 1))))
-    u = u1 if alternative == "greater" else n1 * n2 - u1
-    if alternative == "two-sided":
-        u = max(u1, n1 * n2 - u1)
-    z = (u - n1 * n2 / 2.0 - 0.5) / sd
-    p = erfc(z / sqrt(2.0)) / 2.0
-    return min(1.0, 2.0 * p) if alternative == "two-sided" else p
-
-
 def poisson_weight(seed: int, *keys: Column) -> Column:
     """Poisson(1) replicate weight from a hash of (seed, keys): independent of partitioning."""
     h = F.xxhash64(F.lit(seed), *keys)

@@ -69,3 +69,20 @@ def funnel_from_counts(counts: DataFrame, steps: Sequence[str], by: Sequence[str
         pct(F.col("users"), first, 1).alias("pct_of_first"),
         pct(F.col("users"), prev, 1).alias("pct_of_previous"),
     )
+
+
+def ordered_steps(events: DataFrame, session: str, event: str, position: str, steps: Sequence[str]) -> DataFrame:
+    """(step, users): sessions that go through the steps up to each one at rising positions.
+
+    A session's events are reduced to distinct (position, step) pairs and read once in order: the next
+    step counts at its earliest position after the step before.
+    """
+    number = F.create_map(*[x for i, name in enumerate(steps, 1) for x in (F.lit(name), F.lit(i))])
+    known = events.where(F.col(event).isin(list(steps)) & F.col(session).isNotNull() & F.col(position).isNotNull())
+    marks = known.select(session, F.struct(F.col(position).cast("long").alias("at"), number[F.col(event)].alias("step")).alias("mark"))
+    path = marks.groupBy(session).agg(F.array_sort(F.collect_set("mark")).alias("path"))
+    start = F.struct(F.lit(None).cast("long").alias("at"), F.lit(0).alias("step"))
+    follows = lambda done, x: (x["step"] == done["step"] + 1) & (done["at"].isNull() | (x["at"] > done["at"]))
+    reached = F.aggregate("path", start, lambda done, x: F.when(follows(done, x), x).otherwise(done))["step"]
+    counts = path.select(F.explode(F.sequence(F.lit(0), reached)).alias("n")).where("n > 0").groupBy("n").agg(F.count(F.lit(1)).alias("users"))
+    return counts.select(F.element_at(F.array(*map(F.lit, steps)), F.col("n")).alias("step"), "users")

@@ -8,7 +8,7 @@ their measured size is under the broadcast threshold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import round_half_up
@@ -85,6 +85,17 @@ def duration_bucket(days: str = "days_exposition"):
     )
 
 
+def removal_date() -> Column:
+    """The day an ad was taken down; NULL while it is open."""
+    d = F.col("days_exposition")
+    return F.when(d.isNotNull(), F.date_add("first_day_exposition", F.rint(d).cast("int")))
+
+
+def with_ads(clean_flats: DataFrame, ads: DataFrame, types: DataFrame) -> DataFrame:
+    """Flats with their ad, locality type and removal date."""
+    return clean_flats.join(ads, "id").join(types, "type_id").withColumn("removal_date", removal_date())
+
+
 def enrich(clean_flats: DataFrame, ads: DataFrame, cities: DataFrame, types: DataFrame) -> DataFrame:
     """Curated listing rows: flat, ad, locality, type, region, bucket, removal date, price per m2."""
     j = (
@@ -92,7 +103,6 @@ def enrich(clean_flats: DataFrame, ads: DataFrame, cities: DataFrame, types: Dat
         .join(cities, "city_id", "inner")
         .join(types, "type_id", "inner")
     )
-    d = F.col("days_exposition")
     return j.select(
         "id",
         "city",
@@ -107,9 +117,7 @@ def enrich(clean_flats: DataFrame, ads: DataFrame, cities: DataFrame, types: Dat
         "parks_around3000",
         "first_day_exposition",
         "days_exposition",
-        F.when(d.isNotNull(), F.date_add("first_day_exposition", F.rint(d).cast("int"))).alias(
-            "removal_date"
-        ),
+        removal_date().alias("removal_date"),
         "last_price",
         (F.col("last_price") / F.col("total_area")).alias("price_per_m2"),
         duration_bucket().alias("bucket"),

@@ -44,8 +44,9 @@ def listing_duration_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_seasonality(spark: SparkSession, root: str) -> DataFrame:
-    """Town listings per month of year by publication and by removal, 2015-2018."""
-    return L.seasonality(listings_enriched(spark, root))
+    """Town listings per month of year by publication and by removal, 2015-2018, whether or not their city is listed."""
+    return L.seasonality(L.with_ads(
+        _clean_flats(spark, root), read_table(spark, root, "advertisement"), read_table(spark, root, "flat_types")))
 
 
 def top_localities(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +114,7 @@ FROM l WHERE city <> 'Marengrad' GROUP BY city, type ORDER BY total DESC, city,
 """
 
 LISTING_SEASONALITY_SQL = f"""
-WITH l AS ({CLEAN_LISTINGS_SQL}), t AS (SELECT * FROM l WHERE type = 'town'),
+WITH l AS ({CLEAN_LISTINGS_SQL.replace("JOIN cities", "LEFT JOIN cities")}), t AS (SELECT * FROM l WHERE type = 'town'),
 p AS (
   SELECT month(first_day_exposition) AS month, count(*) AS published,
     round(avg(last_price / total_area), 2) AS published_price_per_m2, round(avg(total_area), 2) AS published_area,

@@ -171,6 +171,15 @@ def shop_funnel(spark: SparkSession, root: str) -> DataFrame:
     return FN.funnel(pairs, PURCHASE_STEPS)
 
 
+SESSION_STEPS = ["page_view", "product_view", "product_click", "add_to_cart", "checkout_start", "checkout_complete"]
+
+
+def session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase funnel within single visits of 2024: sessions that go through the steps in order."""
+    counts = FN.ordered_steps(_events(spark, root), "session_id", "event_type", "event_index", SESSION_STEPS)
+    return FN.funnel_from_counts(counts, SESSION_STEPS).withColumnRenamed("users", "sessions")
+
+
 def funnel_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Purchase funnel for 2024 per acquisition channel of the user."""
     users = read_table(spark, root, "shop_users").select("user_id", "acq_channel")

@@ -137,13 +137,14 @@ def _exact_tests(spark: SparkSession, root: str, pop: DataFrame) -> DataFrame:
         s.where(F.col("sample") == "arppu").withColumn("sample", F.lit("total_revenue"))
     )
     r = X.mann_whitney_exact(exact_in, "ab_group", "value", TREATMENT, CONTROL, EXACT_ALTERNATIVES, ["sample"])
-    alt = F.create_map(*[x for k, v in EXACT_ALTERNATIVES.items() for x in (F.lit(k), F.lit(v))])
-    return r.select("sample", alt[F.col("sample")].alias("alternative"), "n1", "n2", "u1", "p",
-                    (F.col("p") < ALPHA).alias("significant"))
+    tests = spark.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("sample"), F.lit(v).alias("alternative")) for k, v in EXACT_ALTERNATIVES.items()])))
+    return tests.join(r, "sample", "left").fillna(0, ["n1", "n2", "u1"]).select(
+        "sample", "alternative", "n1", "n2", "u1", "p", (F.col("p") < ALPHA).alias("significant"))
 
 
 def revenue_mann_whitney_exact(spark: SparkSession, root: str) -> DataFrame:
-    """Exact rank-sum tests for revenue per buyer and order value."""
+    """Exact rank-sum tests for revenue per buyer and order value; a sample without buyers keeps its row."""
     return _exact_tests(spark, root, population_frame(spark, root))
 
 
@@ -193,7 +194,7 @@ def scorecard_frame(spark: SparkSession, root: str, pop: DataFrame) -> DataFrame
     ex = _exact_tests(spark, root, pop).select(
         F.col("sample").alias("metric"), F.lit("mw_exact").alias("test"), "alternative",
         F.col("u1").alias("statistic"), F.col("p").alias("p_value"))
-    rank = metrics.join(mw.unionByName(ex), "metric", "inner")
+    rank = mw.unionByName(ex).join(metrics, "metric", "left")
     allm = fp.unionByName(rank.select(*fp.columns))
     abs_lift, rel_lift = X.lift_columns(F.col("control"), F.col("treatment"))
     return allm.select(

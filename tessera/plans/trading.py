@@ -65,6 +65,20 @@ def trade_new_users_daily(spark: SparkSession, root: str) -> DataFrame:
     return rolling_mean(daily, "first_dt", "new_users", 7, by=["segment"], name="new_users_7")
 
 
+def new_users_before_after(spark: SparkSession, root: str, cutoff: str = "2025-04-27") -> DataFrame:
+    """Daily new users before a date and from it on: number of days, mean, spread and quartiles."""
+    h = read_table(spark, root, "trade_history")
+    daily = h.groupBy("first_dt").agg(F.count_distinct("user_id").alias("new_users"))
+    period = F.when(F.col("first_dt") < F.lit(cutoff).cast("date"), "before").otherwise("after")
+    n = F.col("new_users")
+    quartile = [F.round(F.percentile(n, F.lit(q)), 4).alias(f"p{int(q * 100)}") for q in (0.25, 0.5, 0.75)]
+    spread = F.round(F.when(F.count(n) > 1, F.stddev_samp(n)), 4).alias("sd")
+    stats = daily.groupBy(period.alias("period")).agg(
+        F.count(n).alias("days"), F.round(F.avg(n), 4).alias("mean"), spread, F.min(n).alias("min"), *quartile, F.max(n).alias("max"))
+    both = spark.range(1).select(F.explode(F.array(F.lit("before"), F.lit("after"))).alias("period"))
+    return both.join(stats, "period", "left").fillna(0, ["days"])
+
+
 def _risk_units(events: DataFrame, unit: list[str]) -> DataFrame:
     """(unit..., risk_level, converted) for the first asset bought after the first deposit."""
     per_user = events.groupBy(*unit).agg(

@@ -10,19 +10,21 @@ overwrites the same files at once. Replaying a batch gives the same target.
 
 from __future__ import annotations
 
-import glob
-import os
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.sources.store import output_root
 from tessera.sources.tables import SCHEMAS, table_path
+from tessera.streaming.common import job_folder
 
 BUCKET = "_bucket"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in whatever store it lies."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
 def merge_batch(spark: SparkSession, target: str, batch: DataFrame, key: str, buckets: int = 64) -> None:
     """Insert new keys and replace existing keys of ``target`` with ``batch``'s rows.
 
@@ -31,7 +33,7 @@ def merge_batch(spark: SparkSession, target: str, batch: DataFrame, key: str, bu
     """
     incoming = batch.dropDuplicates([key]).withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
     cols = incoming.columns
-    try:
+    if path_exists(spark, target):
         current = spark.read.schema(incoming.schema).parquet(target)
         touched = incoming.select(BUCKET).distinct()
         kept = (
@@ -40,7 +42,7 @@ def merge_batch(spark: SparkSession, target: str, batch: DataFrame, key: str, bu
             .select(*cols)
         )
         merged = kept.unionByName(incoming)
-    except AnalysisException:
+    else:
         merged = incoming
     staging = f"{target}_staging"
     merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
@@ -58,17 +60,31 @@ def read_merged(spark: SparkSession, target: str, schema: str) -> DataFrame:
     return spark.read.parquet(target).select(*[f.split()[0] for f in schema.split(", ")])
 
 
-def delivered_batches(path: str) -> list[str]:
-    """The delivery files under ``path`` in name order (a single file is one batch)."""
-    if os.path.isdir(path):
-        return sorted(glob.glob(os.path.join(path, "*.parquet")))
-    return [path]
+def new_deliveries(spark: SparkSession, path: str, schema: str, ledger: str, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of the files under ``path`` that ``ledger`` doesn't list, and the names of those files.
+
+    Of rows with the same key, the one in the last file by name counts.
+    """
+    rows = spark.read.schema(schema).parquet(path).withColumn("_file", F.col("_metadata.file_path"))
+    files = rows.select("_file").distinct()
+    if path_exists(spark, ledger):
+        files = files.join(spark.read.schema("_file string").parquet(ledger), "_file", "left_anti")
+    files = spark.createDataFrame(files.collect(), "_file string")
+    last = Window.partitionBy(key).orderBy(F.desc("_file"))
+    fresh = rows.join(F.broadcast(files), "_file", "left_semi").withColumn("_place", F.row_number().over(last))
+    return fresh.where("_place = 1").drop("_file", "_place"), files
 
 
 def orders_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge each delivered order batch into the curated order table keyed by order id."""
-    schema = SCHEMAS["shop_orders"]
-    target = f"{output_root(spark)}/curated/shop_orders"
-    for part in delivered_batches(table_path(root, "shop_orders")):
-        merge_batch(spark, target, spark.read.schema(schema).parquet(part), "order_id")
-    return read_merged(spark, target, schema)
+    """Merge the order files delivered since the last run into the curated order table keyed by order id.
+
+    Each source has a target of its own and a ledger of merged files, written after the merge: a run that
+    fails in between merges the same files again, which changes nothing.
+    """
+    schema, source = SCHEMAS["shop_orders"], table_path(root, "shop_orders")
+    folder = job_folder(spark, "orders_upsert", source)
+    fresh, files = new_deliveries(spark, source, schema, f"{folder}/merged_files", "order_id")
+    if not files.isEmpty():
+        merge_batch(spark, f"{folder}/shop_orders", fresh, "order_id")
+        files.write.mode("append").parquet(f"{folder}/merged_files")
+    return read_merged(spark, f"{folder}/shop_orders", schema)
