@@ -100,7 +100,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str) -> None:
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     options = {
         "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.row.index.stride": str(INDEX_ROWS),
-        "orc.stripe.size": str(STRIPE), "compression": "zstd",
+        "orc.stripe.size": str(STRIPE), "compression": "snappy",
     }
     encode_documents(ordered, tokenizer).write.options(**options).orc(path)
 
