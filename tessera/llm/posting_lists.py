@@ -168,8 +168,10 @@ BEST = pa.list_(pa.struct([("less", pa.float64()), ("vec_id", pa.int64())]))
 
 def _merge(found: DataFrame, k: int) -> DataFrame:
     """(query_id, best) with the ``k`` best of all lists of a query."""
-    best = F.array_sort(F.array_distinct(F.flatten(F.collect_list("best"))))
-    return found.groupBy("query_id").agg(F.slice(best, 1, k).alias("best"))
+    every = found.groupBy("query_id").agg(F.array_sort(F.flatten(F.collect_list("best"))).alias("best"))
+    # A vector filed under several lists is found several times, with the same product each time.
+    once = F.expr("filter(best, (x, i) -> i = 0 or x.vec_id != best[i - 1].vec_id)")
+    return every.select("query_id", F.slice(once, 1, k).alias("best"))
 
 
 def exact_neighbours(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
