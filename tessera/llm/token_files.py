@@ -22,7 +22,7 @@ END = 0
 """Id appended to every document."""
 STRIPE = 16 << 20
 INDEX_ROWS = 1000
-JOINED = 20_000
+JOINED = 500
 """Words encoded as one text."""
 
 
