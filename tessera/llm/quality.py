@@ -17,11 +17,11 @@ PIECE = 8192
 def quality_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """(doc_id, score, predicted) for every whole text of ``docs`` (doc_id, text).
 
-    ``labelled`` (doc_id, text, label) has label 1 for good documents and 0 for others. ``score`` is the
+    ``labelled`` (doc_id, text, label) has label 1 for good ones among ``docs`` and 0 for others. ``score`` is the
     probability of label 1 and ``predicted`` is 1 from 0.5 on. A NULL or empty text gets the score of a
     document without features. If only one label is known, all documents get it.
     """
-    sample = labelled_sample(labelled.where(F.col("label").isin(0, 1)), SAMPLE, PIECE)
+    sample = labelled_sample(labelled.where(F.col("label").isin(0, 1)), SAMPLE, PIECE, texts=docs)
     known = sorted({label for _, label in sample})
     if len(known) < 2:
         chance = F.lit(float(known[0]) if known else 0.5)

@@ -10,12 +10,13 @@ SLOTS = 16
 """Hash slots that the documents of a label are picked from, so that no task ranks a whole label."""
 
 
-def labelled_sample(docs: DataFrame, per_label: int, piece: int, pieces: int = 1) -> list[tuple[bytes, object]]:
+def labelled_sample(docs: DataFrame, per_label: int, piece: int, pieces: int = 1, texts: DataFrame | None = None) -> list[tuple[bytes, object]]:
     """(piece of text, label) of about ``per_label`` documents of each label at most, for training on the driver.
 
     ``docs`` has doc_id, text and label. Documents are picked by the hash of their id, and
     each gives up to ``pieces`` pieces of ``piece`` bytes, evenly spaced over its whole text, so
     the sample is repeatable and its size is bounded whatever the table and the length of its texts.
+    If ``docs`` is a join, ``texts`` (doc_id, text) gives the texts without shuffling all of them.
     Rows with a NULL or empty text or a NULL label are left out.
     """
     size = F.octet_length("text")
@@ -24,7 +25,10 @@ def labelled_sample(docs: DataFrame, per_label: int, piece: int, pieces: int = 1
     usable = docs.where(F.col("label").isNotNull() & (size > 0))
     ranked = usable.select("doc_id", "label", slot.alias("_slot")).withColumn("_n", F.row_number().over(order))
     picked = ranked.where(F.col("_n") <= -(-per_label // SLOTS))
-    rows = usable.join(F.broadcast(picked.select("doc_id").distinct()), "doc_id")
+    if texts is None:
+        rows = usable.join(F.broadcast(picked.select("doc_id").distinct()), "doc_id")
+    else:
+        rows = texts.select("doc_id", "text").join(F.broadcast(picked.select("doc_id", "label")), "doc_id").where(size > 0)
     gap = F.greatest(F.lit(piece), F.ceil(size / pieces)).cast("int")
     at = F.explode(F.expr(f"sequence(0, {pieces - 1})"))
     cut = rows.select("doc_id", "text", "label", gap.alias("gap"), at.alias("i")).where(F.col("i") * F.col("gap") < size)
