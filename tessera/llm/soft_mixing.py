@@ -72,7 +72,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float],
     """
     work = Workspace(docs.sparkSession, "mixing")
     labelled = labelled.where(F.col("label").isin(list(shares)))
-    sample = labelled_sample(labelled, SAMPLE, PIECE)
+    sample = labelled_sample(labelled, SAMPLE, PIECE, texts=docs)
     labels = sorted({label for _, label in sample})
     if len(labels) < 2 or whole not in labels:
         one = F.lit(1.0)
