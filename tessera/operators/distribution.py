@@ -43,6 +43,30 @@ def value_range(v: Column, bits: int = 16) -> Column:
     return F.when(v == 0, F.lit(0)).when(v > 0, key).otherwise(-key).cast("bigint")
 
 
+def _counted_values(df: DataFrame, by: Sequence[str], col: str, weight: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Distinct values of each group with running counts inside their value range, and the ranks before each range."""
+    # Groups travel as one struct key: never NULL itself, and equal when all fields
+    # are equal or NULL alike, so a NULL segment is a group like any other.
+    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
+    counts = (
+        df.select(F.struct(*by).alias("__g"), F.col(col).cast("double").alias("__v"), w.alias("__w"))
+        .where(F.col("__v").isNotNull() & ~F.isnan("__v") & (F.col("__w") > 0))
+        .withColumn("__k", value_range(F.col("__v")))
+        .groupBy("__g", "__k", "__v")
+        .agg(F.sum("__w").alias("__c"))
+    )
+    # Running count inside each value range; ranges are small, so no task sees a whole group.
+    within = counts.withColumn("__run", F.sum("__c").over(Window.partitionBy("__g", "__k").orderBy("__v")))
+    totals = within.groupBy("__g", "__k").agg(F.sum("__c").alias("__kc"))
+    offsets = totals.select(
+        "__g",
+        "__k",
+        (F.sum("__kc").over(Window.partitionBy("__g").orderBy("__k")) - F.col("__kc")).alias("__off"),
+        F.sum("__kc").over(Window.partitionBy("__g")).alias("__n"),
+    )
+    return within, offsets
+
+
 def exact_quantiles(
     df: DataFrame,
     by: Sequence[str],
@@ -75,25 +99,7 @@ def exact_quantiles(
     if not by:
         one = exact_quantiles(df.withColumn("__all", F.lit(0)), ["__all"], col, probs, names, discrete, weight)
         return one.drop("__all")
-    # Groups travel as one struct key: never NULL itself, and equal when all fields
-    # are equal or NULL alike, so a NULL segment is a group like any other.
-    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
-    counts = (
-        df.select(F.struct(*by).alias("__g"), F.col(col).cast("double").alias("__v"), w.alias("__w"))
-        .where(F.col("__v").isNotNull() & ~F.isnan("__v") & (F.col("__w") > 0))
-        .withColumn("__k", value_range(F.col("__v")))
-        .groupBy("__g", "__k", "__v")
-        .agg(F.sum("__w").alias("__c"))
-    )
-    # Running count inside each value range; ranges are small, so no task sees a whole group.
-    within = counts.withColumn("__run", F.sum("__c").over(Window.partitionBy("__g", "__k").orderBy("__v")))
-    totals = within.groupBy("__g", "__k").agg(F.sum("__c").alias("__kc"))
-    offsets = totals.select(
-        "__g",
-        "__k",
-        (F.sum("__kc").over(Window.partitionBy("__g").orderBy("__k")) - F.col("__kc")).alias("__off"),
-        F.sum("__kc").over(Window.partitionBy("__g")).alias("__n"),
-    )
+    within, offsets = _counted_values(df, by, col, weight)
     ranked = within.join(offsets, ["__g", "__k"], "inner").select(
         "__g",
         "__v",
@@ -128,6 +134,24 @@ def exact_quantiles(
     return picked.select(*[F.col("__g")[c].alias(c) for c in by], F.col("n").cast("bigint").alias("n"), *out)
 
 
+def values_at_ranks(df: DataFrame, group: str, col: str, ranks: DataFrame) -> DataFrame:
+    """``ranks`` with ``value``: the value of ``col`` at each row's 0-based ``rank`` in its ``group``.
+
+    A rank is first placed in the value range that holds it and then compared with the values of
+    that range alone, so nothing scans or sorts a whole group.
+    """
+    within, offsets = _counted_values(df, [group], col)
+    wanted = ranks.select(F.struct(group).alias("__g"), F.col("rank").alias("__at"), F.struct(*ranks.columns).alias("__row"))
+    starts = offsets.select("__g", F.col("__off").alias("__at"), F.struct("__k", "__off").alias("__start"))
+    both = starts.unionByName(wanted, allowMissingColumns=True)
+    # At equal ranks the start of a range comes before the ranks wanted from it.
+    so_far = Window.partitionBy("__g").orderBy("__at", F.col("__start").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = both.withColumn("__in", F.last("__start", ignorenulls=True).over(so_far)).where(F.col("__row").isNotNull())
+    placed = placed.select("__g", F.col("__in.__k").alias("__k"), (F.col("__at") - F.col("__in.__off")).alias("__place"), "__row")
+    held = (F.col("__place") < F.col("__run")) & (F.col("__place") >= F.col("__run") - F.col("__c"))
+    return within.join(placed, ["__g", "__k"]).where(held).select("__row.*", F.col("__v").alias("value"))
+
+
 def histogram_fixed(
     df: DataFrame, col: str, bins: int = 50, count_name: str = "orders"
 ) -> DataFrame:

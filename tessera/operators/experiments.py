@@ -9,7 +9,7 @@ key, never separate scans. Arm 1 is always the treatment, arm 2 the control.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import safe_div
 from tessera.functions.stats import chi2_sf, normal_sf, tail
-from tessera.operators.distribution import exact_quantiles, value_range
+from tessera.operators.distribution import exact_quantiles, value_range, values_at_ranks
+
+MONEY = "decimal(18,4)"
+"""Amounts that are summed exactly."""
 
 
 def population(users: DataFrame, assignment: DataFrame, orders: DataFrame, start: str, end: str,
@@ -291,75 +294,60 @@ def mann_whitney_exact(units: DataFrame, arm: str, value: str, treatment: str, c
     return s.groupBy(*by).applyInPandas(exact, schema)
 
 
-def poisson_weight(seed: int, *keys: Column) -> Column:
-    """Poisson(1) replicate weight from a hash of (seed, keys): independent of partitioning."""
-    h = F.xxhash64(F.lit(seed), *keys)
-    u = (F.pmod(h, F.lit(1 << 30)).cast("double") + 0.5) / float(1 << 30)
-    # Cumulative Poisson(1) probabilities P(X <= k) for k = 0..9.
-    cdf = [0.36787944117144233, 0.7357588823428847, 0.9196986029286058, 0.9810118431238462,
-           0.9963401531726563, 0.9994058151824183, 0.9999167588507939, 0.9999897508033760,
-           0.9999988747974238, 0.9999998885745217]
-    w = F.lit(10)
-    for k in reversed(range(len(cdf))):
-        w = F.when(u < cdf[k], F.lit(k)).otherwise(w)
-    return w
+def resampled_ranks(n: int, q: float, replicates: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """0-based ranks, in a sorted sample of ``n``, of the two values that quantile ``q`` of each resample lies between.
+
+    A resample draws n values with replacement. Its k-th smallest is the value at rank ceil(n * U), where
+    U, the k-th smallest of n uniform numbers, follows Beta(k, n - k + 1); the one after it is
+    the smallest of the n - k numbers left above U.
+    """
+    k = math.floor(q * (n - 1)) + 1
+    first = rng.beta(k, n - k + 1, replicates)
+    second = first if k == n else first - (1 - first) * np.expm1(np.log1p(-rng.random(replicates)) / (n - k))
+    low, high = (np.clip(np.ceil(n * u).astype(np.int64) - 1, 0, n - 1) for u in (first, second))
+    return low, high
 
 
-def bootstrap_percentile_diff(units: DataFrame, arm: str, value: str, unit: str, treatment: str,
-                              control: str, qs: Sequence[float] = (0.25, 0.5, 0.75),
-                              replicates: int = 1000, seed: int = 341,
+def bootstrap_percentile_diff(units: DataFrame, arm: str, value: str, treatment: str, control: str,
+                              qs: Sequence[float] = (0.25, 0.5, 0.75), replicates: int = 1000, seed: int = 341,
                               level: float = 0.95) -> DataFrame:
     """Observed percentile differences (treatment - control) with percentile-bootstrap intervals.
 
-    Replicates use the Poisson bootstrap: each unit gets an independent
-    Poisson(1) count per replicate from a hash of (seed, replicate, arm, unit),
-    used as the unit's weight in exact weighted quantiles. The cost is units x
-    replicates rows, spread over all tasks; reruns with the same seed repeat
-    exactly. Replicates that leave an arm empty are dropped.
+    Each replicate resamples both arms with replacement at their own size. Only the ranks that decide a percentile are drawn
+    (``resampled_ranks``) and looked up in the sorted sample, so the work beyond sorting
+    does not grow with units x replicates. Reruns with the same seed repeat exactly. If
+    an arm has no units, its values, the differences and the interval are NULL and ``replicates`` is 0.
     """
-    v = F.col(value).cast("double")
-    names = [f"__q{i}" for i in range(len(qs))]
-    observed = exact_quantiles(units.select(arm, v.alias("__v")), [arm], "__v", qs, names).select(
-        arm, F.array(*names).alias("pq")
-    )
-    obs = observed.agg(
-        F.max(F.when(F.col(arm) == control, F.col("pq"))).alias("c"),
-        F.max(F.when(F.col(arm) == treatment, F.col("pq"))).alias("t"),
-    )
-    reps = units.select(arm, F.col(unit).cast("string").alias("__u"), v.alias("__v")).withColumn(
-        "r", F.explode(F.sequence(F.lit(1), F.lit(replicates)))
-    )
-    reps = reps.withColumn("w", poisson_weight(seed, F.col("r"), F.col(arm), F.col("__u"))).where(F.col("w") > 0)
-    per_rep = exact_quantiles(reps, ["r", arm], "__v", qs, names, weight="w").select(
-        "r", arm, F.array(*names).alias("pq")
-    )
-    paired = per_rep.groupBy("r").agg(
-        F.max(F.when(F.col(arm) == control, F.col("pq"))).alias("c"),
-        F.max(F.when(F.col(arm) == treatment, F.col("pq"))).alias("t"),
-    ).where(F.col("c").isNotNull() & F.col("t").isNotNull())
-    diffs = paired.select(
-        "r", F.posexplode(F.arrays_zip("t", "c")).alias("i", "tc")
-    ).select("r", "i", (F.col("tc.t") - F.col("tc.c")).alias("d"))
-    lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
-    ci = diffs.groupBy("i").agg(
-        F.percentile("d", F.array(F.lit(lo), F.lit(hi))).alias("ci"),
-        F.count(F.lit(1)).cast("int").alias("replicates"),
-    )
-    qtab = units.sparkSession.range(1).select(
-        F.posexplode(F.array(*[F.lit(int(round(q * 100))) for q in qs])).alias("i", "q")
-    )
-    return (
-        qtab.crossJoin(obs)
-        .join(ci, "i", "left")
-        .select(
-            F.col("q").cast("int"),
-            F.col("c")[F.col("i")].alias("control_value"),
-            F.col("t")[F.col("i")].alias("test_value"),
-            (F.col("t")[F.col("i")] - F.col("c")[F.col("i")]).alias("observed_diff"),
-            F.col("ci")[0].alias("ci_lower"),
-            F.col("ci")[1].alias("ci_upper"),
-            F.coalesce(F.col("replicates"), F.lit(0)).cast("int").alias("replicates"),
-        )
+    arms = units.where(F.col(arm).isin(treatment, control)).select(F.col(arm).alias("arm"), F.col(value).cast("double").alias("v"))
+    names = [f"q{i}" for i in range(len(qs))]
+    observed = exact_quantiles(arms, ["arm"], "v", qs, names)
+
+    def draw(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for name, n in zip(frame["arm"], frame["n"]):
+                rng = np.random.default_rng([seed, int(name == treatment)])
+                for i, q in enumerate(qs):
+                    for upper, ranks in enumerate(resampled_ranks(int(n), q, replicates, rng)):
+                        yield pd.DataFrame({"arm": name, "i": i, "r": np.arange(replicates), "upper": bool(upper),
+                                            "part": q * (n - 1) % 1, "rank": ranks})
+
+    ranks = observed.select("arm", "n").mapInPandas(draw, "arm string, i int, r int, upper boolean, part double, rank long")
+    found = values_at_ranks(arms, "arm", "v", ranks)
+
+    def percentile(name: str) -> Column:
+        low, high = (F.max(F.when((F.col("arm") == name) & (F.col("upper") == upper), F.col("value"))) for upper in (False, True))
+        return low + F.max(F.when(F.col("arm") == name, F.col("part"))) * (high - low)
+
+    diffs = found.groupBy("i", "r").agg((percentile(treatment) - percentile(control)).alias("d"))
+    tails = F.array(F.lit((1 - level) / 2), F.lit((1 + level) / 2))
+    ci = diffs.groupBy("i").agg(F.percentile("d", tails).alias("ci"), F.count("d").cast("int").alias("replicates"))
+    by_arm = [F.max(F.when(F.col("arm") == name, F.array(*names))).alias(c) for name, c in ((control, "c"), (treatment, "t"))]
+    asked = units.sparkSession.range(1).select(F.posexplode(F.array(*[F.lit(int(round(q * 100))) for q in qs])).alias("i", "q"))
+    c, t = F.col("c")[F.col("i")], F.col("t")[F.col("i")]
+    return asked.crossJoin(observed.agg(*by_arm)).join(ci, "i", "left").select(
+        "q", c.alias("control_value"), t.alias("test_value"), (t - c).alias("observed_diff"),
+        F.col("ci")[0].alias("ci_lower"), F.col("ci")[1].alias("ci_upper"),
+        F.coalesce("replicates", F.lit(0)).alias("replicates"),
     )
 
 
@@ -369,21 +357,22 @@ def cumulative_welch(rows: DataFrame, unit: str, arm: str, ts: str, amount: Colu
 
     Rows are reduced to (arm, unit, day) with the day's amount ``x``; a per-unit
     running total ``c`` gives each day's change to the arm's sum (x), sum of
-    squares (c^2 - (c-x)^2) and unit count (1 on the unit's first day). Running
+    squares (x(2c - x)) and unit count (1 on the unit's first day). Running
     sums of those changes over a day x arm grid give the moments without
-    rescanning history.
+    rescanning history. Amounts are summed as decimals with four places, so
+    equal units have a variance of exactly 0 and no test result.
     """
     daily = rows.groupBy(arm, unit, F.to_date(F.col(ts)).alias("day")).agg(
-        F.coalesce(F.sum(amount), F.lit(0.0)).alias("x")
+        F.coalesce(F.sum(amount.cast(MONEY)), F.lit(0)).cast(MONEY).alias("x")
     )
     wu = Window.partitionBy(arm, unit).orderBy("day")
-    daily = daily.withColumn("c", F.sum("x").over(wu.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+    daily = daily.withColumn("c", F.sum("x").over(wu.rowsBetween(Window.unboundedPreceding, 0)).cast(MONEY)).withColumn(
         "first", F.row_number().over(wu) == 1
     )
     deltas = daily.groupBy(arm, "day").agg(
         F.count_if(F.col("first")).alias("dn"),
         F.sum("x").alias("ds"),
-        F.sum(F.col("c") * F.col("c") - (F.col("c") - F.col("x")) ** 2).alias("dq"),
+        F.sum((F.col("c") * 2 - F.col("x")).cast(MONEY) * F.col("x")).alias("dq"),
     )
     days = daily.select("day").distinct()
     arms = daily.select(arm).distinct()
@@ -404,12 +393,13 @@ def cumulative_welch(rows: DataFrame, unit: str, arm: str, ts: str, amount: Colu
     ).fillna(0, ["n1", "n2", "s1", "s2", "q1", "q2"])
 
     def var(s, q, n):
-        return F.when(n >= 2, F.greatest(F.lit(0.0), (q - s * s / n) / (n - 1)))
+        return F.when(n >= 2, (q * n - s * s).cast("double") / n / (n - 1))
 
     m = per_day.select(
         "day",
         F.col("n1").cast("bigint").alias("n1"), F.col("n2").cast("bigint").alias("n2"),
-        safe_div(F.col("s1"), F.col("n1")).alias("mean1"), safe_div(F.col("s2"), F.col("n2")).alias("mean2"),
+        safe_div(F.col("s1").cast("double"), F.col("n1")).alias("mean1"),
+        safe_div(F.col("s2").cast("double"), F.col("n2")).alias("mean2"),
         var(F.col("s1"), F.col("q1"), F.col("n1")).alias("var1"),
         var(F.col("s2"), F.col("q2"), F.col("n2")).alias("var2"),
     )

@@ -204,7 +204,7 @@ def deposit_percentile_bootstrap(spark: SparkSession, root: str) -> DataFrame:
     abt = read_table(spark, root, "trade_abt")
     pos = abt.where(_is_deposit() & (F.col("amount") > 0))
     units = pos.groupBy("ab_group", "user_id").agg(F.sum("amount").alias("value"))
-    return X.bootstrap_percentile_diff(units, "ab_group", "value", "user_id", TEST, CONTROL)
+    return X.bootstrap_percentile_diff(units, "ab_group", "value", TEST, CONTROL)
 
 
 def histogram_auto(spark: SparkSession, root: str) -> DataFrame:

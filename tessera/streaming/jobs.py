@@ -9,10 +9,8 @@ queries can run with a processing-time trigger instead.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from tessera.functions.dates import month_start
 from tessera.operators import experiments as X
@@ -108,74 +106,29 @@ def stream_trade_funnel(spark: SparkSession, root: str) -> DataFrame:
     return trade_funnel(spark, source, job_folder(spark, "trade_funnel", source))
 
 
-_DELTA_SCHEMA = "ab_group string, dn long, ds double, dq double, rows long"
-
-
-def _deposit_deltas(key, frames, state: GroupState):
-    """Per (arm, user): update the running deposit total and emit moment changes."""
-    old = state.get[0] if state.exists else 0.0
-    x = 0.0
-    rows = 0
-    for pdf in frames:
-        rows += len(pdf)
-        dep = pdf["event_name"].isin(DEPOSITS)
-        x += float(pdf.loc[dep, "amount"].fillna(0.0).sum())
-    new = old + x
-    first = 0 if state.exists else 1
-    state.update((new,))
-    yield pd.DataFrame({"ab_group": [key[0]], "dn": [first], "ds": [x], "dq": [new * new - old * old],
-                        "rows": [rows]})
-
-
 def deposit_monitor(spark: SparkSession, source: str, folder: str) -> DataFrame:
-    """Per-arm deposit moments from per-user running totals, and the current Welch test.
+    """Events seen, per-arm deposit moments over users, and the current Welch test.
 
-    Each (arm, user) keeps its running total in the state store; every batch
-    emits how the arm's unit count, sum and sum of squares changed. Those
-    changes are written per batch id (a replayed batch rewrites its own
-    folder), and the statistics are the sums over all batches.
+    Every batch writes its deposits and events per (arm, user) to a folder of its own, which a replayed
+    batch rewrites. A user's total is the sum over the folders, and the test runs on those totals.
     """
     abt = read_stream(spark, source, "trade_abt").select("ab_group", "user_id", "event_name", "amount")
-    deltas = abt.groupBy("ab_group", "user_id").applyInPandasWithState(
-        _deposit_deltas, _DELTA_SCHEMA, "total double", "update", "NoTimeout")
-    log = f"{folder}/moments"
+    totals = f"{folder}/user_deposits"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        per_arm = batch.groupBy("ab_group").agg(
-            F.sum("dn").alias("dn"), F.sum("ds").alias("ds"), F.sum("dq").alias("dq"),
-            F.sum("rows").alias("rows"))
-        per_arm.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+        deposit = F.when(F.col("event_name").isin(DEPOSITS), F.col("amount")).cast(X.MONEY)
+        per_user = batch.groupBy("ab_group", "user_id").agg(F.sum(deposit).alias("deposit"), F.count("*").alias("events"))
+        per_user.write.mode("overwrite").parquet(f"{totals}/batch={batch_id}")
 
-    q = (deltas.writeStream.outputMode("update")
-         .option("checkpointLocation", f"{folder}/_checkpoints/moments")
+    q = (abt.writeStream.option("checkpointLocation", f"{folder}/_checkpoints/user_deposits")
          .foreachBatch(sink).trigger(availableNow=True).start())
     q.awaitTermination()
-    m = spark.read.schema("ab_group string, dn long, ds double, dq double, rows long, batch long").parquet(log)
-    tot = m.groupBy("ab_group").agg(F.sum("dn").alias("n"), F.sum("ds").alias("s"), F.sum("dq").alias("q"),
-                                    F.sum("rows").alias("rows"))
-    a = F.col("ab_group")
-
-    def arm(c, g):
-        return F.coalesce(F.max(F.when(a == g, F.col(c))), F.lit(0))
-
-    w = tot.agg(
-        F.sum("rows").cast("bigint").alias("events_seen"),
-        arm("n", TEST).alias("n1"), arm("n", CONTROL).alias("n2"),
-        arm("s", TEST).alias("s1"), arm("s", CONTROL).alias("s2"),
-        arm("q", TEST).alias("q1"), arm("q", CONTROL).alias("q2"),
-    )
-
-    def var(s, q, n):
-        return F.when(n >= 2, F.greatest(F.lit(0.0), (q - s * s / n) / (n - 1)))
-
-    mom = w.select(
-        "events_seen", F.col("n1").cast("bigint").alias("n1"), F.col("n2").cast("bigint").alias("n2"),
-        F.try_divide(F.col("s1"), F.col("n1")).alias("mean1"), F.try_divide(F.col("s2"), F.col("n2")).alias("mean2"),
-        var(F.col("s1"), F.col("q1"), F.col("n1")).alias("var1"),
-        var(F.col("s2"), F.col("q2"), F.col("n2")).alias("var2"),
-    )
-    return X.welch_from_moments(mom, ["events_seen"], "two-sided").withColumn(
-        "significant", F.col("p") < 0.05)
+    parts = spark.read.schema("ab_group string, user_id string, deposit decimal(28,4), events long, batch long").parquet(totals)
+    users = parts.groupBy("ab_group", "user_id").agg(
+        F.coalesce(F.sum("deposit"), F.lit(0)).cast("double").alias("deposit"), F.sum("events").alias("events"))
+    test = X.welch_ttest(users, "ab_group", "deposit", TEST, CONTROL, "two-sided")
+    seen = users.agg(F.coalesce(F.sum("events"), F.lit(0)).alias("events_seen"))
+    return seen.crossJoin(test).withColumn("significant", F.col("p") < 0.05)
 
 
 def stream_deposit_monitor(spark: SparkSession, root: str) -> DataFrame:

@@ -129,8 +129,8 @@ def test_bootstrap_is_repeatable_and_brackets_observed(spark):
     rows = [("test", f"t{i}", rnd.expovariate(1 / 100)) for i in range(200)]
     rows += [("control", f"c{i}", rnd.expovariate(1 / 120)) for i in range(200)]
     units = spark.createDataFrame(rows, "ab_group string, user_id string, value double")
-    a = X.bootstrap_percentile_diff(units, "ab_group", "value", "user_id", "test", "control", replicates=200)
-    b = X.bootstrap_percentile_diff(units.repartition(5), "ab_group", "value", "user_id", "test", "control",
+    a = X.bootstrap_percentile_diff(units, "ab_group", "value", "test", "control", replicates=200)
+    b = X.bootstrap_percentile_diff(units.repartition(5), "ab_group", "value", "test", "control",
                                     replicates=200)
     ra, rb = sorted(a.collect()), sorted(b.collect())
     assert ra == rb
@@ -139,43 +139,38 @@ def test_bootstrap_is_repeatable_and_brackets_observed(spark):
         assert r.ci_lower < r.observed_diff < r.ci_upper
 
 
-def test_bootstrap_matches_numpy_on_the_same_replicate_weights(spark):
-    import random
-
+@pytest.mark.parametrize("test_payers", [1, 40])
+def test_bootstrap_interval_lies_in_the_bands_of_a_full_bootstrap(spark, test_payers):
     import numpy as np
 
-    rnd = random.Random(11)
-    # Made-up units: zero-heavy values with ties, a few large ones, one NULL unit id.
-    rows = [("test", f"t{i}", float(rnd.choice([0, 0, 0, 5, 10, rnd.randint(1, 300)]))) for i in range(40)]
-    rows += [("control", f"c{i}", float(rnd.choice([0, 0, 5, rnd.randint(1, 200)]))) for i in range(35)]
-    rows += [("control", None, 7.0)]
-    units = spark.createDataFrame(rows, "ab_group string, user_id string, value double")
-    reps, seed, qs = 150, 341, (0.25, 0.5, 0.75)
-    got = {r.q: r for r in X.bootstrap_percentile_diff(
-        units, "ab_group", "value", "user_id", "test", "control", qs=qs, replicates=reps, seed=seed).collect()}
-
-    # The replicate weights themselves come from the library; everything after is recomputed here.
-    w = (
-        units.select("ab_group", F.col("user_id").cast("string").alias("u"), "value")
-        .withColumn("r", F.explode(F.sequence(F.lit(1), F.lit(reps))))
-        .withColumn("w", X.poisson_weight(seed, F.col("r"), F.col("ab_group"), F.col("u")))
-        .collect()
-    )
-    per = {}
-    for row in w:
-        per.setdefault((row.r, row.ab_group), []).extend([row.value] * row.w)
-    values = {g: [v for a, _, v in rows if a == g] for g in ("test", "control")}
-    diffs = {q: [] for q in qs}
-    for r in range(1, reps + 1):
-        t, c = per.get((r, "test"), []), per.get((r, "control"), [])
-        if not t or not c:
-            continue
-        for q in qs:
-            diffs[q].append(np.quantile(t, q) - np.quantile(c, q))
-    for q in qs:
-        row = got[int(round(q * 100))]
-        assert row.control_value == pytest.approx(np.quantile(values["control"], q))
-        assert row.test_value == pytest.approx(np.quantile(values["test"], q))
-        assert row.replicates == len(diffs[q])
-        assert row.ci_lower == pytest.approx(np.quantile(diffs[q], 0.025))
-        assert row.ci_upper == pytest.approx(np.quantile(diffs[q], 0.975))
+    rng = np.random.default_rng(11)
+    # Made-up deposits with ties and a few large ones.
+    values = {"test": np.round(rng.exponential(90, test_payers), 2), "control": np.r_[np.round(rng.exponential(70, 30)), 5, 5, 5, 4000]}
+    units = spark.createDataFrame([(arm, float(v)) for arm, vs in values.items() for v in vs], "ab_group string, value double")
+    # With this many replicates chance alone does not take an endpoint out of its band.
+    rows = X.bootstrap_percentile_diff(units, "ab_group", "value", "test", "control", replicates=10_000).collect()
+    assert sorted(r.q for r in rows) == [25, 50, 75]
+    full = {arm: rng.choice(v, (100_000, len(v))) for arm, v in values.items()}
+    for r in rows:
+        assert r.replicates == 10_000
+        assert r.control_value == pytest.approx(np.percentile(values["control"], r.q))
+        assert r.test_value == pytest.approx(np.percentile(values["test"], r.q))
+        diffs = np.percentile(full["test"], r.q, axis=1) - np.percentile(full["control"], r.q, axis=1)
+        band = np.percentile(diffs, [1, 4, 96, 99])
+        assert band[0] - 1e-9 <= r.ci_lower <= band[1] + 1e-9
+        assert band[2] - 1e-9 <= r.ci_upper <= band[3] + 1e-9
+
+
+def test_bootstrap_without_payers_in_an_arm(spark):
+    units = spark.createDataFrame([("test", 3.0)], "ab_group string, value double")
+    for r in X.bootstrap_percentile_diff(units, "ab_group", "value", "test", "control").collect():
+        assert (r.test_value, r.control_value, r.ci_lower, r.replicates) == (3.0, None, None, 0)
+
+
+def test_equal_deposits_have_no_day_by_day_p_value(spark):
+    # Made-up deposits: every user pays 0.1 and then 0.2, which doubles can't add exactly.
+    rows = [(arm, f"{arm}{i}", f"2025-06-0{day} 10:00:00", day / 10) for arm in ("test", "control") for i in range(7) for day in (1, 2)]
+    events = spark.createDataFrame(rows, "arm string, user string, at string, amount double").withColumn("at", F.to_timestamp_ntz("at"))
+    days = X.cumulative_welch(events, "user", "arm", "at", F.col("amount"), "test", "control").collect()
+    assert [(r.n1, r.n2, r.t, r.p) for r in days] == [(7, 7, None, None)] * 2
+    assert sorted(r.mean1 for r in days) == pytest.approx([0.1, 0.3])
