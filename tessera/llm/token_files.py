@@ -45,12 +45,12 @@ class WordTokens:
     def encode(self, words: list[str]) -> list[bytes]:
         """The ids of each word as 32-bit integers."""
         joined = [w[0] in " \t\n\r\v\f" and not w[-1].isspace() for w in words]
-        alone = iter(self._library.encode_batch([w for w, j in zip(words, joined, strict=True) if not j], add_special_tokens=False))
+        alone = iter(self._library.encode_batch_fast([w for w, j in zip(words, joined, strict=True) if not j], add_special_tokens=False))
         together = [w for w, j in zip(words, joined, strict=True) if j]
         found: list[bytes] = []
         for i in range(0, len(together), JOINED):
             part = together[i : i + JOINED]
-            ids = np.array(self._library.encode("".join(part), add_special_tokens=False).ids, np.int32)
+            ids = np.array(self._library.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, np.int32)
             ends = np.searchsorted(np.cumsum(self._sizes[ids]), np.cumsum([len(w.encode()) for w in part])) + 1
             data, bounds = ids.tobytes(), [0, *(4 * ends).tolist()]
             found += [data[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
