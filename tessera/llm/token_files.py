@@ -1,6 +1,6 @@
 """Token ids of documents in ORC files.
 
-Files hold documents in ascending id order. ORC stores the ids run-length encoded in stripes that
+Files hold documents in ascending id order, with their number of ids in a column of its own. ORC stores the ids run-length encoded in stripes that
 tasks read in parallel, with a row index and Bloom filters on doc_id, so that a reader of
 a few documents skips the stripes and row groups without them.
 """
@@ -93,7 +93,7 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, path: str) -> None:
-    """Encode ``docs`` (doc_id, text) and write (doc_id, ids) to ORC files at the new folder ``path``.
+    """Encode ``docs`` (doc_id, text) and write (doc_id, ids, n_tokens) to ORC files at the new folder ``path``.
 
     Ranges of doc_id go to one file each, in ascending order. Repeated rows are written as often as they come.
     """
@@ -102,7 +102,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str) -> None:
         "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.row.index.stride": str(INDEX_ROWS),
         "orc.stripe.size": str(STRIPE), "compression": "snappy",
     }
-    encode_documents(ordered, tokenizer).write.options(**options).orc(path)
+    encode_documents(ordered, tokenizer).withColumn("n_tokens", F.size("ids")).write.options(**options).orc(path)
 
 
 def read_tokens(spark: SparkSession, path: str, doc_ids: Iterable[int] | None = None) -> DataFrame:
@@ -115,7 +115,7 @@ def token_offsets(spark: SparkSession, path: str) -> DataFrame:
     """Where each document lies in the stream of all ids: doc_id, start, n_tokens and the ids' CRC-32.
 
     ``ids_crc32`` is taken over the ids as little-endian unsigned 32-bit integers. Starts are summed up
-    within each file and shifted by the totals of the files before.
+    within each file and shifted by the totals of the files before, which need only the files' small columns.
     """
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +127,8 @@ def token_offsets(spark: SparkSession, path: str) -> DataFrame:
 
     rows = read_tokens(spark, path).select(F.col("_metadata.file_name").alias("file"), "doc_id", "ids")
     rows = rows.mapInArrow(sums, "file string, doc_id long, n_tokens long, ids_crc32 long")
-    files = rows.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("total"))
+    sizes = spark.read.schema("doc_id long, n_tokens int").orc(path).select(F.col("_metadata.file_name").alias("file"), "doc_id", "n_tokens")
+    files = sizes.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("total"))
     before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     shift = files.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("shift"))
     inside = Window.partitionBy("file").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
