@@ -7,10 +7,12 @@ those keys; everything after them works on a handful of rows per channel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import month_start, whole_days
+from tessera.functions.dates import month_offset, month_start, whole_days
 from tessera.functions.numeric import safe_div
 
 TAKE_RATE = 0.05
@@ -153,3 +155,49 @@ def group_mode(df: DataFrame, by: str, col: str, name: str) -> DataFrame:
     counts = df.groupBy(by, col).agg(F.count(F.lit(1)).alias("n"))
     best = counts.groupBy(by).agg(F.min(F.struct((-F.col("n")).alias("k"), F.col(col).alias("v"))).alias("b"))
     return best.select(by, F.col("b.v").alias(name), (-F.col("b.k")).cast("bigint").alias(f"{name}_events"))
+
+
+def change_drivers(sales: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """What each value of each dimension adds to the revenue change between two periods.
+
+    ``sales`` has revenue_h1, revenue_h2, orders_h1, orders_h2 and the dimensions. The change of a value is split into
+    the part from more or fewer orders and the part from larger or smaller ones; with no orders in one
+    of the periods, all of it is the first.
+    """
+    sums = ["revenue_h1", "revenue_h2", "orders_h1", "orders_h2"]
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), F.trim(d).alias("value")) for d in dimensions])
+    by_value = sales.select(F.inline(pairs), *sums).groupBy("dimension", "value").agg(*[F.sum(c).alias(c) for c in sums])
+    r1, r2, n1, n2 = map(F.col, sums)
+    mean1, mean2 = F.try_divide(r1, n1), F.try_divide(r2, n2)
+    change, one_sided = F.col("change"), (n1 == 0) | (n2 == 0)
+    total = F.sum("change").over(Window.partitionBy("dimension"))
+    return by_value.withColumn("change", r2 - r1).select(
+        "dimension", "value", *sums, "change", F.try_divide(change, total).alias("share_of_change"),
+        F.when(one_sided, change).otherwise((n2 - n1) * (mean1 + mean2) / 2).alias("volume_effect"),
+        F.when(one_sided, 0.0).otherwise((mean2 - mean1) * (n1 + n2) / 2).alias("value_effect"),
+    )
+
+
+def cohort_payback(costs: DataFrame, users: DataFrame, orders: DataFrame, last_month: str, take_rate: float) -> DataFrame:
+    """Revenue of the users that each month's spend brought, month by month up to ``last_month``.
+
+    ``costs`` has one row per channel and month; ``orders`` one row per order. Orders are summed per user and
+    month before they meet the users, so very active buyers add no more rows than others. Orders
+    from before the registration month count from the first month on.
+    """
+    joined = users.select("user_id", "acq_channel", month_start(F.col("registration_date")).alias("month")).distinct()
+    signups = joined.groupBy("acq_channel", "month").agg(F.count_distinct("user_id").alias("signups"))
+    sales = orders.groupBy("user_id", month_start(F.col("order_date")).alias("sold")).agg(F.sum("total_price").alias("amount"))
+    since = F.greatest(month_offset(F.col("month"), F.col("sold")), F.lit(0))
+    earned = sales.join(joined, "user_id").groupBy("acq_channel", "month", since.alias("months_since")).agg(F.sum("amount").alias("amount"))
+    spent = costs.dropDuplicates(["acq_channel", "spend_month"]).withColumn("month", month_start(F.col("spend_month")))
+    months = F.sequence(F.lit(0), month_offset(F.col("month"), F.lit(last_month).cast("date")))
+    grid = spent.join(signups, ["acq_channel", "month"], "left").withColumn("months_since", F.explode(months))
+    so_far = Window.partitionBy("acq_channel", "spend_month").orderBy("months_since")
+    rows = grid.join(earned, ["acq_channel", "month", "months_since"], "left")
+    rows = rows.withColumn("revenue", F.coalesce(F.sum("amount").over(so_far), F.lit(0.0)))
+    budget, revenue = F.col("budget"), F.col("revenue")
+    return rows.select(
+        "acq_channel", "spend_month", "months_since", "budget", F.coalesce("signups", F.lit(0)).cast("bigint").alias("signups"), "revenue",
+        F.try_divide(100 * (take_rate * revenue - budget), budget).alias("roi"), (revenue >= budget).alias("paid_back"),
+    )

@@ -223,3 +223,31 @@ def top_localities(listings: DataFrame, k: int = 16, exclude: str = MAIN_CITY) -
         .orderBy(F.col("total").desc(), "city", "type")
         .limit(k)
     )
+
+
+def time_on_market(listings: DataFrame, until: str, shares_at: tuple[int, ...] = (30, 90, 180)) -> DataFrame:
+    """Kaplan-Meier estimate of how long town ads stay open, per region and number of rooms.
+
+    An ad still open on ``until`` counts as watched up to that day, so long-lived ads are not left out
+    of the estimate. Ads are first counted per day of age; the running product works on those counts.
+    """
+    closed = F.col("days_exposition").isNotNull()
+    age = F.coalesce("days_exposition", F.date_diff(F.lit(until).cast("date"), "first_day_exposition").cast("double"))
+    ages = (
+        listings.where(F.col("type") == "town")
+        .select("region", "rooms", age.alias("age"), closed.cast("int").alias("closed"))
+        .where(F.col("age") >= 0)
+        .groupBy("region", "rooms", "age")
+        .agg(F.count(F.lit(1)).alias("ads"), F.sum("closed").alias("closed"))
+    )
+    group = Window.partitionBy("region", "rooms")
+    at_risk = F.sum("ads").over(group.orderBy(F.desc("age")))
+    left = ages.withColumn("stays", 1 - F.col("closed") / at_risk)
+    left = left.withColumn("open_share", F.product("stays").over(group.orderBy("age")))
+    total, ended = F.sum("ads"), F.sum("closed")
+    half_gone = (F.col("closed") > 0) & (F.col("open_share") <= 0.5 + 1e-12)
+    return left.groupBy("region", "rooms").agg(
+        total.alias("listings"), ended.alias("closed"), (total - ended).alias("open"),
+        F.min(F.when(half_gone, F.col("age"))).alias("median_days"),
+        *[F.coalesce(F.min(F.when(F.col("age") <= t, F.col("open_share"))), F.lit(1.0)).alias(f"still_open_{t}") for t in shares_at],
+    )

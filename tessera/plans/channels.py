@@ -184,6 +184,27 @@ def channel_drilldown(spark: SparkSession, root: str, channel: str = "short_vide
     )
 
 
+def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue change between the halves of 2024 by channel, buyer segment, region, device and category."""
+    buyer = ["acq_channel", "buyer_segment", "region", "device"]
+    orders = distinct_orders(read_table(spark, root, "shop_orders").where(in_year(F.col("order_date"), YEAR)))
+    late = F.month("order_date") > 6
+    sales = orders.groupBy("user_id", "category_name").agg(
+        F.sum(F.when(late, 0.0).otherwise(F.col("total_price"))).alias("revenue_h1"),
+        F.sum(F.when(late, F.col("total_price")).otherwise(0.0)).alias("revenue_h2"),
+        F.count_if(~late).alias("orders_h1"), F.count_if(late).alias("orders_h2"),
+    )
+    users = read_table(spark, root, "shop_users").select("user_id", *buyer)
+    return E.change_drivers(sales.join(users, "user_id", "left"), [*buyer, "category_name"])
+
+
+def cohort_payback(spark: SparkSession, root: str) -> DataFrame:
+    """Each channel's monthly spend of 2024 and the revenue of the users it brought, up to December."""
+    users = read_table(spark, root, "shop_users").where(in_year(F.col("registration_date"), YEAR))
+    orders = read_table(spark, root, "shop_orders").where(F.col("order_date") < F.lit(f"{YEAR + 1}-01-01").cast("timestamp_ntz"))
+    return E.cohort_payback(_costs(spark, root), users, distinct_orders(orders), f"{YEAR}-12-01", E.TAKE_RATE)
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 CHANNEL_DRILLDOWN_SQL = """
@@ -321,3 +342,43 @@ SELECT t.acq_channel, t.events, d.device AS top_device, d.n AS top_device_events
   o.n AS top_os_events
 FROM t JOIN d ON d.acq_channel = t.acq_channel AND d.rn = 1 JOIN o ON o.acq_channel = t.acq_channel AND o.rn = 1
 """
+
+REVENUE_CHANGE_DRIVERS_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) * FROM shop_orders WHERE year(order_date) = 2024),
+j AS (SELECT o.total_price AS p, month(order_date) <= 6 AS early, u.acq_channel, u.buyer_segment, u.region, u.device, o.category_name
+  FROM o LEFT JOIN shop_users u USING (user_id)),
+v AS (
+  SELECT 'acq_channel' AS dimension, trim(acq_channel) AS value, p, early FROM j
+  UNION ALL SELECT 'buyer_segment', trim(buyer_segment), p, early FROM j
+  UNION ALL SELECT 'region', trim(region), p, early FROM j
+  UNION ALL SELECT 'device', trim(device), p, early FROM j
+  UNION ALL SELECT 'category_name', trim(category_name), p, early FROM j
+), g AS (
+  SELECT dimension, value, coalesce(sum(p) FILTER (early), 0) AS revenue_h1, coalesce(sum(p) FILTER (NOT early), 0) AS revenue_h2,
+    count(*) FILTER (early) AS orders_h1, count(*) FILTER (NOT early) AS orders_h2
+  FROM v GROUP BY ALL
+), c AS (SELECT *, revenue_h2 - revenue_h1 AS change, orders_h1 = 0 OR orders_h2 = 0 AS one_sided FROM g)
+SELECT *, change / nullif((SELECT sum(CASE WHEN early THEN -p ELSE p END) FROM j), 0) AS share_of_change,
+  CASE WHEN one_sided THEN change ELSE (orders_h2 - orders_h1) * (revenue_h1 / orders_h1 + revenue_h2 / orders_h2) / 2 END AS volume_effect,
+  CASE WHEN one_sided THEN 0 ELSE (revenue_h2 / orders_h2 - revenue_h1 / orders_h1) * (orders_h1 + orders_h2) / 2 END AS value_effect
+FROM c
+"""
+
+COHORT_PAYBACK_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) * FROM shop_orders),
+u AS (SELECT DISTINCT user_id, acq_channel, date_trunc('month', registration_date)::DATE AS month FROM shop_users),
+g AS (
+  SELECT DISTINCT acq_channel, spend_month, budget, unnest(range(0, 13 - month(spend_month)))::INT AS months_since
+  FROM campaign_costs WHERE year(spend_month) = 2024
+), r AS (
+  SELECT g.*, (SELECT count(DISTINCT user_id) FROM u WHERE u.acq_channel = g.acq_channel AND u.month = date_trunc('month', g.spend_month)) AS signups,
+    coalesce(s.revenue, 0) AS revenue
+  FROM g LEFT JOIN (
+    SELECT g.acq_channel, g.spend_month, g.months_since, sum(o.total_price) AS revenue
+    FROM g JOIN u ON u.acq_channel = g.acq_channel AND u.month = date_trunc('month', g.spend_month)
+    JOIN o ON o.user_id = u.user_id AND o.order_date < date_trunc('month', g.spend_month) + to_months(g.months_since + 1)
+    GROUP BY ALL
+  ) s USING (acq_channel, spend_month, months_since)
+)
+SELECT *, 100 * (0.05 * revenue - budget) / nullif(budget, 0) AS roi, revenue >= budget AS paid_back FROM r
+"""

@@ -54,6 +54,15 @@ def top_localities(spark: SparkSession, root: str) -> DataFrame:
     return L.top_localities(listings_enriched(spark, root))
 
 
+LAST_DAY = "2019-04-30"
+"""The day up to which open ads were watched."""
+
+
+def listing_time_on_market(spark: SparkSession, root: str) -> DataFrame:
+    """How long town listings stay open per region and number of rooms, ads still open included."""
+    return L.time_on_market(listings_enriched(spark, root), LAST_DAY)
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests as an
 # independent statement of what the listing reports return.
 
@@ -142,3 +151,27 @@ WHERE f.total_area < lim.a AND (f.rooms < lim.r OR f.rooms IS NULL)
   AND (f.balcony < lim.b OR f.balcony IS NULL)
   AND ((f.ceiling_height > lim.l AND f.ceiling_height < lim.h) OR f.ceiling_height IS NULL)
 """
+
+LISTING_TIME_ON_MARKET_SQL = f"""
+WITH l AS ({CLEAN_LISTINGS_SQL}), t AS (
+  SELECT region, rooms, days_exposition IS NOT NULL AS closed,
+    coalesce(days_exposition, date_diff('day', first_day_exposition, DATE '{LAST_DAY}')) AS age
+  FROM l WHERE type = 'town'
+), a AS (SELECT * FROM t WHERE age >= 0), s AS (
+  SELECT c.region, c.rooms, c.age, 1 - c.gone * 1.0::DOUBLE / count(*) AS stays
+  FROM (SELECT region, rooms, age, count(*) AS gone FROM a WHERE closed GROUP BY ALL) c
+  JOIN a ON a.region = c.region AND a.rooms IS NOT DISTINCT FROM c.rooms AND a.age >= c.age
+  GROUP BY c.region, c.rooms, c.age, c.gone
+), k AS (
+  SELECT x.region, x.rooms, x.age, product(y.stays) AS share
+  FROM s x JOIN s y ON y.region = x.region AND y.rooms IS NOT DISTINCT FROM x.rooms AND y.age <= x.age
+  GROUP BY x.region, x.rooms, x.age
+), g AS (SELECT region, rooms, count(*) AS listings, count_if(closed) AS closed FROM a GROUP BY ALL)
+SELECT g.region, g.rooms, g.listings, g.closed, g.listings - g.closed AS open,
+  min(k.age) FILTER (k.share <= 0.5 + 1e-12) AS median_days,
+  coalesce(min(k.share) FILTER (k.age <= 30), 1) AS still_open_30,
+  coalesce(min(k.share) FILTER (k.age <= 90), 1) AS still_open_90,
+  coalesce(min(k.share) FILTER (k.age <= 180), 1) AS still_open_180
+FROM g LEFT JOIN k ON k.region = g.region AND k.rooms IS NOT DISTINCT FROM g.rooms
+GROUP BY g.region, g.rooms, g.listings, g.closed
+"""

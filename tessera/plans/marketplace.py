@@ -182,11 +182,10 @@ def session_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def funnel_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Purchase funnel for 2024 per acquisition channel of the user."""
-    users = read_table(spark, root, "shop_users").select("user_id", "acq_channel")
-    ev = _events(spark, root).join(users, "user_id", "inner")
-    o = read_table(spark, root, "shop_orders").where(in_year(F.col("order_date"), YEAR)).join(
-        users, "user_id", "inner")
-    pairs = _purchase_pairs(ev, o, ["acq_channel"])
+    users = read_table(spark, root, "shop_users").select("user_id", "acq_channel").distinct()
+    o = read_table(spark, root, "shop_orders").where(in_year(F.col("order_date"), YEAR))
+    # A user has at most one row per step, so the join sees no very active user's events.
+    pairs = _purchase_pairs(_events(spark, root), o, []).join(users.withColumnRenamed("user_id", "user"), "user")
     channels = users.select("acq_channel").distinct()
     return FN.funnel(pairs, PURCHASE_STEPS, ["acq_channel"], channels)
 

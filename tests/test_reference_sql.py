@@ -76,6 +76,9 @@ CASES = {
     "experiment_box_stats": (
         purchase_experiment.experiment_box_stats, purchase_experiment.EXPERIMENT_BOX_STATS_SQL, 2, 1e-9),
     "channel_device_mode": (channels.channel_device_mode, channels.CHANNEL_DEVICE_MODE_SQL, 1, 0),
+    "listing_time_on_market": (listings.listing_time_on_market, listings.LISTING_TIME_ON_MARKET_SQL, 2, 1e-9),
+    "revenue_change_drivers": (channels.revenue_change_drivers, channels.REVENUE_CHANGE_DRIVERS_SQL, 2, 1e-6),
+    "cohort_payback": (channels.cohort_payback, channels.COHORT_PAYBACK_SQL, 3, 1e-9),
     "shop_ingest": (ingest.shop_ingest, ingest.SHOP_INGEST_SQL, 1, 0),
     "trade_ingest": (ingest.trade_ingest, ingest.TRADE_INGEST_SQL, 1, 0),
     "listings_ingest": (ingest.listings_ingest, ingest.LISTINGS_INGEST_SQL, 1, 0),
