@@ -3,8 +3,10 @@
 Every vector keeps a list of its nearest neighbours known so far. The lists start from random projections and
 improve by comparing the neighbours of each vector with one another, as neighbours of neighbours are
 likely neighbours. Linked vectors form groups. As a short list can't hold all links of a large group,
-lists are then enlarged to the whole group, whose members are compared exactly, block by block. A sample compared with all
-vectors audits how many links were found; descent goes on until the audit is passed.
+full lists are enlarged: the whole group of a vector belongs to its list, and as many places are free again for
+vectors outside the group. This is repeated until the worst entry of every list is below the threshold. The members of a group
+are compared exactly, block by block. A sample compared with all vectors audits how many links were found; descent goes on
+until the audit is passed, and a search that never passes it raises an error.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ ROUNDS = 2
 AUDITED = 1024
 """Vectors that an audit compares with all others."""
 RECALL = 0.99
+"""Share of the audited vectors with links that need to have all of them."""
 AUDITS = 4
 MARGIN = 0.005
 """Similarity below the threshold at which rounded vectors are still compared exactly."""
@@ -45,38 +48,44 @@ def _halves(x: np.ndarray) -> pa.Array:
 
 
 def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Neighbour candidates (node, other, near) within runs of equal ``team`` among rows (team, node, worst, half)."""
+    """Neighbour candidates (node, other, near, own) within runs of equal ``team`` among rows (team, node, group, inner, outer, half).
+
+    ``own`` tells whether both are of one group; ``inner`` and ``outer`` are what candidates of either kind have to exceed.
+    """
     for batch in batches:
         if not len(batch):
             continue
-        team, node, worst = (batch[c].to_numpy() for c in ("team", "node", "worst"))
+        team, node, group, inner, outer = (batch[c].to_numpy() for c in ("team", "node", "group", "inner", "outer"))
         x = np.frombuffer(b"".join(batch["half"].to_pylist()), np.float16).reshape(len(node), -1).astype(np.float32)
         starts = np.r_[0, np.flatnonzero(team[1:] != team[:-1]) + 1, len(team)]
         out = []
         for a, z in zip(starts[:-1], starts[1:], strict=True):
             for i in range(a, z, LEAF):
-                own, rows = x[i : min(i + LEAF, z)], node[i : min(i + LEAF, z)]
-                near = own @ own.T
-                near[rows[:, None] == rows] = -2
-                if len(rows) > NEIGHBOURS:
-                    least = np.partition(near, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS, None]
-                    near[near < least] = -2
-                p, q = np.nonzero(near > np.maximum(worst[i : min(i + LEAF, z), None], -1.5))
-                out.append((rows[p], rows[q], near[p, q]))
-        nodes, others, near = (np.concatenate(v) for v in zip(*out, strict=True))
-        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(others), pa.array(near.astype(np.float32))], names=["node", "other", "near"])
+                some = slice(i, min(i + LEAF, z))
+                rows, all_near = node[some], x[some] @ x[some].T
+                all_near[rows[:, None] == rows] = -2
+                same = group[some, None] == group[some]
+                for own, worst in ((True, inner), (False, outer)):
+                    near = np.where(same == own, all_near, -2)
+                    if len(rows) > NEIGHBOURS:
+                        least = np.partition(near, -NEIGHBOURS, axis=1)[:, -NEIGHBOURS, None]
+                        near[near < least] = -2
+                    p, q = np.nonzero(near > np.maximum(worst[some, None], -1.5))
+                    out.append((rows[p], rows[q], near[p, q], np.full(len(p), own)))
+        nodes, others, near, own = (np.concatenate(v) for v in zip(*out, strict=True))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(others), pa.array(near.astype(np.float32)), pa.array(own)], names=["node", "other", "near", "own"])
 
 
 def _candidates(teams: DataFrame) -> DataFrame:
     """Candidates from the members of each team; ``salt`` shuffles large teams into other groups each time."""
-    dealt = teams.repartition("team").sortWithinPartitions("team", "salt").select("team", "node", "worst", "half")
-    return dealt.mapInArrow(_compare_groups, "node long, other long, near float")
+    dealt = teams.repartition("team").sortWithinPartitions("team", "salt").select("team", "node", "group", "inner", "outer", "half")
+    return dealt.mapInArrow(_compare_groups, "node long, other long, near float, own boolean")
 
 
 def _nearest(candidates: DataFrame) -> DataFrame:
-    """The NEIGHBOURS best distinct candidates of each node."""
-    best = Window.partitionBy("node").orderBy(F.desc("near"), "other")
-    once = candidates.groupBy("node", "other").agg(F.max("near").alias("near"))
+    """The NEIGHBOURS best distinct candidates of each node within its group, and as many outside."""
+    best = Window.partitionBy("node", "own").orderBy(F.desc("near"), "other")
+    once = candidates.groupBy("node", "other", "own").agg(F.max("near").alias("near")).select("node", "other", "near", "own")
     return once.withColumn("place", F.row_number().over(best)).where(F.col("place") <= NEIGHBOURS).drop("place")
 
 
@@ -90,20 +99,27 @@ def first_lists(nodes: DataFrame, count: int, length: int, seed: int = 0) -> Dat
             x = np.frombuffer(b"".join(batch["half"].to_pylist()), np.float16).reshape(len(batch), -1).astype(np.float32)
             for tree, plane in enumerate(planes):
                 side = ((x @ plane) > 0) @ (1 << np.arange(bits, dtype=np.int64)) if bits else np.zeros(len(x), np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(side * TREES + tree), batch["node"], batch["half"]], names=["team", "node", "half"])
+                yield pa.RecordBatch.from_arrays([pa.array(side * TREES + tree), batch["node"], batch["group"], batch["half"]], names=["team", "node", "group", "half"])
+
+    teams = nodes.select("node", "group", "half").mapInArrow(deal, "team long, node long, group long, half binary")
+    return _nearest(_candidates(teams.withColumns({"inner": F.lit(-2.0).cast("float"), "outer": F.lit(-2.0).cast("float"), "salt": F.xxhash64("node", F.lit(seed))})))
+
 
-    teams = nodes.select("node", "half").mapInArrow(deal, "team long, node long, half binary")
-    return _nearest(_candidates(teams.withColumns({"worst": F.lit(-2.0).cast("float"), "salt": F.xxhash64("node")})))
+def regroup(lists: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The lists with ``own`` according to the present groups of ``nodes`` (node, group)."""
+    of = lambda c: nodes.select(F.col("node").alias(c), F.col("group").alias(f"of_{c}"))
+    return lists.join(of("node"), "node").join(of("other"), "other").select("node", "other", "near", (F.col("of_node") == F.col("of_other")).alias("own"))
 
 
 def descend(lists: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
     """One round: the neighbours of each vector, in either direction, are compared with one another."""
     team = lists.select(F.col("node").alias("team"), F.col("other").alias("member"))
     members = team.union(team.select("member", "team")).union(nodes.select("node", "node")).distinct()
-    worst = lists.groupBy("node").agg(F.when(F.count("*") == NEIGHBOURS, F.min("near")).otherwise(F.lit(-2.0)).cast("float").alias("worst"))
-    known = nodes.select("node", "half").join(worst, "node", "left").withColumn("worst", F.coalesce("worst", F.lit(-2.0).cast("float")))
+    least = lambda own: F.when(F.count_if(own) == NEIGHBOURS, F.min(F.when(own, F.col("near"))))
+    worst = lists.groupBy("node").agg(least(F.col("own")).alias("inner"), least(~F.col("own")).alias("outer"))
+    known = nodes.select("node", "group", "half").join(worst, "node", "left").withColumns({c: F.coalesce(c, F.lit(-2.0).cast("float")) for c in ("inner", "outer")})
     teams = members.join(known, members["member"] == known["node"]).withColumn("salt", F.xxhash64("node", F.lit(turn)))
-    return _nearest(lists.union(_candidates(teams.select("team", "node", "worst", "half", "salt"))))
+    return _nearest(lists.union(_candidates(teams.select("team", "node", "group", "inner", "outer", "half", "salt"))))
 
 
 def audit(nodes: DataFrame, threshold: float) -> DataFrame:
@@ -159,6 +175,7 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.95) -> DataFram
 
     Vectors that are NULL, zero, of odd length, or hold NULL or non-finite components link with nothing. Further
     columns are ignored; an empty table gives no rows; a vec_id that comes twice counts as two vectors.
+    Raises ``RuntimeError`` if the search misses links of more than one in a hundred audited vectors to the end.
     """
     work = Workspace(rows.sparkSession, "near-vectors")
     marks = F.xxhash64("vector").alias("mark"), F.hash("vector").alias("mark2")
@@ -172,20 +189,34 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.95) -> DataFram
 
     nodes = work.save(classes.mapInArrow(halve, "mark long, mark2 int, node long, copies long, vector array<float>, half binary"), "nodes")
     count, length = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
-    lists = work.save(first_lists(nodes, count, length or 1), "lists-0")
     truth = work.save(audit(nodes, threshold), "audit")
-    for turn in range(AUDITS):
-        for i in range(ROUNDS):
-            k = turn * ROUNDS + i
-            lists = work.save(descend(lists, nodes, k), f"lists-{k + 1}")
-            work.drop(f"lists-{k}")
-        close = lists.where(F.col("near") >= threshold - MARGIN).select(F.col("node").alias("a"), F.col("other").alias("b"))
-        groups = connected_components(close, work, f"near-{turn}")
-        of = lambda c: truth.join(groups.withColumnRenamed("node", c), c, "left").select("a", "b", F.coalesce("component", c).alias(f"of_{c}"))
-        checked = of("a").join(of("b"), ["a", "b"]).agg(F.count("*"), F.count_if(F.col("of_a") == F.col("of_b"))).first()
-        if checked[1] >= RECALL * checked[0]:
-            break
-    groups = connected_components(close.union(truth), work, "near")
+    grouped = nodes.select("node", F.col("node").alias("group"), "half")
+    lists = work.save(first_lists(grouped, count, length or 1), "lists-0")
+    links, k, turn, failed = None, 0, 0, 0
+    while True:
+        for _ in range(ROUNDS):
+            lists, k = work.save(descend(lists, grouped, k), f"lists-{k + 1}"), k + 1
+            work.drop(f"lists-{k - 1}")
+        close = lists.where(F.col("near") >= threshold - MARGIN)
+        full = not close.where("not own").groupBy("node").count().where(F.col("count") >= NEIGHBOURS).isEmpty()
+        close = close.select(F.col("node").alias("a"), F.col("other").alias("b"))
+        groups = connected_components(close.union(links) if links else close, work, f"near-{turn}")
+        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        grouped = nodes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("group"), "half")
+        if not full:
+            of = lambda c: grouped.select(F.col("node").alias(c), F.col("group").alias(f"of_{c}"))
+            found = truth.join(of("a"), "a").join(of("b"), "b").groupBy("a").agg(F.every(F.col("of_a") == F.col("of_b")).alias("whole"))
+            audited, whole = found.agg(F.count("*"), F.count_if("whole")).first()
+            if whole >= RECALL * audited:
+                break
+            failed += 1
+            if failed == AUDITS:
+                raise RuntimeError(f"only {whole} of {audited} audited vectors have all their links after {AUDITS} audits")
+        turn += 1
+        fresh = first_lists(grouped, count, length or 1, turn)
+        lists, k = work.save(_nearest(regroup(lists, grouped).union(fresh)), f"lists-{k + 1}"), k + 1
+        work.drop(f"lists-{k - 1}")
+    groups = connected_components(links.union(truth), work, "near")
     members = groups.union(groups.select("component", "component").distinct()).join(nodes, "node")
     found = work.save(exact_links(members.select("component", "node", "copies", "vector"), threshold), "links")
     links = found.groupBy("node").agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("links"))

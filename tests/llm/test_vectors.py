@@ -40,13 +40,8 @@ def test_few_vectors_are_all_returned(spark):
     assert posting_lists.nearest_neighbours(docs.limit(0), docs, 20).count() == 0
 
 
-def test_near_duplicate_vectors_equal_brute_force(spark):
-    rng = np.random.default_rng(2)
-    x = rng.normal(size=(1500, 16))
-    x[200:500] = x[200] + rng.normal(size=(300, 16)) * 0.12
-    x[500:520] = x[500]
-    x[520:560:2] = x[521:560:2] * 3
-    x = x.astype(np.float32)
+def links_by_brute_force(x):
+    """Number of links and smallest reachable vector of each vector."""
     unit = x.astype(np.float64) / np.linalg.norm(x.astype(np.float64), axis=1, keepdims=True)
     linked = unit @ unit.T >= 0.95
     np.fill_diagonal(linked, False)
@@ -54,16 +49,43 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
     while True:
         new = np.minimum(lowest, np.where(linked, lowest, len(x)).min(axis=1))
         if (new == lowest).all():
-            break
+            return linked.sum(axis=1).tolist(), lowest.tolist()
         lowest = new
+
+
+def test_near_duplicate_vectors_equal_brute_force(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(1500, 16))
+    x[200:500] = x[200] + rng.normal(size=(300, 16)) * 0.12
+    x[500:520] = x[500]
+    x[520:560:2] = x[521:560:2] * 3
+    x = x.astype(np.float32)
+    n_links, lowest = links_by_brute_force(x)
     found = {r.vec_id: r for r in nn_descent.near_duplicate_vectors(table(spark, x)).collect()}
     assert len(found) == len(x) + len(ODD)
-    assert [found[i].n_links for i in range(len(x))] == linked.sum(axis=1).tolist()
-    assert [found[i].component_id for i in range(len(x))] == lowest.tolist()
+    assert [found[i].n_links for i in range(len(x))] == n_links
+    assert [found[i].component_id for i in range(len(x))] == lowest
     assert all(r.kept == (r.vec_id == r.component_id) for r in found.values())
     assert all(found[len(x) + i].n_links == 0 and found[len(x) + i].kept for i in range(len(ODD)))
 
 
+def test_dense_groups_that_touch_are_one(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "AUDITED", 1)
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(1500, 16))
+    for k in range(6):
+        a, b = np.linalg.qr(rng.normal(size=(16, 2)))[0].T
+        for i, centre in enumerate((a, 0.945 * a + (1 - 0.945**2) ** 0.5 * b)):
+            at = 200 * k + 100 * i
+            x[at : at + 100] = centre + rng.normal(size=(100, 16)) * 0.01
+    x = x.astype(np.float32)
+    n_links, lowest = links_by_brute_force(x)
+    assert all(lowest[200 * k + 199] == 200 * k for k in range(6))
+    found = {r.vec_id: r for r in nn_descent.near_duplicate_vectors(table(spark, x)).collect()}
+    assert [found[i].component_id for i in range(len(x))] == lowest
+    assert [found[i].n_links for i in range(len(x))] == n_links
+
+
 def test_no_vectors(spark):
     assert nn_descent.near_duplicate_vectors(table(spark, np.eye(16)[:1]).limit(0)).count() == 0
     assert nn_descent.near_duplicate_vectors(table(spark, np.eye(16)[:0])).count() == len(ODD)
