@@ -1,8 +1,9 @@
 """Removal of passages that a document shares with an earlier one, line by line.
 
 Documents that share a line are aligned with patience diff: lines that occur once in either text anchor
-the alignment, and the gaps between anchors are aligned in turn. Runs of aligned lines that are long
-enough are deleted from the later document. Lines are compared by 64-bit hashes, so only small
+the alignment, and the gaps between anchors are aligned in turn; a gap without anchors gets an ordinary diff.
+Long passages that an alignment can't hold, as they are repeated or moved, are found as common blocks. Runs of
+such lines that are long enough are deleted from the later document. Lines are compared by 64-bit hashes, so only small
 integers travel until the final texts are written.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +26,93 @@ frequent line has every holder compared with its first one."""
 WORDS = 40
 """Words that a run of repeated lines needs to be deleted."""
 
+BLANK = 0
+"""Stands for the hash of a blank line."""
+STEP = 256
+"""Lines between the rows that a diff keeps; it computes those between again."""
+
+
+def common_subsequence(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
+    """Positions (i, j) of a longest common subsequence, last ones first.
+
+    A row of the usual table is one integer, whose bit j is 0 where the length grows at b[j].
+    """
+    places: dict[int, int] = {}
+    for j, x in enumerate(b):
+        places[x] = places.get(x, 0) | 1 << j
+    ones = (1 << len(b)) - 1
+
+    def rows(row: int, lines: Sequence[int]) -> list[int]:
+        out = [row]
+        for x in lines:
+            met = row & places.get(x, 0)
+            row = (row + met | row - met) & ones
+            out.append(row)
+        return out
+
+    starts = [ones]
+    for at in range(0, len(a), STEP):
+        starts.append(rows(starts[-1], a[at : at + STEP])[-1])
+    out, i, j = [], len(a), len(b)
+    for at in reversed(range(0, len(a), STEP)):
+        table = rows(starts[at // STEP], a[at : at + STEP])
+        while i > at and j:
+            if table[i - at] >> (j - 1) & 1:
+                j -= 1
+            else:
+                i -= 1
+                if table[i - at] >> (j - 1) & 1:
+                    j -= 1
+                    out.append((i, j))
+    return out
+
+
+def common_blocks(a: Sequence[int], b: Sequence[int], words: Sequence[int], least: int) -> list[int]:
+    """Positions in ``a`` of all blocks of ``least`` words or more that ``b`` has too, wherever and however often.
+
+    ``words`` are those of the lines of ``a``; blank lines don't break a block. The lines of ``a`` run through the suffix automaton of ``b``,
+    which tells the longest block that ends at each line.
+    """
+    steps: list[dict[int, int]] = [{}]
+    link, size, last = [-1], [0], 0
+    for x in b:
+        if x == BLANK:
+            continue
+        new, p = len(steps), last
+        steps.append({})
+        link.append(0)
+        size.append(size[last] + 1)
+        while p >= 0 and x not in steps[p]:
+            steps[p][x] = new
+            p = link[p]
+        if p >= 0:
+            q = steps[p][x]
+            if size[q] > size[p] + 1:
+                twin = len(steps)
+                steps.append(dict(steps[q]))
+                link.append(link[q])
+                size.append(size[p] + 1)
+                while p >= 0 and steps[p].get(x) == q:
+                    steps[p][x] = twin
+                    p = link[p]
+                link[q] = q = twin
+            link[new] = q
+        last = new
+    rows = [i for i, x in enumerate(a) if x != BLANK]
+    before = [0, *accumulate(words[i] for i in rows)]
+    out: list[int] = []
+    state = length = done = 0
+    for end, i in enumerate(rows, 1):
+        while state and a[i] not in steps[state]:
+            state = link[state]
+            length = size[state]
+        if a[i] in steps[state]:
+            state, length = steps[state][a[i]], length + 1
+        if length and before[end] - before[end - length] >= least:
+            out += rows[max(done, end - length) : end]
+            done = end
+    return out
+
 
 def patience_matches(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     """Positions (i, j), rising in both, of lines that patience diff aligns."""
@@ -57,9 +146,20 @@ def patience_matches(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]
             end_a, end_b = i, j
         if at:
             todo.append((a0, end_a, b0, end_b))
+        elif both := once_a.keys() & once_b.keys():
+            rows, columns = ([i for i in range(*ends) if x[i] in both] for x, ends in ((a, (a0, a1)), (b, (b0, b1))))
+            out += [(rows[i], columns[j]) for i, j in common_subsequence([a[i] for i in rows], [b[j] for j in columns])]
     return sorted(out)
 
 
+def shared_lines(a: Sequence[int], b: Sequence[int], words: Sequence[int], least: int) -> list[int]:
+    """Positions of the lines of ``a`` that are aligned with ``b`` or lie in a common block of ``least`` words."""
+    found, known = {i for i, _ in patience_matches(a, b)}, set(b)
+    if any(x != BLANK and x in known and i not in found for i, x in enumerate(a)):
+        found.update(common_blocks(a, b, words, least))
+    return sorted(found)
+
+
 def long_runs(lines: Sequence[int], words: Sequence[int], least: int) -> list[int]:
     """Those of the repeated ``lines`` that lie in runs of ``least`` words or more; blank lines don't break a run."""
     out: list[int] = []
@@ -84,7 +184,7 @@ def repeated_lines(docs: DataFrame, least_words: int = WORDS) -> DataFrame:
     lines = F.split("text", "\n")
     size = lambda x: F.when(F.trim(x) == "", 0).otherwise(F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1)
     texts = docs.where(F.col("text").isNotNull()).select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("mark")).alias("doc"), lines.alias("x"))
-    coded = work.save(texts.select("doc", F.transform("x", lambda x: F.xxhash64(F.trim(x))).alias("lines"), F.transform("x", size).alias("words")), "lines")
+    coded = work.save(texts.select("doc", F.transform("x", lambda x: F.when(F.trim(x) == "", BLANK).otherwise(F.xxhash64(F.trim(x)))).alias("lines"), F.transform("x", size).alias("words")), "lines")
 
     held = coded.select("doc", F.explode(F.array_distinct(F.expr("filter(lines, (x, i) -> words[i] > 0)"))).alias("line")).distinct()
     shared = held.groupBy("line").agg(F.min("doc").alias("first"), F.count("*").alias("holders")).where("holders > 1")
@@ -97,14 +197,14 @@ def repeated_lines(docs: DataFrame, least_words: int = WORDS) -> DataFrame:
     later = coded.select("doc", F.col("lines").alias("a"), "words")
     first = coded.select(F.col("doc").alias("earlier"), F.col("lines").alias("b"))
     distinct_first, distinct_later = first.dropDuplicates(["earlier"]), later.dropDuplicates(["doc"])
-    meetings = pairs.join(distinct_first, "earlier").join(distinct_later.select("doc", "a"), "doc")
+    meetings = pairs.join(distinct_first, "earlier").join(distinct_later, "doc")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[i for i, _ in patience_matches(x.as_py(), y.as_py())] for x, y in zip(batch["a"], batch["b"], strict=True)]
+            found = [shared_lines(x.as_py(), y.as_py(), z.as_py(), least_words) for x, y, z in zip(batch["a"], batch["b"], batch["words"], strict=True)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["mark"], pa.array(found, pa.list_(pa.int32()))], names=["doc_id", "mark", "found"])
 
-    aligned = meetings.select("doc.doc_id", "doc.mark", "a", "b").mapInArrow(align, "doc_id long, mark long, found array<int>")
+    aligned = meetings.select("doc.doc_id", "doc.mark", "a", "b", "words").mapInArrow(align, "doc_id long, mark long, found array<int>")
     covered = aligned.groupBy("doc_id", "mark").agg(F.array_distinct(F.flatten(F.collect_set("found"))).alias("found"))
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -100,6 +100,39 @@ def test_patience_aligns_common_lines():
     assert line_alignment.long_runs([0, 1, 3, 6], [10, 10, 0, 25, 9, 9, 30], 40) == [0, 1, 3]
 
 
+def test_lines_without_anchors_get_a_longest_alignment(monkeypatch):
+    monkeypatch.setattr(line_alignment, "STEP", 4)
+    rng = random.Random(11)
+    for _ in range(300):
+        a, b = ([rng.randint(1, 4) for _ in range(rng.randint(0, 15))] for _ in range(2))
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        found = line_alignment.common_subsequence(a, b)[::-1]
+        assert len(found) == best[-1][-1] and all(a[i] == b[j] for i, j in found)
+        assert all(x[0] < y[0] and x[1] < y[1] for x, y in zip(found, found[1:], strict=False))
+        words, blocks = [rng.randint(1, 9) for _ in a], set()
+        for i in range(len(a)):
+            for z in range(i + 1, len(a) + 1):
+                if sum(words[i:z]) >= 12 and any(b[j : j + z - i] == a[i:z] for j in range(len(b))):
+                    blocks.update(range(i, z))
+        assert line_alignment.common_blocks(a, b, words, 12) == sorted(blocks)
+
+
+def test_repeated_and_moved_passages_go_too(spark):
+    rng = random.Random(12)
+    line = lambda n: " ".join(rng.choice(WORDS) + str(rng.randint(0, 999)) for _ in range(n))
+    one, two = [line(30), "", line(25)], [line(28), line(27)]
+    own = [line(12) for _ in range(60)]
+    first = [own[0], *one, own[1], *one, own[2], *two, own[3]]
+    later = [[own[i], *two, own[i + 1], *one, own[i + 2], *one, own[i + 3]] for i in range(4, 56, 4)]
+    found = {r.doc_id: r for r in line_alignment.remove_repeated_lines(table(spark, ["\n".join(x) for x in [first, *later]])).collect()}
+    assert found[0].text == "\n".join(first)
+    for i, lines in enumerate(later, 1):
+        assert [x for x in found[i].text.split("\n") if x] == [x for x in lines if x in own]
+
+
 def test_repeated_passages_go_from_later_documents_only(spark):
     rng = random.Random(8)
     line = lambda n: " ".join(rng.choice(WORDS) + str(rng.randint(0, 999)) for _ in range(n))
