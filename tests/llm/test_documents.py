@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from tessera.llm import byte_cnn, gray_index, line_alignment, quality, rendezvous, soft_mixing
 from tessera.llm.components import connected_components
 from tessera.llm.storage import Workspace
@@ -175,6 +176,17 @@ def test_languages_are_learned_from_bytes(spark, odd_texts):
     assert byte_cnn.learn_languages(docs.where("lang is null")) is None
 
 
+def test_texts_in_no_known_language_go(spark):
+    rng = random.Random(13)
+    syllables = {"xx": ["ka", "to", "mi", "ru"], "yy": ["schl", "ung", "ei", "pf"], "zz": ["ção", "lh", "ões", "qu"]}
+    text = lambda parts: " ".join("".join(rng.choices(parts, k=3)) for _ in range(100))
+    rows = [(i, text(syllables[lang]), lang) for i, lang in enumerate(sorted(syllables) * 60)]
+    mixed = [(1000 + i, " ".join(text(x)[:250] for x in syllables.values()), None) for i in range(20)]
+    docs = spark.createDataFrame([*rows, *mixed, (2000, None, "xx"), (2001, "12 34", "xx"), (None, text(syllables["xx"]), None)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.identified(spark, docs, "").collect()}
+    assert kept == {None, *range(len(rows))}
+
+
 def labelled_rows(n):
     """Made-up documents of three kinds: plain ones, shouting ones and ones with a marked word."""
     rng = random.Random(10)
