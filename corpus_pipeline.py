@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from tessera.llm import byte_cnn, gray_index, jobs, line_alignment, soft_mixing, stream_bpe
 from tessera.llm.storage import Workspace
 
-LEAST_SCORE = 0.9
-"""Language score that a document needs to stay. Of 2,499 labelled documents held out from learning, 17 scored less, none of
-them among the 748 known to be clean; so did texts in five languages that the network had not learned, and random letters."""
+LEAST_SCORE = 0.5
+"""Language score that a document needs to stay, low enough for short texts: of clean documents held out from learning, none of
+748 scored less, and 42 of 3,987 in a table of shorter ones (264 below 0.9). It is a weak filter: of 11 texts in unknown languages or of random
+letters, 2 scored less."""
 
 
 def identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
