@@ -91,3 +91,30 @@ class WordMemory:
         values = [next(fresh) if value is None else value for value in values]
         recent.update(zip(words, values, strict=True))
         return values
+
+
+def split_words(text: pa.Array, lower: bool = False) -> Iterator[tuple[slice, np.ndarray, pa.Array, np.ndarray]]:
+    """Cut a non-null string array at white space, space and the bytes 9 to 13, some megabytes at a time.
+
+    Yields the rows of the slice, the word codes in order, the distinct words, and where each
+    row's words start and end in the codes (rows + 1 numbers). ``lower`` turns A-Z into a-z.
+    """
+    offsets = np.frombuffer(text.buffers()[1], np.int32)[text.offset : text.offset + len(text) + 1].astype(np.int64)
+    buffer = np.frombuffer(text.buffers()[2] or b"", np.uint8)
+    i = 0
+    while i < len(text):
+        j = min(max(i + 1, int(np.searchsorted(offsets, offsets[i] + SLICE, "right")) - 1), len(text))
+        x, rows = buffer[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
+        if lower:
+            x = x + ((x >= 65) & (x <= 90)) * np.uint8(32)
+        solid = (x != 32) & ((x < 9) | (x > 13))
+        begins = solid.copy()
+        begins[1:] &= ~solid[:-1]
+        edges = rows[(rows > 0) & (rows < len(x))]
+        begins[edges] = solid[edges]
+        places = np.flatnonzero(begins)
+        ends = np.r_[np.cumsum(solid)[places] - 1, solid.sum()].astype(np.int32)
+        words = pa.StringArray.from_buffers(len(places), pa.py_buffer(ends), pa.py_buffer(x[solid]))
+        coded = words.dictionary_encode()
+        yield slice(i, j), coded.indices.to_numpy(), coded.dictionary, np.searchsorted(places, rows)
+        i = j
