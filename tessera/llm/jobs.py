@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_cnn, gray_index, line_alignment, nn_descent, posting_lists, quality, rendezvous, soft_mixing, stream_bpe, token_files
+from tessera.llm import byte_cnn, exact_whitening, gray_index, line_alignment, nn_descent, posting_lists, quality, rendezvous, soft_mixing, stream_bpe, token_files
 from tessera.llm.storage import Workspace
 
 SHARDS = 40
@@ -89,3 +89,9 @@ def domain_mixing(spark: SparkSession, root: str) -> DataFrame:
     """How often each document should appear for good text to make up nine tenths of all tokens."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     return soft_mixing.mixing_rates(docs, domain_labels(spark, root, docs), DOMAIN_SHARES, "good")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors on their eight strongest directions, scaled to unit variance."""
+    found = exact_whitening.whiten(_table(spark, root, "embeddings").select("vec_id", "embedding"), 8)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
