@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_cnn, exact_whitening, gray_index, line_alignment, nn_descent, posting_lists, quality, rendezvous, soft_mixing, stream_bpe, token_files
+from tessera.llm import backoff_model, byte_cnn, exact_whitening, gray_index, line_alignment, nn_descent, posting_lists, quality, rendezvous, soft_mixing, stream_bpe, token_files
 from tessera.llm.storage import Workspace
 
 SHARDS = 40
@@ -95,3 +95,10 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """All vectors on their eight strongest directions, scaled to unit variance."""
     found = exact_whitening.whiten(_table(spark, root, "embeddings").select("vec_id", "embedding"), 8)
     return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document; a seventh of them is held out from learning."""
+    held_out = _remainder("doc_id", 7) == 2
+    docs = _table(spark, root, "documents").select("doc_id", "text", (~held_out).alias("learned"))
+    return backoff_model.score_texts(docs).withColumn("held_out", held_out)
