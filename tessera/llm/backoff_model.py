@@ -24,23 +24,29 @@ ORDER = 2
 """Words in the longest n-gram."""
 KEPT = 0.5
 """Share of the probability that a state gives to the words seen after it; the rest is left to the state its failure arc leads to."""
-BUCKET = 4_000_000
+BUCKET = 2_000_000
 """Tokens for each bucket of n-grams."""
+BLOCK = 2 << 20
+"""Bytes of text in a block; a longer text is a block of its own."""
 
 START, END = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x9E3779B97F4A7C15)
 """Hashes that stand for the begin and the end of a text."""
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as word codes, some megabytes a row; the greatest code is the end of a text."""
+    """Texts as word codes, a block each row; the greatest code is the end of a text.
+
+    The codes' lowest bytes come first, then the second ones, and so on: most of the later ones are zero and take no space.
+    """
     for batch in batches:
-        for rows, codes, words, bounds in split_words(batch["text"], lower=True):
+        for rows, codes, words, bounds in split_words(batch["text"], lower=True, size=BLOCK):
             hashes = np.r_[pd.util.hash_array(words.to_numpy(zero_copy_only=False).astype(object)), END].view(np.int64)
             ends = bounds[1:] + np.arange(1, len(bounds))
-            lists = [batch["doc_id"][rows], batch["learned"][rows], ends.astype(np.int32), np.insert(codes, bounds[1:], len(words)), hashes]
-            columns = [pa.array([uuid.uuid4().int >> 65])]
+            coded = np.insert(codes, bounds[1:], len(words)).astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+            lists = [batch["doc_id"][rows], batch["learned"][rows], ends.astype(np.int32), hashes]
+            columns = [pa.array([uuid.uuid4().int >> 65]), pa.array([coded])]
             columns += [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x if isinstance(x, pa.Array) else pa.array(x)) for x in lists]
-            yield pa.RecordBatch.from_arrays(columns, names=["block", "doc_id", "learned", "ends", "codes", "words"])
+            yield pa.RecordBatch.from_arrays(columns, names=["block", "codes", "doc_id", "learned", "ends", "words"])
 
 
 class _Grams:
@@ -50,7 +56,8 @@ class _Grams:
     """
 
     def __init__(self, row: dict[str, pa.Scalar], order: int):
-        self.ends, codes, words = (row[k].values.to_numpy() for k in ("ends", "codes", "words"))
+        self.ends, words = (row[k].values.to_numpy() for k in ("ends", "words"))
+        codes = np.frombuffer(row["codes"].as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<i4")[:, 0]
         self.begins = np.r_[0, self.ends[:-1]]
         self.codes = np.insert(codes, self.begins, len(words))
         self.starts = self.begins + np.arange(len(self.begins))
@@ -118,7 +125,7 @@ class Automaton:
             targets.append(back if longest else own)
             failures.append(back)
         self._arcs = arcs
-        self._weight, self._target, self._failure = (np.concatenate(x).tolist() for x in ([[0.0], *weights], [[0], *targets], failures))
+        self._weight, self._target, self._failure = (memoryview(np.concatenate(x)) for x in ([[0.0], *weights], [[0], *targets], failures))
         self._unknown = float(np.log10(max(words, 1) / max(tokens + words, 1)))
         start = grams.at[0][grams.starts[0]]
         self.start = int(offset[0] + start) if len(counts) > 1 and counts[0][start] > 0 else 0
@@ -151,9 +158,9 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """
     work = Workspace(docs.sparkSession, "language-model")
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("learned", F.lit(False)).alias("learned"))
-    cut = "block long, doc_id array<long>, learned array<boolean>, ends array<int>, codes array<int>, words array<long>"
+    cut = "block long, codes binary, doc_id array<long>, learned array<boolean>, ends array<int>, words array<long>"
     blocks = work.save(rows.mapInArrow(_blocks, cut), "blocks")
-    buckets = 1 + (blocks.agg(F.sum(F.size("codes"))).first()[0] or 0) // BUCKET
+    buckets = 1 + (blocks.agg(F.sum(F.array_max("ends"))).first()[0] or 0) // BUCKET
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,8 +185,7 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
         automaton = Automaton(grams, counts, tokens, words)
         count = np.delete(counts[0][grams.at[0]], grams.starts)
         base = np.add.reduceat(np.log10((count + 1) / (tokens + words + 1)), grams.begins)
-        codes = row["codes"].values.to_pylist()
-        scores = [automaton.score(codes[a:b]) for a, b in zip(grams.begins.tolist(), grams.ends.tolist(), strict=True)]
+        scores = [automaton.score(grams.codes[a + 1 : a + 1 + n].tolist()) for a, n in zip(grams.starts, grams.ends - grams.begins, strict=True)]
         known = np.add.reduceat((count > 0).astype(np.int64), grams.begins)
         size = pa.array((grams.ends - grams.begins).astype(np.int64))
         columns = [row["doc_id"].values, size, pa.array(known), pa.array([tokens] * len(size), pa.int64()), pa.array(base), pa.array(scores)]

@@ -93,8 +93,8 @@ class WordMemory:
         return values
 
 
-def split_words(text: pa.Array, lower: bool = False) -> Iterator[tuple[slice, np.ndarray, pa.Array, np.ndarray]]:
-    """Cut a non-null string array at white space, space and the bytes 9 to 13, some megabytes at a time.
+def split_words(text: pa.Array, lower: bool = False, size: int = SLICE) -> Iterator[tuple[slice, np.ndarray, pa.Array, np.ndarray]]:
+    """Cut a non-null string array at white space, space and the bytes 9 to 13, ``size`` bytes of whole rows at a time.
 
     Yields the rows of the slice, the word codes in order, the distinct words, and where each
     row's words start and end in the codes (rows + 1 numbers). ``lower`` turns A-Z into a-z.
@@ -103,7 +103,7 @@ def split_words(text: pa.Array, lower: bool = False) -> Iterator[tuple[slice, np
     buffer = np.frombuffer(text.buffers()[2] or b"", np.uint8)
     i = 0
     while i < len(text):
-        j = min(max(i + 1, int(np.searchsorted(offsets, offsets[i] + SLICE, "right")) - 1), len(text))
+        j = min(max(i + 1, int(np.searchsorted(offsets, offsets[i] + size, "right")) - 1), len(text))
         x, rows = buffer[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
         if lower:
             x = x + ((x >= 65) & (x <= 90)) * np.uint8(32)
