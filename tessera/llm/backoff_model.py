@@ -33,16 +33,22 @@ START, END = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x9E3779B97F4A7C15)
 """Hashes that stand for the begin and the end of a text."""
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as word codes, a block each row; the greatest code is the end of a text.
+def _pack(x: np.ndarray, kind: str = "<i8") -> bytes:
+    """The lowest bytes of all numbers first, then the second ones, and so on: most of the later ones are zero and take no space."""
+    return x.astype(kind).view(np.uint8).reshape(len(x), -1).T.tobytes()
 
-    The codes' lowest bytes come first, then the second ones, and so on: most of the later ones are zero and take no space.
-    """
+
+def _unpack(data: pa.Scalar, kind: str = "<i8") -> np.ndarray:
+    return np.frombuffer(data.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as word codes, a block each row; the greatest code is the end of a text."""
     for batch in batches:
         for rows, codes, words, bounds in split_words(batch["text"], lower=True, size=BLOCK):
             hashes = np.r_[pd.util.hash_array(words.to_numpy(zero_copy_only=False).astype(object)), END].view(np.int64)
             ends = bounds[1:] + np.arange(1, len(bounds))
-            coded = np.insert(codes, bounds[1:], len(words)).astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+            coded = _pack(np.insert(codes, bounds[1:], len(words)), "<i4")
             lists = [batch["doc_id"][rows], batch["learned"][rows], ends.astype(np.int32), hashes]
             columns = [pa.array([uuid.uuid4().int >> 65]), pa.array([coded])]
             columns += [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x if isinstance(x, pa.Array) else pa.array(x)) for x in lists]
@@ -57,7 +63,7 @@ class _Grams:
 
     def __init__(self, row: dict[str, pa.Scalar], order: int):
         self.ends, words = (row[k].values.to_numpy() for k in ("ends", "words"))
-        codes = np.frombuffer(row["codes"].as_buffer(), np.uint8).reshape(4, -1).T.copy().view("<i4")[:, 0]
+        codes = _unpack(row["codes"], "<i4")
         self.begins = np.r_[0, self.ends[:-1]]
         self.codes = np.insert(codes, self.begins, len(words))
         self.starts = self.begins + np.arange(len(self.begins))
@@ -78,22 +84,23 @@ class _Grams:
             self.at[k][places] = at
         self.keys[0][self.at[0][self.starts]] |= np.uint64(2)
 
-    def by_bucket(self, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All keys, their order by bucket, and where each bucket begins in it."""
+    def by_bucket(self, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All keys, their order by bucket, the buckets that have some, and where each of these begins in the order."""
         keys = np.concatenate(self.keys)
         bucket = (keys >> np.uint64(2)) % np.uint64(buckets)
-        return keys, np.argsort(bucket, kind="stable"), np.r_[0, np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))]
+        order = np.argsort(bucket, kind="stable")
+        return keys, order, *np.unique(bucket[order], return_index=True)
 
 
 def _total(group: pa.Table) -> pa.Table:
     """Sums the counts of equal keys in a bucket, and returns them in the order in which each block sent its keys."""
-    keys, counts = (group[c].combine_chunks() for c in ("keys", "counts"))
+    keys, counts = group["keys"].combine_chunks(), np.concatenate([_unpack(c) for c in group["counts"]])
     distinct, at = np.unique(keys.flatten().to_numpy().view(np.uint64), return_inverse=True)
-    sums = np.bincount(at, counts.flatten().to_numpy(), len(distinct)).astype(np.int64)
+    sums = np.bincount(at, counts, len(distinct)).astype(np.int64)
     words = sums[distinct & np.uint64(3) == 0]
     once = np.arange(len(group)) == 0
-    totals = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(keys.value_lengths().to_numpy())].astype(np.int32)), pa.array(sums[at]))
-    columns = [group["bucket"], group["block"], totals, pa.array(once * (words > 0).sum()), pa.array(once * words.sum())]
+    totals = [_pack(x) for x in np.split(sums[at], np.cumsum(keys.value_lengths().to_numpy())[:-1])]
+    columns = [group["bucket"], group["block"], pa.array(totals), pa.array(once * (words > 0).sum()), pa.array(once * words.sum())]
     return pa.Table.from_arrays(columns, names=["bucket", "block", "totals", "words", "tokens"])
 
 
@@ -167,20 +174,22 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
             for i in range(len(batch)):
                 grams = _Grams({k: batch[k][i] for k in ("learned", "ends", "codes", "words")}, order)
                 counts = np.concatenate([np.bincount(at[grams.learned & (at >= 0)], minlength=len(keys)) for at, keys in zip(grams.at, grams.keys, strict=True)])
-                keys, by_bucket, bounds = grams.by_bucket(buckets)
-                lists = [pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(x[by_bucket])) for x in (keys.view(np.int64), counts.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets)), pa.array([batch["block"][i].as_py()] * buckets), *lists], names=["bucket", "block", "keys", "counts"])
-
-    sent = blocks.drop("doc_id").mapInArrow(count, "bucket long, block long, keys array<long>, counts array<int>")
-    totals = work.save(sent.groupBy("bucket").applyInArrow(_total, "bucket long, block long, totals array<long>, words long, tokens long"), "totals")
+                keys, by_bucket, used, begins = grams.by_bucket(buckets)
+                lists = pa.ListArray.from_arrays(pa.array(np.r_[begins, len(keys)].astype(np.int32)), pa.array(keys.view(np.int64)[by_bucket]))
+                packed = [_pack(x) for x in np.split(counts[by_bucket], begins[1:])]
+                columns = [pa.array(used.astype(np.int64)), pa.array([batch["block"][i].as_py()] * len(used)), lists, pa.array(packed)]
+                yield pa.RecordBatch.from_arrays(columns, names=["bucket", "block", "keys", "counts"])
+
+    sent = blocks.drop("doc_id").mapInArrow(count, "bucket long, block long, keys array<long>, counts binary")
+    totals = work.save(sent.groupBy("bucket").applyInArrow(_total, "bucket long, block long, totals binary, words long, tokens long"), "totals")
     words, tokens = (x or 0 for x in totals.agg(F.sum("words"), F.sum("tokens")).first())
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         row = {k: block[k][0] for k in ("doc_id", "learned", "ends", "codes", "words")}
         grams = _Grams(row, order)
-        keys, by_bucket, _ = grams.by_bucket(buckets)
+        keys, by_bucket, *_ = grams.by_bucket(buckets)
         found = np.zeros(len(keys), np.int64)
-        found[by_bucket] = answers.sort_by("bucket")["totals"].combine_chunks().flatten().to_numpy()
+        found[by_bucket] = np.concatenate([_unpack(t) for t in answers.sort_by("bucket")["totals"]])
         counts = np.split(found, np.cumsum([len(k) for k in grams.keys])[:-1])
         automaton = Automaton(grams, counts, tokens, words)
         count = np.delete(counts[0][grams.at[0]], grams.starts)
