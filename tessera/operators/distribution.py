@@ -13,15 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], small_right: bool = False) -> DataFrame:
-    """Inner join on ``keys`` where NULL keys match each other (a NULL segment is a segment)."""
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], small_right: bool = False, how: str = "inner") -> DataFrame:
+    """Inner or left join on ``keys`` where NULL keys match each other (a NULL segment is a segment)."""
     r = right
     for k in keys:
         r = r.withColumnRenamed(k, f"__r_{k}")
     if small_right:
         r = F.broadcast(r)
     cond = [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys]
-    return left.join(r, cond, "inner").drop(*[f"__r_{k}" for k in keys])
+    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
 def value_range(v: Column, bits: int = 16) -> Column:

@@ -40,17 +40,22 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     return f"{output_root(spark)}/stream/{job}/{tag}"
 
 
-def run_complete(df: DataFrame, folder: str, name: str) -> None:
-    """Run an aggregate stream until the input is drained, rewriting its small result table.
+def run_complete(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Run an aggregate stream until the input is drained, and return its result table.
 
-    The aggregate state is checkpointed; each micro-batch replaces the result
-    table with the full (small, one row per group) result, so replays after a
-    failure rewrite the same rows.
+    The aggregate state is checkpointed; each micro-batch writes the full result as a new version
+    in a folder of its own, which a replayed batch rewrites. Readers take the last finished version, so they never meet a
+    half-written table. A run keeps the last two of the versions it wrote.
     """
-    path = f"{folder}/{name}"
+    spark, path, written = df.sparkSession, f"{folder}/{name}", []
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def sink(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        written.append(f"{path}/version_{batch_id:09d}")
+        batch.write.mode("overwrite").parquet(written[-1])
+        if len(written) > 2:
+            files.delete(hadoop.Path(written.pop(0)), True)
 
     q = (
         df.writeStream.outputMode("complete")
@@ -60,3 +65,5 @@ def run_complete(df: DataFrame, folder: str, name: str) -> None:
         .start()
     )
     q.awaitTermination()
+    finished = [f.getPath().getParent().toString() for f in files.globStatus(hadoop.Path(f"{path}/version_*/_SUCCESS"))]
+    return spark.read.schema(df.schema).parquet(max(finished)) if finished else spark.createDataFrame([], df.schema)

@@ -15,10 +15,15 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import month_start
 from tessera.operators import experiments as X
 from tessera.operators import funnels as FN
+from tessera.operators.visits import visits_from_events
+from tessera.plans.marketplace import PURCHASE_STEPS
 from tessera.plans.trading import CONTROL, DEPOSITS, STEPS, TEST
 from tessera.sources.tables import table_path
 from tessera.streaming.common import job_folder, read_stream, run_complete
 
+VISIT_STEPS = PURCHASE_STEPS[:-1]
+"""Steps that show in events; payment shows in orders only."""
+
 
 def event_table(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Append each event id once to the event table; returns the table."""
@@ -47,12 +52,10 @@ def daily_active_users(spark: SparkSession, source: str, folder: str) -> DataFra
     """Per day: distinct users and distinct events, updated as late rows arrive."""
     ev = read_stream(spark, source, "shop_events").select(
         "event_id", "user_id", F.to_date("event_date").alias("day"))
-    run_complete(ev.dropDuplicates(["event_id"]).groupBy("day").agg(F.count(F.lit(1)).alias("events")),
-                 folder, "events_per_day")
-    run_complete(ev.dropDuplicates(["day", "user_id"]).groupBy("day").agg(F.count(F.lit(1)).alias("dau")),
-                 folder, "dau_per_day")
-    e = spark.read.parquet(f"{folder}/events_per_day")
-    d = spark.read.parquet(f"{folder}/dau_per_day")
+    e = run_complete(ev.dropDuplicates(["event_id"]).groupBy("day").agg(F.count(F.lit(1)).alias("events")),
+                     folder, "events_per_day")
+    d = run_complete(ev.dropDuplicates(["day", "user_id"]).groupBy("day").agg(F.count(F.lit(1)).alias("dau")),
+                     folder, "dau_per_day")
     return d.join(e, "day", "full").select(
         "day", F.coalesce("dau", F.lit(0)).cast("bigint").alias("dau"),
         F.coalesce("events", F.lit(0)).cast("bigint").alias("events"))
@@ -68,15 +71,13 @@ def monthly_revenue(spark: SparkSession, source: str, folder: str, take_rate: fl
     """Per month: distinct orders, revenue over distinct orders, commission and buyers."""
     o = read_stream(spark, source, "shop_orders").select(
         "order_id", "user_id", "total_price", month_start(F.col("order_date")).alias("month"))
-    run_complete(
+    a = run_complete(
         o.dropDuplicates(["order_id"]).groupBy("month").agg(
             F.count(F.lit(1)).alias("orders"),
             F.sum(F.col("total_price").cast("decimal(20,2)")).alias("revenue")),
         folder, "orders_per_month")
-    run_complete(o.dropDuplicates(["month", "user_id"]).groupBy("month").agg(F.count(F.lit(1)).alias("buyers")),
-                 folder, "buyers_per_month")
-    a = spark.read.parquet(f"{folder}/orders_per_month")
-    b = spark.read.parquet(f"{folder}/buyers_per_month")
+    b = run_complete(o.dropDuplicates(["month", "user_id"]).groupBy("month").agg(F.count(F.lit(1)).alias("buyers")),
+                     folder, "buyers_per_month")
     rev = F.col("revenue").cast("double")
     return a.join(b, "month", "full").select(
         "month", F.col("orders").cast("bigint"), rev.alias("revenue"), (rev * take_rate).alias("commission"),
@@ -94,8 +95,7 @@ def trade_funnel(spark: SparkSession, source: str, folder: str) -> DataFrame:
     abt = read_stream(spark, source, "trade_abt")
     step = F.when(F.col("event_name").isin(STEPS), F.col("event_name")).otherwise(F.lit(""))
     pairs = abt.select("ab_group", "user_id", step.alias("step")).dropDuplicates(["ab_group", "user_id", "step"])
-    run_complete(pairs.groupBy("ab_group", "step").agg(F.count(F.lit(1)).alias("users")), folder, "step_users")
-    counts = spark.read.parquet(f"{folder}/step_users")
+    counts = run_complete(pairs.groupBy("ab_group", "step").agg(F.count(F.lit(1)).alias("users")), folder, "step_users")
     return FN.funnel_from_counts(counts.where(F.col("step") != ""), STEPS, ["ab_group"],
                                  counts.select("ab_group").distinct())
 
@@ -106,6 +106,18 @@ def stream_trade_funnel(spark: SparkSession, root: str) -> DataFrame:
     return trade_funnel(spark, source, job_folder(spark, "trade_funnel", source))
 
 
+def rebuilt_visits_of(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Visits rebuilt from an event stream; a late event can lengthen a visit or join two."""
+    events = read_stream(spark, source, "shop_events")
+    return run_complete(visits_from_events(events, VISIT_STEPS), folder, "visits")
+
+
+def rebuilt_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Visits rebuilt from the event stream without session ids, and how far each got."""
+    source = table_path(root, "shop_events")
+    return rebuilt_visits_of(spark, source, job_folder(spark, "rebuilt_visits", source))
+
+
 def deposit_monitor(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Events seen, per-arm deposit moments over users, and the current Welch test.
 

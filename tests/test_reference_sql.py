@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import channels, ingest, listings, marketplace, purchase_experiment, quality, trading
+from tessera.plans import channels, ingest, listings, marketplace, purchase_experiment, quality, trading, visits
+from tessera.streaming import jobs as streams
 from tests.compare import assert_same_rows, duck_rows
 
 # (job, reference SQL, number of key columns, tolerance)
@@ -79,6 +80,8 @@ CASES = {
     "listing_time_on_market": (listings.listing_time_on_market, listings.LISTING_TIME_ON_MARKET_SQL, 2, 1e-9),
     "revenue_change_drivers": (channels.revenue_change_drivers, channels.REVENUE_CHANGE_DRIVERS_SQL, 2, 1e-6),
     "cohort_payback": (channels.cohort_payback, channels.COHORT_PAYBACK_SQL, 3, 1e-9),
+    "session_attribution": (visits.session_attribution, visits.SESSION_ATTRIBUTION_SQL, 3, 1e-9),
+    "rebuilt_visits": (streams.rebuilt_visits, visits.REBUILT_VISITS_SQL, 2, 0),
     "shop_ingest": (ingest.shop_ingest, ingest.SHOP_INGEST_SQL, 1, 0),
     "trade_ingest": (ingest.trade_ingest, ingest.TRADE_INGEST_SQL, 1, 0),
     "listings_ingest": (ingest.listings_ingest, ingest.LISTINGS_INGEST_SQL, 1, 0),
