@@ -406,6 +406,28 @@ def cumulative_welch(rows: DataFrame, unit: str, arm: str, ts: str, amount: Colu
     return welch_from_moments(m, ["day"], "two-sided")
 
 
+def sequential_test(units: DataFrame, arm: str, day: str, value: str, treatment: str, control: str, width: float = 100.0) -> DataFrame:
+    """Per day: units and mean value of both arms so far, and a p-value that stays valid when read every day.
+
+    A mixture sequential probability ratio test: differences are weighed by a normal distribution of variance ``width``, and the p-value
+    is the smallest one so far. ``units`` has one row a unit, with the day from which its value is final.
+    """
+    x, running = F.col(value).cast(MONEY), Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    arms = {"control": F.col(arm) == control, "test": F.col(arm) == treatment}
+    sums = {f"{s}_{name}": F.coalesce(F.sum(F.when(which, v)), F.lit(0)) for name, which in arms.items() for s, v in (("n", F.lit(1)), ("s", x), ("q", x * x))}
+    days = units.where(F.col(arm).isin(control, treatment)).groupBy(F.col(day).alias("day")).agg(*[v.alias(k) for k, v in sums.items()])
+    so_far = days.select("day", *[F.sum(k).over(running).alias(k) for k in sums])
+    mean = {k: safe_div(F.col(f"s_{k}"), F.col(f"n_{k}")) for k in arms}
+    spread = lambda k: (F.col(f"q_{k}") * F.col(f"n_{k}") - F.col(f"s_{k}") * F.col(f"s_{k}")).cast("double")
+    part = lambda k: F.when(F.col(f"n_{k}") >= 2, spread(k) / F.col(f"n_{k}") / F.col(f"n_{k}") / (F.col(f"n_{k}") - 1))
+    rows = so_far.select("day", *[F.col(f"n_{k}").cast("bigint").alias(f"{k}_users") for k in arms], *[m.alias(f"{k}_mean") for k, m in mean.items()],
+                         (mean["test"] - mean["control"]).alias("diff"), (part("control") + part("test")).alias("v"))
+    v, diff = F.col("v"), F.col("diff")
+    ratio = F.when(v > 0, F.sqrt((v + width) / v) * F.exp(-width / 2 * diff * diff / (v * (v + width))))
+    p = F.least(F.lit(1.0), F.coalesce(F.min(ratio).over(running), F.lit(1.0)))
+    return rows.withColumn("p_value", p).withColumn("significant", F.col("p_value") < 0.05).drop("v")
+
+
 def lift_columns(control: Column, treatment: Column):
     """Absolute lift (treatment - control) and relative lift as a fraction of control."""
     abs_lift = treatment - control

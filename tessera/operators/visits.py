@@ -17,6 +17,9 @@ from tessera.sources.store import write_table
 GAP = "29 minutes 59.999999 seconds"
 """Longest pause inside a visit: half an hour after an event, a new visit begins."""
 
+SLICE = 500
+"""Products of one user that a task pairs with the others."""
+
 
 def latest_mark(rows: DataFrame, key: str, at: str, order: Column, mark: str, current: bool) -> DataFrame:
     """``rows`` with column ``latest``: the greatest ``mark`` of the same key up to each row, in ascending ``order``.
@@ -166,3 +169,23 @@ def source_contribution(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     shares = orders.sparkSession.createDataFrame(rows, "utm_source string, removal_effect double, share double, orders double, revenue double")
     visits = join_null_safe(sessions.groupBy("utm_source").agg(F.count("*").alias("sessions")), shares, ["utm_source"], how="left")
     return visits.select("utm_source", "sessions", "removal_effect", "share", F.coalesce("orders", F.lit(0.0)).alias("orders"), F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
+
+
+def viewed_together(views: DataFrame, top: int) -> DataFrame:
+    """The ``top`` other products most viewed by the same users as each product, by cosine similarity.
+
+    ``views`` has distinct (user_id, product_name). A user with n products weighs 1 / n. Products of very active users are dealt over slices that are joined
+    with all of the user's products, so that no task pairs up all of them.
+    """
+    size = F.count("*").over(Window.partitionBy("user_id"))
+    known = views.select("user_id", "product_name", size.alias("n")).withColumn("slices", 1 + F.floor(F.col("n") / SLICE))
+    left = known.select("user_id", F.col("product_name").alias("a"), "n", F.pmod(F.xxhash64("product_name"), "slices").alias("slice"))
+    right = known.select("user_id", F.col("product_name").alias("b"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)).alias("slice"))
+    weight = F.sum(1 / F.col("n"))
+    pairs = left.join(right, ["user_id", "slice"]).where("a < b").groupBy("a", "b").agg(weight.alias("w"), F.count("*").alias("common_users")).where("common_users >= 2")
+    weights = known.groupBy("product_name").agg(weight.alias("w"))
+    near = pairs.join(weights.select(F.col("product_name").alias("a"), F.col("w").alias("wa")), "a").join(weights.select(F.col("product_name").alias("b"), F.col("w").alias("wb")), "b")
+    near = near.select("a", "b", F.round(F.col("w") / F.sqrt(F.col("wa") * F.col("wb")), 6).alias("similarity"), "common_users")
+    both = near.union(near.select("b", "a", "similarity", "common_users"))
+    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("similarity"), "b"))
+    return both.withColumn("position", place).where(F.col("position") <= top).select(F.col("a").alias("product_name"), "position", F.col("b").alias("other_product"), "similarity", "common_users")

@@ -9,6 +9,7 @@ from tessera.functions.dates import in_year, month_start
 from tessera.functions.numeric import safe_div
 from tessera.operators import economics as E
 from tessera.operators.activity import distinct_orders
+from tessera.operators.breaks import level_changes
 from tessera.sources import read_table
 from tessera.sources.store import write_table
 
@@ -205,6 +206,17 @@ def cohort_payback(spark: SparkSession, root: str) -> DataFrame:
     return E.cohort_payback(_costs(spark, root), users, distinct_orders(orders), f"{YEAR}-12-01", E.TAKE_RATE)
 
 
+def revenue_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Levels of daily revenue in 2024 per channel, and of all orders together (NULL channel)."""
+    orders = distinct_orders(read_table(spark, root, "shop_orders").where(in_year(F.col("order_date"), YEAR)))
+    users = _users(spark, root).select("user_id", "acq_channel", F.lit(True).alias("known"))
+    cents = F.sum(F.round(F.col("total_price") * 100).cast("long"))
+    daily = orders.join(users, "user_id", "left").groupBy("acq_channel", "known", F.to_date("order_date").alias("day")).agg(cents.alias("cents"))
+    series = users.select("acq_channel").distinct().join(daily.where("known"), "acq_channel", "left").select("acq_channel", "day", "cents")
+    total = daily.groupBy("day").agg(F.sum("cents").alias("cents")).select(F.lit(None).cast("string").alias("acq_channel"), "day", "cents")
+    return level_changes(series.unionByName(total), "acq_channel", f"{YEAR}-01-01", f"{YEAR}-12-31")
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 CHANNEL_DRILLDOWN_SQL = """

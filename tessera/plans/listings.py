@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import listings as L
+from tessera.operators.regression import least_squares
 from tessera.sources import read_table
 from tessera.sources.store import write_table
 
@@ -63,6 +65,25 @@ def listing_time_on_market(spark: SparkSession, root: str) -> DataFrame:
     return L.time_on_market(listings_enriched(spark, root), LAST_DAY)
 
 
+TRAITS = ["total_area", "rooms", "balcony", "ceiling_height", "floor", "is_apartment", "parks_around3000"]
+GAPS = ["rooms", "balcony", "ceiling_height", "parks_around3000"]
+"""Traits that are often missing, which may itself tell something."""
+
+
+def listing_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """What each trait of a town flat adds to the logarithms of its price per square metre and of its time on the market, per region."""
+    town = listings_enriched(spark, root).where(F.col("type") == "town")
+    price, days = F.ln("price_per_m2"), F.ln("days_exposition")
+    traits = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in TRAITS]
+    gaps = [F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in GAPS]
+    outcomes = F.array(F.struct(F.lit("price").alias("outcome"), price.alias("y"), F.lit(0.0).alias("ln_price_per_m2")), F.struct(F.lit("duration").alias("outcome"), days.alias("y"), price.alias("ln_price_per_m2")))
+    rows = town.select("region", *traits, *gaps, F.inline(outcomes))
+    finite = lambda c: F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) != float("inf"))
+    inputs = [*TRAITS, *[f"{c}_missing" for c in GAPS], "ln_price_per_m2"]
+    found = least_squares(rows.where(finite("y") & finite("ln_price_per_m2")), ["outcome", "region"], "y", inputs)
+    return found.where((F.col("outcome") == "duration") | (F.col("input") != "ln_price_per_m2")).withColumnRenamed("n", "listings")
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests as an
 # independent statement of what the listing reports return.
 

@@ -251,6 +251,17 @@ def scorecard_frame(abt: DataFrame) -> DataFrame:
                        (F.col("p_value") < ALPHA).alias("significant"))
 
 
+def deposit_sequential_test(spark: SparkSession, root: str) -> DataFrame:
+    """The onboarding experiment read every day: deposits of each user's first week, without false alarms from repeated looks."""
+    unit, week = ["ab_group", "user_id"], F.expr("INTERVAL 7 DAYS")
+    abt = read_table(spark, root, "trade_abt").where(F.col("ab_group").isin(TEST, CONTROL))
+    units = abt.groupBy(*unit).agg((F.min("first_ts") + week).alias("final"))
+    paid = abt.where(F.col("event_name").isin(DEPOSITS)).groupBy(*unit, "event_ts").agg(F.sum(F.col("amount").cast(X.MONEY)).alias("amount"))
+    amount = F.coalesce(F.sum(F.when(F.col("event_ts") < F.col("final"), F.col("amount"))), F.lit(0))
+    values = units.join(paid, unit, "left").groupBy(*unit, F.to_date("final").alias("day")).agg(amount.alias("value"))
+    return X.sequential_test(values, "ab_group", "day", "value", TEST, CONTROL)
+
+
 def deposit_experiment_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Check arm balance and contamination, then write and return the onboarding verdict."""
     abt = read_table(spark, root, "trade_abt")
@@ -373,3 +384,19 @@ WITH q AS (SELECT quantile_cont(amount, 0.05) AS a, quantile_cont(amount, 0.95)
 l AS (SELECT greatest(0, a - 1.5 * (b - a)) AS lo, b + 1.5 * (b - a) AS hi FROM q)
 SELECT h.* FROM trade_history h, l WHERE h.amount IS NULL OR (h.amount >= l.lo AND h.amount <= l.hi)
 """
+
+DEPOSIT_SEQUENTIAL_TEST_SQL = """
+WITH u AS (SELECT ab_group, user_id, min(first_ts) + INTERVAL 7 DAY AS final FROM trade_abt WHERE ab_group IN ('control', 'test') GROUP BY ALL),
+x AS (SELECT u.ab_group, CAST(final AS DATE) AS day, coalesce(sum(t.amount) FILTER (event_ts < final AND NOT isnan(t.amount)), 0) AS v
+  FROM u LEFT JOIN trade_abt t ON t.ab_group = u.ab_group AND t.user_id = u.user_id AND event_name IN ('first_deposit', 'second_deposit')
+  GROUP BY u.ab_group, u.user_id, final),
+d AS (SELECT DISTINCT day FROM x),
+m AS (SELECT d.day, count(v) FILTER (ab_group = 'control') AS control_users, count(v) FILTER (ab_group = 'test') AS test_users,
+    avg(v) FILTER (ab_group = 'control') AS control_mean, avg(v) FILTER (ab_group = 'test') AS test_mean,
+    var_samp(v) FILTER (ab_group = 'control') AS vc, var_samp(v) FILTER (ab_group = 'test') AS vt
+  FROM d JOIN x ON x.day <= d.day GROUP BY d.day),
+q AS (SELECT *, test_mean - control_mean AS diff, vc / control_users + vt / test_users AS v FROM m),
+r AS (SELECT *, CASE WHEN v > 0 THEN sqrt((v + 100) / v) * exp(-50 * diff * diff / (v * (v + 100))) END AS ratio FROM q),
+p AS (SELECT *, least(1.0, coalesce(min(ratio) OVER (ORDER BY day), 1.0)) AS p_value FROM r)
+SELECT day, control_users, test_users, control_mean, test_mean, diff, p_value, p_value < 0.05 AS significant FROM p
+"""

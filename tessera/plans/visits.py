@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.operators import propensity as P
 from tessera.operators import visits as V
 from tessera.operators.activity import distinct_orders
 from tessera.sources import read_table
@@ -12,6 +14,9 @@ from tessera.sources.store import write_table
 LEAST_SHARE = 0.01
 """Share of all sessions that has to follow a path."""
 
+LEARNED_MONTHS = ["2024-07-01", "2024-08-01", "2024-09-01", "2024-10-01", "2024-11-01", "2024-12-01"]
+SCORED_MONTH, NEXT_MONTH = "2025-01-01", "2025-02-01"
+
 
 def session_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Orders and revenue per traffic source and campaign of the latest visit before each order.
@@ -33,6 +38,29 @@ def source_contribution(spark: SparkSession, root: str) -> DataFrame:
     return V.source_contribution(distinct_orders(read_table(spark, root, "shop_orders")), read_table(spark, root, "shop_sessions"))
 
 
+def purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each user is to order in January 2025, learned from the second half of 2024.
+
+    Writes the ranking quality in that month, next to that of the number of earlier orders, as
+    ``purchase_propensity/ranking_quality``.
+    """
+    users, orders = read_table(spark, root, "shop_users"), read_table(spark, root, "shop_orders")
+    months = write_table(P.monthly_activity(read_table(spark, root, "shop_events"), orders, SCORED_MONTH), spark, "purchase_propensity", "months")
+    scores = write_table(P.order_scores(users, months, LEARNED_MONTHS, SCORED_MONTH), spark, "purchase_propensity", "scores")
+    day = F.col("order_date")
+    buyers = orders.where((day >= F.lit(SCORED_MONTH).cast("timestamp_ntz")) & (day < F.lit(NEXT_MONTH).cast("timestamp_ntz")))
+    counts = scores.select("user_id").join(months.groupBy("user_id").agg(F.sum("orders").alias("score")), "user_id", "left").fillna(0)
+    quality = [P.ranking_quality(s, buyers).withColumn("ranked_by", F.lit(name)) for name, s in (("score", scores), ("earlier_orders", counts))]
+    write_table(quality[0].unionByName(quality[1]), spark, "purchase_propensity", "ranking_quality")
+    return scores
+
+
+def products_viewed_together(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products that the same users view, for every product."""
+    views = read_table(spark, root, "shop_events").where((F.col("event_type") == "product_view") & F.col("product_name").isNotNull())
+    return V.viewed_together(views.select("user_id", "product_name").distinct(), 10)
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 SESSION_ATTRIBUTION_SQL = """
@@ -58,3 +86,14 @@ SELECT user_id, min(event_date) AS visit_start, max(event_date) AS visit_end, co
   max(coalesce(list_position(['page_view', 'product_view', 'product_click', 'add_to_cart', 'checkout_start', 'checkout_complete'], event_type), 0)) AS furthest_step
 FROM numbered GROUP BY user_id, visit
 """
+
+PRODUCTS_VIEWED_TOGETHER_SQL = """
+WITH v AS (SELECT DISTINCT user_id, product_name FROM shop_events WHERE event_type = 'product_view' AND product_name IS NOT NULL),
+w AS (SELECT *, 1.0::DOUBLE / count(*) OVER (PARTITION BY user_id) AS w FROM v),
+one AS (SELECT product_name, sum(w) AS w FROM w GROUP BY 1),
+two AS (SELECT a.product_name AS a, b.product_name AS b, sum(a.w) AS w, count(*) AS n
+  FROM w a JOIN w b ON a.user_id = b.user_id AND a.product_name <> b.product_name GROUP BY ALL HAVING count(*) >= 2),
+near AS (SELECT a, b, round(two.w / sqrt(x.w * y.w), 6) AS similarity, n FROM two JOIN one x ON x.product_name = a JOIN one y ON y.product_name = b),
+placed AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS position FROM near)
+SELECT a AS product_name, position, b AS other_product, similarity, n AS common_users FROM placed WHERE position <= 10
+"""

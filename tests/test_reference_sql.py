@@ -82,6 +82,8 @@ CASES = {
     "cohort_payback": (channels.cohort_payback, channels.COHORT_PAYBACK_SQL, 3, 1e-9),
     "session_attribution": (visits.session_attribution, visits.SESSION_ATTRIBUTION_SQL, 3, 1e-9),
     "rebuilt_visits": (streams.rebuilt_visits, visits.REBUILT_VISITS_SQL, 2, 0),
+    "products_viewed_together": (visits.products_viewed_together, visits.PRODUCTS_VIEWED_TOGETHER_SQL, 2, 1e-9),
+    "deposit_sequential_test": (trading.deposit_sequential_test, trading.DEPOSIT_SEQUENTIAL_TEST_SQL, 1, 1e-9),
     "shop_ingest": (ingest.shop_ingest, ingest.SHOP_INGEST_SQL, 1, 0),
     "trade_ingest": (ingest.trade_ingest, ingest.TRADE_INGEST_SQL, 1, 0),
     "listings_ingest": (ingest.listings_ingest, ingest.LISTINGS_INGEST_SQL, 1, 0),
