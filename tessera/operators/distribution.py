@@ -223,12 +223,12 @@ def box_stats(df: DataFrame, by: Sequence[str], col: str, extra: bool = True) ->
     """Box-plot numbers per group: n, interpolated quartiles, whiskers, outlier count.
 
     Whiskers are the furthest observed values inside [q1 - 1.5 IQR, q3 + 1.5 IQR].
-    The per-group quartiles are joined back to the values on the group key.
+    Values are counted once, and all numbers come from the distinct ones; a NULL group is a group like any other.
     """
     by = list(by)
     values = df.select(*by, F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    quart = exact_quantiles(values, by, "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    quart = join_null_safe(quart, values.groupBy(*by).agg(F.min("v").alias("min"), F.max("v").alias("max")), by)
+    counted = values.groupBy(*by, "v").agg(F.count("*").alias("w"))
+    quart = exact_quantiles(counted, by, "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], weight="w")
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = quart.select(
         *by,
@@ -237,12 +237,14 @@ def box_stats(df: DataFrame, by: Sequence[str], col: str, extra: bool = True) ->
     )
     inside = (F.col("v") >= F.col("lf")) & (F.col("v") <= F.col("uf"))
     whisk = (
-        values.join(fences, by, "inner")
+        join_null_safe(counted, fences, by)
         .groupBy(*by)
         .agg(
             F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),
             F.max(F.when(inside, F.col("v"))).alias("upper_whisker"),
-            F.count_if(~inside).cast("bigint").alias("outliers"),
+            F.coalesce(F.sum(F.when(~inside, F.col("w"))), F.lit(0)).cast("bigint").alias("outliers"),
+            F.min("v").alias("min"),
+            F.max("v").alias("max"),
         )
     )
     cols = [*by, "n", "q1", "median", "q3"]
@@ -251,7 +253,7 @@ def box_stats(df: DataFrame, by: Sequence[str], col: str, extra: bool = True) ->
     cols += ["lower_whisker", "upper_whisker", "outliers"]
     if extra:
         cols += ["min", "max"]
-    return quart.join(whisk, by, "inner").select(*cols)
+    return join_null_safe(quart, whisk, by).select(*cols)
 
 
 def quantile_fence_filter(

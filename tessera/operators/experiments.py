@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numeric import safe_div
 from tessera.functions.stats import chi2_sf, normal_sf, tail
+from tessera.operators.activity import distinct_orders
 from tessera.operators.distribution import exact_quantiles, value_range, values_at_ranks
 
 MONEY = "decimal(18,4)"
@@ -26,9 +27,9 @@ MONEY = "decimal(18,4)"
 
 def population(users: DataFrame, assignment: DataFrame, orders: DataFrame, start: str, end: str,
                user: str = "user_id", arm: str = "ab_group") -> DataFrame:
-    """Single-arm, known users registered in [start, end], with their order totals (any date).
+    """Single-arm, known users registered in [start, end], with the totals of their distinct orders (any date).
 
-    ``orders`` must hold one row per order.
+    Orders are reduced to enrolled users before anything is shuffled by order or summed.
     """
     single = (
         assignment.select(user, arm).distinct()
@@ -41,7 +42,8 @@ def population(users: DataFrame, assignment: DataFrame, orders: DataFrame, start
     enrolled = single.join(users.select(user, "registration_date"), user, "inner").where(
         (reg >= F.lit(start).cast("timestamp_ntz")) & (reg <= F.lit(end).cast("timestamp_ntz"))
     )
-    per_user = orders.groupBy(user).agg(
+    theirs = orders.select(user, "order_id", "order_date", "total_price").join(enrolled.select(user), user, "left_semi")
+    per_user = distinct_orders(theirs).groupBy(user).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum(F.col("total_price").cast("decimal(20,2)")).cast("double").alias("revenue"),
         F.min("order_date").alias("first_order_date"),
@@ -428,6 +430,30 @@ def sequential_test(units: DataFrame, arm: str, day: str, value: str, treatment:
     return rows.withColumn("p_value", p).withColumn("significant", F.col("p_value") < 0.05).drop("v")
 
 
+def metric_moments(rows: DataFrame, metric: str, arm: str, value: str, experiment: str, arms: Mapping[str, str], shares: Sequence[str] = ()) -> DataFrame:
+    """(experiment, metric, arm, n, value, variance) per metric and arm; the metrics in ``shares`` are of 0 and 1 and have the variance p * (1 - p)."""
+    name = F.create_map(*[F.lit(x) for pair in arms.items() for x in pair])[F.col(arm)]
+    v = F.col(value)
+    spread = F.when(F.col(metric).isin(list(shares)), F.var_pop(v)).otherwise(F.var_samp(v))
+    sums = rows.groupBy(F.col(metric).alias("metric"), name.alias("arm")).agg(F.count(v).alias("n"), F.avg(v).alias("value"), spread.alias("variance"))
+    return sums.select(F.lit(experiment).alias("experiment"), "metric", "arm", "n", "value", "variance")
+
+
+def detectable_effects(parts: DataFrame, metrics: Sequence[tuple[str, str, bool]]) -> DataFrame:
+    """Smallest effect that each metric could show with 5% significance and 80% power, next to the effect seen.
+
+    ``parts`` come from ``metric_moments`` with arms control and treated; ``metrics`` lists (experiment, metric, two-sided?), each of
+    which gets a row.
+    """
+    wanted = parts.sparkSession.createDataFrame([(e, m, 1.959964 if two else 1.644854) for e, m, two in metrics], "experiment string, metric string, z double")
+    of = lambda arm, c: F.max(F.when(F.col("arm") == arm, F.col(c)))
+    wide = parts.groupBy("experiment", "metric").agg(of("control", "n").alias("n_control"), of("treated", "n").alias("n_treated"), of("control", "value").alias("control"), of("treated", "value").alias("treated"), of("control", "variance").alias("v"))
+    rows = wanted.join(wide, ["experiment", "metric"], "left").fillna(0, ["n_control", "n_treated"])
+    n1, n2, v = F.col("n_control"), F.col("n_treated"), F.col("v")
+    rows = rows.withColumn("effect", F.col("treated") - F.col("control")).withColumn("mde", F.when((n1 > 0) & (n2 > 0) & (v > 0), (F.col("z") + 0.841621) * F.sqrt(v * (1 / n1 + 1 / n2))))
+    return rows.select("experiment", "metric", "n_control", "n_treated", "control", "effect", "mde", safe_div(F.col("mde"), F.col("control")).alias("relative_mde"), (F.abs("effect") >= F.col("mde")).alias("detectable"))
+
+
 def lift_columns(control: Column, treatment: Column):
     """Absolute lift (treatment - control) and relative lift as a fraction of control."""
     abs_lift = treatment - control

@@ -28,7 +28,7 @@ def population_frame(spark: SparkSession, root: str) -> DataFrame:
     return X.population(
         read_table(spark, root, "shop_users"),
         read_table(spark, root, "ab_assignment"),
-        distinct_orders(read_table(spark, root, "shop_orders")),
+        read_table(spark, root, "shop_orders"),
         START,
         END,
     )
@@ -40,18 +40,21 @@ def experiment_population(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _enrolled_orders(spark: SparkSession, root: str, pop: DataFrame) -> DataFrame:
-    o = distinct_orders(read_table(spark, root, "shop_orders")).select("user_id", "order_id", "total_price")
-    return o.join(pop.select("user_id", "ab_group"), "user_id", "inner")
+    o = read_table(spark, root, "shop_orders").select("user_id", "order_id", "total_price")
+    return distinct_orders(o.join(pop.select("user_id", "ab_group"), "user_id", "inner"))
 
 
 def _samples(spark: SparkSession, root: str, pop: DataFrame) -> DataFrame:
-    """Long frame (sample, ab_group, value): revenue per user, per buyer and per order."""
+    """Write and return the samples (sample, ab_group, value): revenue per user, per buyer and per order.
+
+    ``pop`` is the written population, so the raw tables are read once for it and the orders once more here.
+    """
     arpu = pop.select(F.lit("arpu").alias("sample"), "ab_group", F.col("revenue").alias("value"))
     arppu = pop.where(F.col("orders") > 0).select(
         F.lit("arppu").alias("sample"), "ab_group", F.col("revenue").alias("value"))
     aov = _enrolled_orders(spark, root, pop).select(
         F.lit("aov").alias("sample"), "ab_group", F.col("total_price").alias("value"))
-    return arpu.unionByName(arppu).unionByName(aov)
+    return write_table(arpu.unionByName(arppu).unionByName(aov), spark, "purchase_experiment", "samples")
 
 
 def arm_contamination(spark: SparkSession, root: str) -> DataFrame:
@@ -145,12 +148,12 @@ def _exact_tests(spark: SparkSession, root: str, pop: DataFrame) -> DataFrame:
 
 def revenue_mann_whitney_exact(spark: SparkSession, root: str) -> DataFrame:
     """Exact rank-sum tests for revenue per buyer and order value; a sample without buyers keeps its row."""
-    return _exact_tests(spark, root, population_frame(spark, root))
+    return _exact_tests(spark, root, experiment_population(spark, root))
 
 
 def experiment_box_stats(spark: SparkSession, root: str) -> DataFrame:
     """Box-plot numbers per arm for revenue per user, per buyer and per order."""
-    s = _samples(spark, root, population_frame(spark, root))
+    s = _samples(spark, root, experiment_population(spark, root))
     return D.box_stats(s, ["sample", "ab_group"], "value", extra=False)
 
 
@@ -217,6 +220,13 @@ def purchase_experiment_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return write_table(scorecard_frame(spark, root, pop), spark, "purchase_experiment", "scorecard")
 
 
+def effect_parts(spark: SparkSession, root: str) -> DataFrame:
+    """(experiment, metric, arm, n, value, variance) of the units behind each metric of the purchase experiment."""
+    pop = experiment_population(spark, root)
+    rows = _samples(spark, root, pop).unionByName(pop.select(F.lit("first_purchase").alias("sample"), "ab_group", (F.col("orders") > 0).cast("double").alias("value")))
+    return X.metric_moments(rows, "sample", "ab_group", "value", "purchase", {CONTROL: "control", TREATMENT: "treated"}, ["first_purchase"])
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
 
 EXPERIMENT_POPULATION_SQL = """

@@ -251,6 +251,15 @@ def scorecard_frame(abt: DataFrame) -> DataFrame:
                        (F.col("p_value") < ALPHA).alias("significant"))
 
 
+def effect_parts(spark: SparkSession, root: str) -> DataFrame:
+    """(experiment, metric, arm, n, value, variance) of the units behind each metric of the onboarding experiment."""
+    value = lambda name, who, v: F.struct(F.lit(name).alias("metric"), F.when(who, v.cast("double")).alias("value"))
+    metrics = [value("deposit_per_user", F.lit(True), F.col("deposit")), value("deposit_per_payer", F.col("payer"), F.col("amount_total"))]
+    metrics += [value(name, F.col(a), F.col(b)) for name, a, b in TRANSITIONS]
+    rows = experiment_units(read_table(spark, root, "trade_abt")).select("ab_group", F.inline(F.array(*metrics)))
+    return X.metric_moments(rows, "metric", "ab_group", "value", "onboarding", {CONTROL: "control", TEST: "treated"}, [t[0] for t in TRANSITIONS])
+
+
 def deposit_sequential_test(spark: SparkSession, root: str) -> DataFrame:
     """The onboarding experiment read every day: deposits of each user's first week, without false alarms from repeated looks."""
     unit, week = ["ab_group", "user_id"], F.expr("INTERVAL 7 DAYS")

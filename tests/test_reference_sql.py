@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.plans import channels, ingest, listings, marketplace, purchase_experiment, quality, trading, visits
+from tessera.plans import channels, customers, ingest, listings, marketplace, purchase_experiment, quality, trading, visits
 from tessera.streaming import jobs as streams
 from tests.compare import assert_same_rows, duck_rows
 
@@ -84,6 +84,8 @@ CASES = {
     "rebuilt_visits": (streams.rebuilt_visits, visits.REBUILT_VISITS_SQL, 2, 0),
     "products_viewed_together": (visits.products_viewed_together, visits.PRODUCTS_VIEWED_TOGETHER_SQL, 2, 1e-9),
     "deposit_sequential_test": (trading.deposit_sequential_test, trading.DEPOSIT_SEQUENTIAL_TEST_SQL, 1, 1e-9),
+    "customer_profile": (customers.customer_profile, customers.CUSTOMER_PROFILE_SQL, 1, 1e-9),
+    "experiment_sensitivity": (customers.experiment_sensitivity, customers.EXPERIMENT_SENSITIVITY_SQL, 2, 1e-9),
     "shop_ingest": (ingest.shop_ingest, ingest.SHOP_INGEST_SQL, 1, 0),
     "trade_ingest": (ingest.trade_ingest, ingest.TRADE_INGEST_SQL, 1, 0),
     "listings_ingest": (ingest.listings_ingest, ingest.LISTINGS_INGEST_SQL, 1, 0),
