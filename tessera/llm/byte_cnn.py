@@ -125,9 +125,9 @@ def train_language_model(sample: list[tuple[bytes, str]]) -> ByteCnn:
 
 
 def identify_language(docs: DataFrame, model: ByteCnn) -> DataFrame:
-    """(doc_id, lang_pred, score) for every whole text of ``docs`` (doc_id, text).
+    """(doc_id, lang_pred, score, two_shares) for every whole text of ``docs`` (doc_id, text).
 
-    ``lang_pred`` is the most probable label and ``score`` its probability. A text
+    ``lang_pred`` is the most probable label, ``score`` its probability, and ``two_shares`` how much of the text its two most frequent languages make up, window by window. A text
     that is NULL or has no letter gets ``und`` and 0. Equal texts get equal answers,
     ties go to the label first in the alphabet, and an empty table gives no rows.
     """
@@ -145,20 +145,23 @@ def identify_language(docs: DataFrame, model: ByteCnn) -> DataFrame:
             place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
             starts, ends = offsets[owner] + place * WINDOW, offsets[owner + 1]
             weight = np.minimum(ends - starts, WINDOW)[:, None] / np.maximum(sizes, 1)[owner][:, None]
-            total = np.zeros((len(text), len(net.labels)))
+            total, shares = np.zeros((2, len(text), len(net.labels)))
             for i in range(0, len(owner), BLOCK):
                 block = slice(i, i + BLOCK)
-                np.add.at(total, owner[block], net.logits(cut_windows(buffer, starts[block], ends[block]), tables) * weight[block])
+                logits = net.logits(cut_windows(buffer, starts[block], ends[block]), tables)
+                np.add.at(shares, owner[block], _softmax(logits) * weight[block])
+                np.add.at(total, owner[block], logits * weight[block])
             chance = _softmax(total) if len(text) else total
             letters = batch["letters"].to_numpy(zero_copy_only=False)
             best = chance.argmax(axis=1)
             names = np.where(letters, np.array(net.labels, object)[best], "und")
             score = np.where(letters, chance[np.arange(len(best)), best], 0.0)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(score)], names=["doc_id", "lang_pred", "score"])
+            two = np.sort(shares, axis=1)[:, -2:].sum(axis=1) * letters
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(score), pa.array(two)], names=["doc_id", "lang_pred", "score", "two_shares"])
 
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long"), text.rlike(r"\p{L}").alias("letters"), F.lower(text).cast("binary").alias("text"))
-    return rows.mapInArrow(scan, "doc_id long, lang_pred string, score double")
+    return rows.mapInArrow(scan, "doc_id long, lang_pred string, score double, two_shares double")
 
 
 def learn_languages(docs: DataFrame, per_label: int = SAMPLE) -> ByteCnn | None:

@@ -1,6 +1,6 @@
 """Removal of passages that a document shares with an earlier one, line by line.
 
-Documents that share a line are aligned with patience diff: lines that occur once in either text anchor
+Documents that share a rare line, or a whole run of lines, are aligned with patience diff: lines that occur once in either text anchor
 the alignment, and the gaps between anchors are aligned in turn; a gap without anchors gets an ordinary diff.
 Long passages that an alignment can't hold, as they are repeated or moved, are found as common blocks. Runs of
 such lines that are long enough are deleted from the later document. Lines are compared by 64-bit hashes, so only small
@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,7 @@ from pyspark.sql import functions as F
 from tessera.llm.storage import Workspace
 
 RARE = 8
-"""Documents with a line, up to which it is rare and all of them are compared with one another. A more
-frequent line has every holder compared with its first one."""
+"""Documents with a line, up to which it is rare and all of them are compared with one another."""
 WORDS = 40
 """Words that a run of repeated lines needs to be deleted."""
 
@@ -175,6 +175,27 @@ def long_runs(lines: Sequence[int], words: Sequence[int], least: int) -> list[in
     return out
 
 
+def run_keys(lines: pa.ListArray, words: pa.ListArray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, key) of the shortest runs of ``least`` words that start or end at each line; equal runs have equal keys.
+
+    Any longer passage is made up of such runs, so two texts that share it share their keys.
+    """
+    size = words.flatten().to_numpy()
+    kept = np.flatnonzero(size)
+    row = np.repeat(np.arange(len(lines)), np.diff(lines.offsets.to_numpy()))[kept]
+    line, before = lines.flatten().to_numpy()[kept].view(np.uint64), np.r_[0, np.cumsum(size[kept])]
+    first, last = np.searchsorted(row, row), np.searchsorted(row, row, "right")
+    at = np.arange(len(kept))
+    end = np.searchsorted(before, before[at] + least)
+    start = np.searchsorted(before, before[at + 1] - least, "right") - 1
+    forward, back = end <= last, start >= first
+    a, b = np.r_[at[forward], start[back]], np.r_[end[forward], at[back] + 1]
+    base = 0x9E3779B97F4A7C15
+    powers = lambda x: np.cumprod(np.r_[np.uint64(1), np.full(len(kept), x, np.uint64)])
+    sums = np.r_[np.uint64(0), np.cumsum(line * powers(base)[:-1])]
+    return row[a], ((sums[b] - sums[a]) * powers(pow(base, -1, 1 << 64))[a]).view(np.int64)
+
+
 def repeated_lines(docs: DataFrame, least_words: int = WORDS) -> DataFrame:
     """(doc_id, mark, removed): positions of lines to delete from the documents that repeat earlier ones.
 
@@ -187,12 +208,18 @@ def repeated_lines(docs: DataFrame, least_words: int = WORDS) -> DataFrame:
     coded = work.save(texts.select("doc", F.transform("x", lambda x: F.when(F.trim(x) == "", BLANK).otherwise(F.xxhash64(F.trim(x)))).alias("lines"), F.transform("x", size).alias("words")), "lines")
 
     held = coded.select("doc", F.explode(F.array_distinct(F.expr("filter(lines, (x, i) -> words[i] > 0)"))).alias("line")).distinct()
-    shared = held.groupBy("line").agg(F.min("doc").alias("first"), F.count("*").alias("holders")).where("holders > 1")
-    known = held.join(shared, "line")
-    frequent = known.where((F.col("holders") > RARE) & (F.col("doc") > F.col("first"))).select("doc", F.col("first").alias("earlier"))
-    rare = known.where(F.col("holders") <= RARE).groupBy("line").agg(F.array_sort(F.collect_list("doc")).alias("docs"))
+    shared = held.groupBy("line").agg(F.count("*").alias("holders")).where("holders > 1")
+    rare = held.join(shared.where(F.col("holders") <= RARE), "line").groupBy("line").agg(F.array_sort(F.collect_list("doc")).alias("docs"))
     rare = rare.select("docs", F.posexplode("docs").alias("n", "doc")).select("doc", F.explode(F.slice("docs", 1, F.col("n"))).alias("earlier"))
-    pairs = frequent.union(rare).distinct()
+
+    def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, keys = run_keys(batch["lines"], batch["words"], least_words)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(rows)), batch["mark"].take(pa.array(rows)), pa.array(keys)], names=["doc_id", "mark", "key"])
+
+    runs = coded.select("doc.*", "lines", "words").mapInArrow(key, "doc_id long, mark long, key long").select(F.struct("doc_id", "mark").alias("doc"), "key")
+    first_runs = runs.groupBy("key").agg(F.min("doc").alias("earlier"), F.max("doc").alias("last")).where(F.col("earlier") < F.col("last"))
+    pairs = runs.join(first_runs, "key").where(F.col("doc") > F.col("earlier")).select("doc", "earlier").union(rare).distinct()
 
     later = coded.select("doc", F.col("lines").alias("a"), "words")
     first = coded.select(F.col("doc").alias("earlier"), F.col("lines").alias("b"))
@@ -201,26 +228,20 @@ def repeated_lines(docs: DataFrame, least_words: int = WORDS) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared_lines(x.as_py(), y.as_py(), z.as_py(), least_words) for x, y, z in zip(batch["a"], batch["b"], batch["words"], strict=True)]
+            found = []
+            for a, b, words in zip(*(batch[c].to_pylist() for c in ("a", "b", "words")), strict=True):
+                found.append(long_runs(shared_lines(a, b, words, least_words), words, least_words))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["mark"], pa.array(found, pa.list_(pa.int32()))], names=["doc_id", "mark", "found"])
 
     aligned = meetings.select("doc.doc_id", "doc.mark", "a", "b", "words").mapInArrow(align, "doc_id long, mark long, found array<int>")
-    covered = aligned.groupBy("doc_id", "mark").agg(F.array_distinct(F.flatten(F.collect_set("found"))).alias("found"))
-
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs = [long_runs(x.as_py(), y.as_py(), least_words) for x, y in zip(batch["found"], batch["words"], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["mark"], pa.array(runs, pa.list_(pa.int32()))], names=["doc_id", "mark", "removed"])
-
-    sized = covered.join(distinct_later.select("doc.doc_id", "doc.mark", "words"), ["doc_id", "mark"])
-    removed = sized.mapInArrow(select, "doc_id long, mark long, removed array<int>").where(F.size("removed") > 0)
-    return work.save(removed, "removed")
+    found = aligned.where(F.size("found") > 0).groupBy("doc_id", "mark")
+    return work.save(found.agg(F.array_distinct(F.flatten(F.collect_set("found"))).alias("removed")), "removed")
 
 
 def remove_repeated_lines(docs: DataFrame, least_words: int = WORDS) -> DataFrame:
     """The documents with their columns, less the lines that repeat an earlier document, and ``removed_lines``.
 
-    A run of repeated lines goes if it has ``least_words`` words, so short lines that many texts
+    A run of lines goes if one earlier document has it and it has ``least_words`` words, so short lines that many texts
     happen to share stay. The document with the smallest doc_id keeps a passage. A text
     that is all repetition becomes empty; its row stays.
 
@@ -229,5 +250,7 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = WORDS) -> DataFram
     """
     gone = repeated_lines(docs, least_words).select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"), F.col("removed").alias("_removed"))
     joined = docs.join(gone.hint("merge"), (docs["doc_id"] == gone["_id"]) & (F.xxhash64(docs["text"]) == gone["_mark"]), "left")
-    kept = F.expr("array_join(filter(split(text, '\n'), (x, i) -> not array_contains(_removed, i)), '\n')")
-    return joined.withColumns({"text": F.when(F.col("_removed").isNull(), F.col("text")).otherwise(kept), "removed_lines": F.coalesce(F.size("_removed"), F.lit(0))}).drop("_id", "_mark", "_removed")
+    removed = gone["_removed"]
+    kept = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda x, i: ~F.array_contains(removed, i)), "\n")
+    text = F.when(removed.isNull(), docs["text"]).otherwise(kept).alias("text")
+    return joined.select(*[text if c == "text" else docs[c] for c in docs.columns if c != "removed_lines"], F.coalesce(F.size(removed), F.lit(0)).alias("removed_lines"))

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -149,6 +150,41 @@ def test_repeated_passages_go_from_later_documents_only(spark):
     assert found[33].text == "" and found[33].removed_lines == 2
 
 
+@pytest.mark.parametrize("copies", [3, 12])
+def test_passages_of_known_lines_go_however_frequent(spark, copies):
+    rng = random.Random(14)
+    line = lambda n: " ".join(rng.choice(WORDS) + str(rng.randint(0, 999)) for _ in range(n))
+    passage, own = [line(12) for _ in range(4)], [line(15) for _ in range(60)]
+    # Earlier documents have the passage's lines one by one, in another order.
+    single = ["\n".join([own[i], x, own[i + 10]]) for i, x in enumerate(reversed(passage))]
+    texts = [*single, *["\n".join([own[20 + i], *passage, own[40 + i]]) for i in range(copies)]]
+    found = {r.doc_id: r.text for r in line_alignment.remove_repeated_lines(table(spark, texts)).collect()}
+    assert all(found[i] == texts[i] for i in range(5))
+    assert all(found[5 + i] == f"{own[21 + i]}\n{own[41 + i]}" for i in range(copies - 1))
+
+
+def test_lines_from_several_documents_stay(spark):
+    rng = random.Random(15)
+    lines = [" ".join(rng.choice(WORDS) + str(rng.randint(0, 999)) for _ in range(8)) for _ in range(6)]
+    texts = [f"{x}\nown line {i}" for i, x in enumerate(lines)] + ["\n".join(lines)]
+    # The table has a further column named like one that the operator joins with.
+    docs = table(spark, texts).withColumn("_id", F.lit(1))
+    found = {r.doc_id: r.text for r in line_alignment.remove_repeated_lines(docs).collect()}
+    assert found == dict(enumerate(texts))
+
+
+def test_run_keys_find_all_shared_passages():
+    rng = random.Random(16)
+    for _ in range(200):
+        texts = [[rng.randint(1, 4) for _ in range(rng.randint(0, 12))] for _ in range(3)]
+        words = [[x * 3 for x in t] for t in texts]
+        rows, keys = line_alignment.run_keys(pa.array(texts, pa.list_(pa.int64())), pa.array(words, pa.list_(pa.int32())), 15)
+        runs = lambda t: {tuple(t[i:j]) for i in range(len(t)) for j in range(i + 1, len(t) + 1) if 3 * sum(t[i:j]) >= 15}
+        for i in range(3):
+            for j in range(3):
+                assert bool(runs(texts[i]) & runs(texts[j])) == bool(set(keys[rows == i]) & set(keys[rows == j]))
+
+
 def test_shards_are_balanced_weighted_and_stable(spark, odd_texts):
     rows = rendezvous.shard_documents(table(spark, odd_texts * 300), [1.0, 1.0, 2.0, 0.0]).collect()
     counts = np.bincount([r.shard for r in rows], minlength=4)
