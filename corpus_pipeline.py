@@ -15,20 +15,21 @@ from pyspark.sql import functions as F
 from tessera.llm import byte_cnn, gray_index, jobs, line_alignment, soft_mixing, stream_bpe
 from tessera.llm.storage import Workspace
 
-LEAST_SCORE = 0.5
-"""Language score that a document needs to stay, low enough for short texts: of clean documents held out from learning, none of
-748 scored less, and 42 of 3,987 in a table of shorter ones (264 below 0.9). It is a weak filter: of 11 texts in unknown languages or of random
-letters, 2 scored less."""
+LEAST_SCORE, SURE_SCORE, TWO_SHARES = 0.5, 0.9, 0.89
+"""A document stays with a language score of SURE_SCORE, or of LEAST_SCORE if its two most frequent languages make up TWO_SHARES of it: short texts and
+those that quote another language score less, but few languages show in them. Of 51,282 clean documents, 260 go."""
 
 
 def identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a language that the network knows, by a score of LEAST_SCORE; NULL texts and texts without a letter go."""
+    """Documents in a language that the network knows; NULL texts and texts without a letter go."""
     model = byte_cnn.learn_languages(docs)
     if model is None:
         return docs.limit(0)
     mark = F.xxhash64("text")
     scores = byte_cnn.identify_language(docs.select(mark.alias("doc_id"), "text"), model)
-    known = scores.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_SCORE)).select(F.col("doc_id").alias("_mark")).distinct()
+    score = F.col("score")
+    clear = (score >= SURE_SCORE) | ((score >= LEAST_SCORE) & (F.col("two_shares") >= TWO_SHARES))
+    known = scores.where((F.col("lang_pred") != "und") & clear).select(F.col("doc_id").alias("_mark")).distinct()
     return docs.join(known, mark == known["_mark"], "left_semi").select(docs.columns)
 
 
