@@ -26,7 +26,7 @@ KEPT = 0.5
 """Share of the probability that a state gives to the words seen after it; the rest is left to the state its failure arc leads to."""
 BUCKET = 2_000_000
 """Tokens for each bucket of n-grams."""
-BLOCK = 2 << 20
+BLOCK = 1 << 20
 """Bytes of text in a block; a longer text is a block of its own."""
 
 START, END = np.uint64(0x2545F4914F6CDD1D), np.uint64(0x9E3779B97F4A7C15)
@@ -59,6 +59,7 @@ class _Grams:
     """The n-grams of a block: for each length the distinct ones, and which of them ends at each place.
 
     Every text begins with a place for its start, from which n-grams may begin; ``at`` is -1 where an n-gram would reach further back.
+    Keys have 56 bits, of which the last two tell words from starts and longer n-grams.
     """
 
     def __init__(self, row: dict[str, pa.Scalar], order: int):
@@ -77,7 +78,7 @@ class _Grams:
                 key = (key ^ (key >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
                 key ^= key >> np.uint64(29)
             places = np.flatnonzero(age >= k)
-            distinct, first, at = np.unique(key[places] >> np.uint64(2), return_index=True, return_inverse=True)
+            distinct, first, at = np.unique(key[places] >> np.uint64(10), return_index=True, return_inverse=True)
             self.keys.append(distinct << np.uint64(2) | np.uint64(min(k, 1)))
             self.first.append(places[first])
             self.at.append(np.full(len(word), -1))
@@ -85,21 +86,20 @@ class _Grams:
         self.keys[0][self.at[0][self.starts]] |= np.uint64(2)
 
     def by_bucket(self, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """All keys, their order by bucket, the buckets that have some, and where each of these begins in the order."""
+        """All keys, their ascending order, the buckets that have some, and where each of these begins in the order."""
         keys = np.concatenate(self.keys)
-        bucket = (keys >> np.uint64(2)) % np.uint64(buckets)
-        order = np.argsort(bucket, kind="stable")
-        return keys, order, *np.unique(bucket[order], return_index=True)
+        order = np.argsort(keys, kind="stable")
+        return keys, order, *np.unique((keys[order] >> np.uint64(24)) * np.uint64(buckets) >> np.uint64(32), return_index=True)
 
 
 def _total(group: pa.Table) -> pa.Table:
     """Sums the counts of equal keys in a bucket, and returns them in the order in which each block sent its keys."""
-    keys, counts = group["keys"].combine_chunks(), np.concatenate([_unpack(c) for c in group["counts"]])
-    distinct, at = np.unique(keys.flatten().to_numpy().view(np.uint64), return_inverse=True)
+    keys, counts = [_unpack(k) for k in group["keys"]], np.concatenate([_unpack(c) for c in group["counts"]])
+    distinct, at = np.unique(np.concatenate(keys).view(np.uint64), return_inverse=True)
     sums = np.bincount(at, counts, len(distinct)).astype(np.int64)
     words = sums[distinct & np.uint64(3) == 0]
     once = np.arange(len(group)) == 0
-    totals = [_pack(x) for x in np.split(sums[at], np.cumsum(keys.value_lengths().to_numpy())[:-1])]
+    totals = [_pack(x) for x in np.split(sums[at], np.cumsum([len(k) for k in keys])[:-1])]
     columns = [group["bucket"], group["block"], pa.array(totals), pa.array(once * (words > 0).sum()), pa.array(once * words.sum())]
     return pa.Table.from_arrays(columns, names=["bucket", "block", "totals", "words", "tokens"])
 
@@ -175,12 +175,11 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
                 grams = _Grams({k: batch[k][i] for k in ("learned", "ends", "codes", "words")}, order)
                 counts = np.concatenate([np.bincount(at[grams.learned & (at >= 0)], minlength=len(keys)) for at, keys in zip(grams.at, grams.keys, strict=True)])
                 keys, by_bucket, used, begins = grams.by_bucket(buckets)
-                lists = pa.ListArray.from_arrays(pa.array(np.r_[begins, len(keys)].astype(np.int32)), pa.array(keys.view(np.int64)[by_bucket]))
-                packed = [_pack(x) for x in np.split(counts[by_bucket], begins[1:])]
-                columns = [pa.array(used.astype(np.int64)), pa.array([batch["block"][i].as_py()] * len(used)), lists, pa.array(packed)]
+                packed = [pa.array([_pack(part) for part in np.split(x[by_bucket], begins[1:])]) for x in (keys, counts)]
+                columns = [pa.array(used.astype(np.int64)), pa.array([batch["block"][i].as_py()] * len(used)), *packed]
                 yield pa.RecordBatch.from_arrays(columns, names=["bucket", "block", "keys", "counts"])
 
-    sent = blocks.drop("doc_id").mapInArrow(count, "bucket long, block long, keys array<long>, counts binary")
+    sent = blocks.drop("doc_id").mapInArrow(count, "bucket long, block long, keys binary, counts binary")
     totals = work.save(sent.groupBy("bucket").applyInArrow(_total, "bucket long, block long, totals binary, words long, tokens long"), "totals")
     words, tokens = (x or 0 for x in totals.agg(F.sum("words"), F.sum("tokens")).first())
 
