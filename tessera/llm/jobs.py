@@ -72,10 +72,10 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
-    """Language of every document; a quarter of them is held out from learning."""
+    """Language of every document; a quarter of them is held out from learning. Without labels to learn from, all are ``und`` with score 0."""
     docs = _table(spark, root, "documents").select("doc_id", "text", "lang")
     model = byte_cnn.learn_languages(docs.where(_remainder("doc_id", 4) != 2))
-    found = byte_cnn.identify_language(docs, model)
+    found = byte_cnn.identify_language(docs, model) if model else docs.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     return found.select("doc_id", (_remainder("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
 
 

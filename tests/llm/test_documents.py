@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
-from tessera.llm import byte_cnn, gray_index, line_alignment, quality, rendezvous, soft_mixing
+from tessera.llm import byte_cnn, gray_index, jobs, line_alignment, quality, rendezvous, soft_mixing
 from tessera.llm.components import connected_components
 from tessera.llm.storage import Workspace
 
@@ -212,6 +212,12 @@ def test_languages_are_learned_from_bytes(spark, odd_texts):
     assert byte_cnn.learn_languages(docs.where("lang is null")) is None
 
 
+@pytest.mark.parametrize("rows", [[], [(1, "some text", None), (2, None, "en")]])
+def test_languages_without_labels(spark, tmp_path, rows):
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert [(r.lang_pred, r.score) for r in jobs.document_languages(spark, str(tmp_path)).collect()] == [("und", 0.0)] * len(rows)
+
+
 def test_texts_in_no_known_language_go(spark):
     rng = random.Random(13)
     syllables = {"xx": ["ka", "to", "mi", "ru"], "yy": ["schl", "ung", "ei", "pf"], "zz": ["ção", "lh", "ões", "qu"]}
