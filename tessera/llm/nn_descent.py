@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components, spanning_links
 from tessera.llm.storage import Workspace
-from tessera.llm.vectors import cosines, matrix, usable_vectors
+from tessera.llm.vectors import checked_vectors, cosines, matrix
 
 NEIGHBOURS = 12
 TREES = 4
@@ -124,7 +124,7 @@ def descend(lists: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
 
 def audit(nodes: DataFrame, threshold: float) -> DataFrame:
     """(a, b): all links of a repeatable sample of AUDITED vectors, by comparing them with every vector."""
-    sample = nodes.select("node", "vector").orderBy(F.xxhash64("node", F.lit("audit")), "node").limit(AUDITED).collect()
+    sample = nodes.select("node", "vector").orderBy("mark", "mark2").limit(AUDITED).collect()
     ids, x = np.array([r[0] for r in sample], np.int64), np.array([r[1] for r in sample], np.float32)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,29 +142,32 @@ def exact_links(groups: DataFrame, threshold: float) -> DataFrame:
     """Compare all members of each group (component, node, copies, vector) exactly.
 
     Returns (node, other, copies): for each node how many rows it is linked to in a block, and one link to another node.
-    Groups are split into blocks of about BLOCK members, and pairs of blocks are dealt to tasks.
+    Groups are split into blocks of about BLOCK members. Each pair of blocks is compared once, under a key of its own, so
+    that many tasks share a large group.
     """
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     salted = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    blocks = salted.groupBy("component", "block").agg(F.collect_list(F.struct("node", "copies", "vector")).alias("rows"))
-    pairs = blocks.select("component", F.col("rows").alias("a")).join(blocks.select("component", F.col("rows").alias("b")), "component")
+    blocks = salted.groupBy("component", "blocks", "block").agg(F.collect_list(F.struct("node", "copies", "vector")).alias("rows"))
+    first = blocks.select("component", F.col("block").alias("i"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("j"), F.col("rows").alias("a"))
+    second = blocks.select("component", F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("i"), F.col("block").alias("j"), F.col("rows").alias("b"))
+    pairs = first.join(second, ["component", "i", "j"]).select("a", "b", (F.col("i") == F.col("j")).alias("same"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for left, right in zip(batch["a"], batch["b"], strict=True):
+            for left, right, same in zip(batch["a"], batch["b"], batch["same"].to_pylist(), strict=True):
                 a, b = left.values, right.values
                 near = cosines(matrix(a.field("vector"), len(a)), matrix(b.field("vector"), len(b))) >= threshold
                 own, other = a.field("node").to_numpy(), b.field("node").to_numpy()
                 near &= own[:, None] != other
-                linked = near.any(axis=1)
                 i, j = np.nonzero(near)
                 node, root = spanning_links(own[i], other[j])
-                counts = (near @ b.field("copies").to_numpy())[linked]
-                none = lambda n, kind: pa.nulls(n, kind)
-                yield pa.RecordBatch.from_arrays([pa.array(own[linked]), none(len(counts), pa.int64()), pa.array(counts, pa.int64())], names=["node", "other", "copies"])
-                yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(root), none(len(node), pa.int64())], names=["node", "other", "copies"])
+                for ids, links, copies in [(own, near, b)] if same else [(own, near, b), (other, near.T, a)]:
+                    counts = links @ copies.field("copies").to_numpy()
+                    linked = counts > 0
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.nulls(linked.sum(), pa.int64()), pa.array(counts[linked], pa.int64())], names=["node", "other", "copies"])
+                yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(root), pa.nulls(len(node), pa.int64())], names=["node", "other", "copies"])
 
-    return pairs.select("a", "b").mapInArrow(compare, "node long, other long, copies long")
+    return pairs.mapInArrow(compare, "node long, other long, copies long")
 
 
 def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.95) -> DataFrame:
@@ -174,20 +177,23 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.95) -> DataFram
     itself included) and kept (whether it is that one). Equal vectors enter the search once.
 
     Vectors that are NULL, zero, of odd length, or hold NULL or non-finite components link with nothing. Further
-    columns are ignored; an empty table gives no rows; a vec_id that comes twice counts as two vectors.
+    columns are ignored; an empty table gives no rows; a vec_id that comes twice counts as two vectors. Vectors without
+    a vec_id are linked like any others, but give no group its component_id: it is NULL if no member has an id.
     Raises ``RuntimeError`` if the search misses links of more than one in a hundred audited vectors to the end.
     """
     work = Workspace(rows.sparkSession, "near-vectors")
     marks = F.xxhash64("vector").alias("mark"), F.hash("vector").alias("mark2")
-    usable = work.save(usable_vectors(rows).select("vec_id", "vector", *marks), "usable")
-    classes = usable.groupBy("mark", "mark2").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+    every = checked_vectors(rows)
+    usable = work.save(every.where("vector is not null").select("vec_id", "vector", *marks), "usable")
+    classes = usable.groupBy("mark", "mark2").agg(F.min("vec_id").alias("lowest"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
 
     def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 yield pa.RecordBatch.from_arrays([*batch.columns, _halves(matrix(batch["vector"], len(batch)))], names=[*batch.schema.names, "half"])
 
-    nodes = work.save(classes.mapInArrow(halve, "mark long, mark2 int, node long, copies long, vector array<float>, half binary"), "nodes")
+    halved = classes.mapInArrow(halve, "mark long, mark2 int, lowest long, copies long, vector array<float>, half binary")
+    nodes = work.save(halved.withColumn("node", F.monotonically_increasing_id()), "nodes")
     count, length = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
     truth = work.save(audit(nodes, threshold), "audit")
     grouped = nodes.select("node", F.col("node").alias("group"), "half")
@@ -221,8 +227,9 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.95) -> DataFram
     found = work.save(exact_links(members.select("component", "node", "copies", "vector"), threshold), "links")
     links = found.groupBy("node").agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("links"))
     chained = connected_components(found.where("other is not null").select(F.col("node").alias("a"), F.col("other").alias("b")), work, "exact")
-    of_class = nodes.select("mark", "mark2", "node", "copies").join(links, "node", "left").join(chained, "node", "left")
-    of_class = of_class.select("mark", "mark2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id"))
+    of_class = nodes.select("mark", "mark2", "lowest", "node", "copies").join(links, "node", "left").join(chained, "node", "left")
+    of_class = of_class.select("mark", "mark2", "lowest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("root"))
+    of_class = of_class.join(of_class.groupBy("root").agg(F.min("lowest").alias("component_id")), "root")
     linked = usable.select("vec_id", "mark", "mark2").join(of_class, ["mark", "mark2"]).select("vec_id", "n_links", "component_id")
-    alone = rows.select(F.col("vec_id").cast("long")).join(usable.select("vec_id"), "vec_id", "left_anti").select("vec_id", F.lit(0).cast("long"), "vec_id")
-    return linked.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    alone = every.where("vector is null").select("vec_id", F.lit(0).cast("long"), "vec_id")
+    return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

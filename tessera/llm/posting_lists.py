@@ -150,7 +150,10 @@ def _pointed(x: np.ndarray, longest: float) -> np.ndarray:
 
 
 def best_products(queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> list[list[dict]]:
-    """For each query its ``k`` largest products with other rows, ties to the smaller id; ``less`` is the negative product."""
+    """For each query its ``k`` largest products with other rows, ties to the smaller id; ``less`` is the negative product. Repeated rows count once."""
+    if len(np.unique(ids)) < len(ids):
+        once = list({(i, v.tobytes()): at for at, (i, v) in enumerate(zip(ids.tolist(), x, strict=True))}.values())
+        ids, x = ids[once], x[once]
     order = np.argsort(ids, kind="stable")
     ids, less = ids[order], -products(queries, x[order])
     less[query_ids[:, None] == ids] = np.inf
@@ -224,8 +227,8 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20) -> Data
     Returns query_id, rank (from 1), vec_id and score, the inner product in double precision; ties go to the smaller
     vec_id, and a query is no neighbour of its own id. With fewer than ``k`` other vectors all are returned.
 
-    Vectors that are NULL, zero, of odd length, or hold NULL or non-finite components take no part. Further columns are
-    ignored; empty tables give no rows.
+    Vectors that are NULL, zero, of odd length, or hold NULL or non-finite components take no part, nor do rows without a
+    vec_id. Repeated rows count once. Further columns are ignored; empty tables give no rows.
     """
     work = Workspace(rows.sparkSession, "posting-lists")
     vectors = work.save(usable_vectors(rows), "vectors")
@@ -264,9 +267,14 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20) -> Data
         """Lists as blocks of about ``most`` vectors."""
         parts = F.broadcast(filed.groupBy("list").agg(F.ceil(F.count("*") / most).alias("parts")))
         salted = filed.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")))
-        return salted.groupBy("list", "part").agg(F.collect_list(F.struct("vec_id", "vector")).alias(name)).drop("part")
-
-    meetings = blocks(work.save(routed, "routed"), QUERY_BLOCK, "queries").join(blocks(filed, BLOCK, "entries"), "list")
+        return salted.groupBy("list", "parts", "part").agg(F.collect_list(F.struct("vec_id", "vector")).alias(name))
+
+    # The queries of a list go to each of its blocks, which have keys of their own: many tasks share a long list.
+    entries = blocks(filed, BLOCK, "entries").select("list", "part", "entries")
+    parts = F.broadcast(filed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("parts")))
+    asked = blocks(work.save(routed, "routed"), QUERY_BLOCK, "queries").select("list", "queries").join(parts, "list")
+    asked = asked.select("list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "queries")
+    meetings = asked.join(entries, ["list", "part"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

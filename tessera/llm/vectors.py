@@ -8,17 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable_vectors(rows: DataFrame) -> DataFrame:
-    """(vec_id, vector) of the rows (vec_id, embedding) whose vector can be compared.
+def checked_vectors(rows: DataFrame) -> DataFrame:
+    """(vec_id, vector) of all rows (vec_id, embedding); ``vector`` is NULL where it can't be compared.
 
-    Left out are vectors that are NULL or zero, hold NULL or non-finite components, or have another
+    That holds for vectors that are NULL or zero, hold NULL or non-finite components, or have another
     length than most.
     """
     vector = F.col("embedding").cast("array<float>")
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
-    good = rows.select(F.col("vec_id").cast("long"), vector.alias("vector")).where(F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
-    length = good.agg(F.mode(F.size("vector"), True)).first()[0]
-    return good.where(F.size("vector") == (length or 0))
+    every = rows.select(F.col("vec_id").cast("long"), vector.alias("vector"))
+    good = F.forall("vector", finite) & F.exists("vector", lambda x: x != 0)
+    length = every.where(good).agg(F.mode(F.size("vector"), True)).first()[0]
+    return every.select("vec_id", F.when(good & (F.size("vector") == (length or 0)), F.col("vector")).alias("vector"))
+
+
+def usable_vectors(rows: DataFrame) -> DataFrame:
+    """(vec_id, vector) of the rows (vec_id, embedding) that have an id and a vector that can be compared."""
+    return checked_vectors(rows).where("vec_id is not null and vector is not null")
 
 
 def matrix(column: pa.Array, rows: int) -> np.ndarray:

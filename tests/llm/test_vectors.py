@@ -40,6 +40,32 @@ def test_few_vectors_are_all_returned(spark):
     assert posting_lists.nearest_neighbours(docs.limit(0), docs, 20).count() == 0
 
 
+def test_vectors_without_ids_and_repeated_rows(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(30, 16)).astype(np.float32).tolist()
+    rows = [(i, v) for i, v in enumerate(x)] + [(None, x[0]), *[(3, x[3])] * 40, (5, None), (None, None), (7, x[8])]
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = posting_lists.nearest_neighbours(docs, docs.where("vec_id % 10 = 0 or vec_id is null"), 20).toPandas()
+    assert set(found.query_id) == {0, 10, 20} and (found.groupby("query_id").size() == 20).all() and found.vec_id.notna().all()
+    linked = [tuple(r) for r in nn_descent.near_duplicate_vectors(docs).select("vec_id", "n_links", "component_id", "kept").collect()]
+    expected = [(i, {0: 1, 3: 40, 8: 1}.get(i, 0), 7 if i == 8 else i, i != 8) for i in range(30)]
+    expected += [(None, 1, 0, False), *[(3, 40, 3, True)] * 40, (5, 0, 5, True), (None, 0, None, True), (7, 1, 7, True)]
+    assert sorted(linked, key=str) == sorted(expected, key=str)
+
+
+def test_large_groups_are_compared_under_many_keys(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "BLOCK", 16)
+    rng = np.random.default_rng(5)
+    x = (rng.normal(size=16) + rng.normal(size=(300, 16)) * 0.22).astype(np.float32)
+    groups = spark.createDataFrame([(0, i, 1 + i % 3, v.tolist()) for i, v in enumerate(x)], "component long, node long, copies long, vector array<float>")
+    found = nn_descent.exact_links(groups, 0.95).groupBy("node").sum("copies").where("`sum(copies)` > 0").collect()
+    unit = x.astype(np.float64) / np.linalg.norm(x.astype(np.float64), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    np.fill_diagonal(linked, False)
+    counts = linked @ (1 + np.arange(300) % 3)
+    assert dict(map(tuple, found)) == {i: n for i, n in enumerate(counts.tolist()) if n} and 0 < linked.mean() < 0.99
+
+
 def links_by_brute_force(x):
     """Number of links and smallest reachable vector of each vector."""
     unit = x.astype(np.float64) / np.linalg.norm(x.astype(np.float64), axis=1, keepdims=True)
