@@ -1,6 +1,6 @@
 """Token ids of documents in ORC files.
 
-Files hold documents in ascending id order, with their number of ids in a column of its own. ORC stores the ids run-length encoded in stripes that
+Files hold documents in ascending id order, with their position and number of ids in columns of their own. ORC stores the ids run-length encoded in stripes that
 tasks read in parallel, with a row index and Bloom filters on doc_id, so that a reader of
 a few documents skips the stripes and row groups without them.
 """
@@ -93,16 +93,17 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, path: str) -> None:
-    """Encode ``docs`` (doc_id, text) and write (doc_id, ids, n_tokens) to ORC files at the new folder ``path``.
+    """Encode ``docs`` (doc_id, text) and write (doc_id, ids, n_tokens, position) to ORC files at the new folder ``path``.
 
-    Ranges of doc_id go to one file each, in ascending order. Repeated rows are written as often as they come.
+    Ranges of doc_id go to one file each, in ascending order. Repeated rows are written as often as they come,
+    and documents without an id come first. ``position`` rises from row to row and from file to file.
     """
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     options = {
         "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.row.index.stride": str(INDEX_ROWS),
         "orc.stripe.size": str(STRIPE), "compression": "snappy",
     }
-    encode_documents(ordered, tokenizer).withColumn("n_tokens", F.size("ids")).write.options(**options).orc(path)
+    encode_documents(ordered, tokenizer).select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.monotonically_increasing_id().alias("position")).write.options(**options).orc(path)
 
 
 def read_tokens(spark: SparkSession, path: str, doc_ids: Iterable[int] | None = None) -> DataFrame:
@@ -123,14 +124,15 @@ def token_offsets(spark: SparkSession, path: str) -> DataFrame:
             lists = batch["ids"]
             bounds, ids = lists.offsets.to_numpy(), np.ascontiguousarray(lists.values.to_numpy(), "<i4")
             crc = [zlib.crc32(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch["file"], batch["doc_id"], pa.array(np.diff(bounds).astype(np.int64)), pa.array(crc, pa.int64())], names=["file", "doc_id", "n_tokens", "ids_crc32"])
+            yield pa.RecordBatch.from_arrays([batch["file"], batch["position"], batch["doc_id"], pa.array(np.diff(bounds).astype(np.int64)), pa.array(crc, pa.int64())], names=["file", "position", "doc_id", "n_tokens", "ids_crc32"])
 
-    rows = read_tokens(spark, path).select(F.col("_metadata.file_name").alias("file"), "doc_id", "ids")
-    rows = rows.mapInArrow(sums, "file string, doc_id long, n_tokens long, ids_crc32 long")
-    sizes = spark.read.schema("doc_id long, n_tokens int").orc(path).select(F.col("_metadata.file_name").alias("file"), "doc_id", "n_tokens")
-    files = sizes.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("total"))
+    file = F.col("_metadata.file_name").alias("file")
+    rows = spark.read.schema("doc_id long, ids array<int>, position long").orc(path).select(file, "position", "doc_id", "ids")
+    rows = rows.mapInArrow(sums, "file string, position long, doc_id long, n_tokens long, ids_crc32 long")
+    sizes = spark.read.schema("n_tokens int, position long").orc(path).select(file, "n_tokens", "position")
+    files = sizes.groupBy("file").agg(F.min("position").alias("first"), F.sum("n_tokens").alias("total"))
     before = Window.orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     shift = files.select("file", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("shift"))
-    inside = Window.partitionBy("file").orderBy("doc_id", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("file").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.withColumn("inside", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
     return placed.join(shift, "file").select("doc_id", (F.col("shift") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")

@@ -36,6 +36,16 @@ def test_token_files_hold_the_library_ids_in_order(spark, docs, odd_texts, token
         start += len(ids)
 
 
+def test_offsets_of_repeated_and_missing_ids_follow_the_file(spark, tokenizer_dir):
+    rows = [(i, "word " * n) for i, n in [(5, 7), (5, 2), (5, 9), (5, 1), (5, 4), (None, 3), (None, 8), (1, 6), (9, 5)]]
+    where = Workspace(spark, "tokens").location("ids")
+    token_files.write_tokens(spark.createDataFrame(rows, "doc_id long, text string"), os.path.join(tokenizer_dir, "byte_bpe_50k.json"), where)
+    stream = [i for r in spark.read.orc(where).orderBy("position").collect() for i in r.ids]
+    found = token_files.token_offsets(spark, where).orderBy("start").collect()
+    assert [r.doc_id for r in found] == [None, None, 1, *[5] * 5, 9]
+    assert all(zlib.crc32(np.array(stream[r.start : r.start + r.n_tokens], "<u4").tobytes()) == r.ids_crc32 for r in found)
+
+
 def test_reading_some_documents_uses_the_file_index(spark, docs, tokenizer_dir):
     where = Workspace(spark, "tokens").location("ids")
     token_files.write_tokens(docs, os.path.join(tokenizer_dir, "byte_bpe_50k.json"), where)
