@@ -57,14 +57,15 @@ def simhash(text: bytes | None, shingle: int = 4, seed: int = 42) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """(doc_id, code): the SimHash of every whole text as a signed 64-bit integer."""
+    """(doc_id, mark, code): the SimHash of every whole text as a signed 64-bit integer, and ``mark``, which equal texts share."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = np.fromiter((simhash(t.as_py(), shingle) for t in batch["text"]), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(codes.view(np.int64))], names=["doc_id", "code"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["mark"], pa.array(codes.view(np.int64))], names=["doc_id", "mark", "code"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInArrow(scan, "doc_id long, code long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("mark"), F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(scan, "doc_id long, mark long, code long")
 
 
 def gray_rank(code: Column) -> Column:
@@ -168,6 +169,18 @@ def close_links(codes: DataFrame, count: int, distance: int) -> DataFrame:
     return pairs.select(F.col("a.codes").alias("x"), F.col("b.codes").alias("y")).mapInArrow(compare, "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle: int, distance: int, work: Workspace) -> DataFrame:
+    """(doc_id, mark, code, component_id, first_mark) for every document; ``first_mark`` is the mark of one text with that component_id."""
+    marks = work.save(fingerprints(docs, shingle), "fingerprints")
+    place = F.coalesce("doc_id", F.lit(2**63 - 1))
+    codes = work.save(marks.groupBy("code").agg(F.min("doc_id").alias("first_id"), F.min_by("mark", place).alias("first_mark")), "codes")
+    chained = connected_components(close_links(codes.select("code"), codes.count(), distance), work)
+    rooted = codes.join(chained, codes["code"] == chained["node"], "left").select("code", "first_id", "first_mark", F.coalesce("component", "code").alias("root"))
+    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.min_by("first_mark", F.coalesce("first_id", F.lit(2**63 - 1))).alias("first_mark"))
+    groups = rooted.select("code", "root").join(lowest, "root").select("code", "component_id", "first_mark")
+    return marks.join(groups, "code")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """Group documents (doc_id, text) whose SimHash fingerprints chain together within ``distance`` bits.
 
@@ -176,19 +189,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     copies costs no more than one document.
 
     A NULL, empty or blank text has fingerprint 0, linked like any other. Repeated rows
-    are returned as often as they came; an empty table gives no rows; further columns are ignored.
+    are returned as often as they came; an empty table gives no rows; further columns are ignored. Documents without
+    a doc_id are linked like any others; component_id is NULL if no member of the group has one.
     """
-    work = Workspace(docs.sparkSession, "near-duplicates")
-    marks = work.save(fingerprints(docs, shingle), "fingerprints")
-    codes = work.save(marks.groupBy("code").agg(F.min("doc_id").alias("first_id")), "codes")
-    chained = connected_components(close_links(codes, codes.count(), distance), work)
-    rooted = codes.join(chained, codes["code"] == chained["node"], "left").select("code", "first_id", F.coalesce("component", "code").alias("root"))
-    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(lowest, "root").select("code", "component_id")
-    return marks.join(groups, "code").select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")
+    found = _grouped(docs, shingle, distance, Workspace(docs.sparkSession, "near-duplicates"))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def keep_first(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """The documents of which no near-duplicate has a smaller doc_id, with all their columns."""
-    groups = near_duplicates(docs, shingle, distance).where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti")
+    """One document of each group of near-duplicates, with all its columns: the one with the smallest doc_id.
+
+    Of repeated rows one stays. A document without a doc_id stays only if no member of its group has one.
+    """
+    work = Workspace(docs.sparkSession, "first-documents")
+    found = _grouped(docs, shingle, distance, work)
+    first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("mark") == F.col("first_mark"))
+    rows = work.save(found.groupBy("doc_id", "mark").agg(F.count("*").alias("rows"), F.first(first).alias("first")), "rows")
+
+    def among(chosen: DataFrame, how: str) -> DataFrame:
+        return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["doc_id"]) & (F.xxhash64(docs["text"]) == chosen["mark"]), how)
+
+    alone = among(rows.where("not first or rows > 1").select("doc_id", "mark"), "left_anti")
+    repeated = rows.where("first and rows > 1").select("doc_id", "mark")
+    return alone if repeated.isEmpty() else alone.union(among(repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

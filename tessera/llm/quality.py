@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.samples import labelled_sample
+from tessera.llm.samples import labelled_texts
 from tessera.llm.subword_model import class_probabilities, train_subword_model
 
 SAMPLE = 3000
 """Labelled documents of each class that training sees at most."""
-PIECE = 8192
-"""Bytes of a labelled document that training sees at most."""
 
 
 def quality_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -21,7 +19,7 @@ def quality_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     probability of label 1 and ``predicted`` is 1 from 0.5 on. A NULL or empty text gets the score of a
     document without features. If only one label is known, all documents get it.
     """
-    sample = labelled_sample(labelled.where(F.col("label").isin(0, 1)), SAMPLE, PIECE, texts=docs)
+    sample = labelled_texts(labelled.where(F.col("label").isin(0, 1)), SAMPLE, texts=docs)
     known = sorted({label for _, label in sample})
     if len(known) < 2:
         chance = F.lit(float(known[0]) if known else 0.5)

@@ -12,14 +12,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.samples import labelled_sample
+from tessera.llm.samples import labelled_texts
 from tessera.llm.storage import Workspace
 from tessera.llm.subword_model import class_probabilities, train_subword_model
 
 SAMPLE = 1500
 """Labelled documents of each domain that the classifier sees at most."""
-PIECE = 8192
-"""Bytes of a labelled document that it sees at most."""
 STEPS = 40
 TOLERANCE = 1e-4
 
@@ -72,7 +70,7 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float],
     """
     work = Workspace(docs.sparkSession, "mixing")
     labelled = labelled.where(F.col("label").isin(list(shares)))
-    sample = labelled_sample(labelled, SAMPLE, PIECE, texts=docs)
+    sample = labelled_texts(labelled, SAMPLE, texts=docs)
     labels = sorted({label for _, label in sample})
     if len(labels) < 2 or whole not in labels:
         one = F.lit(1.0)
@@ -91,7 +89,11 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, shares: dict[str, float],
 
 
 def mix(docs: DataFrame, labelled: DataFrame, shares: dict[str, float], whole: str) -> DataFrame:
-    """The documents with their columns, each as often as ``mixing_rates`` says."""
-    copies = mixing_rates(docs, labelled, shares, whole).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    often = docs.join(copies, docs["doc_id"] == copies["_id"]).where("_copies > 0")
-    return often.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_id", "_copies", "_copy")
+    """The documents with their columns, each as often as ``mixing_rates`` says.
+
+    Rows that share a doc_id, or have none, appear as often as the most frequent of them.
+    """
+    copies = mixing_rates(docs, labelled, shares, whole).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
+    often = docs.join(copies, docs["doc_id"].eqNullSafe(copies["id"])).where(copies["copies"] > 0)
+    row = F.struct(*(docs[c] for c in docs.columns)).alias("row")
+    return often.select(row, F.explode(F.sequence(F.lit(1), copies["copies"]))).select("row.*")

@@ -83,6 +83,19 @@ def test_near_duplicates_equal_brute_force(spark, odd_texts):
     assert gray_index.near_duplicates(table(spark, texts).limit(0)).count() == 0
 
 
+def test_one_of_repeated_rows_stays(spark):
+    rng = random.Random(17)
+    a, b, c, d = (" ".join(rng.choice(WORDS) + str(rng.randint(0, 99)) for _ in range(80)) for _ in range(4))
+    rows = [(1, a), (1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (3, c), (4, d), (4, d.upper()), (4, b + " more")]
+    # The further columns are named like those that the operator joins with.
+    docs = spark.createDataFrame([(*r, 0, 0) for r in rows], "doc_id long, text string, mark int, first int").repartition(3)
+    kept = gray_index.keep_first(docs)
+    found = sorted(((r.doc_id, r.text.lower()) for r in kept.collect()), key=str)
+    same = {r.component_id for r in gray_index.near_duplicates(docs).where("doc_id is null").collect()}
+    assert found == sorted([(1, a), (3, c), (4, d), (4, b + " more")] + ([] if 4 in same else [(None, b)]), key=str)
+    assert kept.columns == docs.columns
+
+
 @pytest.mark.parametrize("blocks_for", [10, 10**6, 10**12])
 def test_some_mask_is_equal_for_any_close_codes(blocks_for):
     rng, masks = random.Random(6), gray_index.block_masks(blocks_for, 4)
@@ -246,6 +259,16 @@ def test_quality_is_learned_from_labels(spark, odd_texts):
     assert {r.score for r in quality.quality_scores(docs, labels.where("label = 1")).collect()} == {1.0}
 
 
+def test_the_end_of_long_texts_teaches_too(spark):
+    rng = random.Random(18)
+    plain = lambda n: " ".join(rng.choice(WORDS) for _ in range(n))
+    # Made-up texts of about 18,000 bytes; the bad ones differ in their last tenth only.
+    rows = [(i, plain(2700) + " " + (plain(300) if i % 2 else " ".join(["grumble"] * 300)), i % 2) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    found = {r.doc_id: r.predicted for r in quality.quality_scores(docs.select("doc_id", "text"), docs.where("doc_id % 3 != 0")).collect()}
+    assert np.mean([found[i] == i % 2 for i in range(0, 240, 3)]) >= 0.95
+
+
 def test_mixing_meets_the_targets_and_keeps_good_documents(spark):
     rows = labelled_rows(600)
     docs = spark.createDataFrame([(*r, 0) for r in rows] + [(5000, None, None, 0), (5001, "", None, 0)], "doc_id long, text string, label string, rate int")
@@ -259,3 +282,7 @@ def test_mixing_meets_the_targets_and_keeps_good_documents(spark):
     mixed = soft_mixing.mix(docs, docs, shares, "good")
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in found.values())
     assert {r.rate for r in soft_mixing.mixing_rates(docs, docs.limit(0), shares, "good").collect()} == {1.0}
+    # A good document without an id, in a table with further columns named like those that the operator joins with.
+    more = docs.select("doc_id", "text", "label").union(docs.where("label = 'good'").limit(1).selectExpr("cast(null as long)", "text", "cast(null as string)"))
+    found = soft_mixing.mix(more.selectExpr("*", "1 id", "2 copies", "3 _id"), docs, shares, "good")
+    assert found.columns == ["doc_id", "text", "label", "id", "copies", "_id"] and found.where("doc_id is null").count() >= 1
