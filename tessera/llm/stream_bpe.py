@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import WordMemory, text_slices
+from tessera.llm.words import SLICE, WordMemory, text_parts, text_slices
 
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE}\p{{L}}\p{{N}}]+")
@@ -247,27 +247,53 @@ def _word_memory(path: str) -> WordMemory:
     return WordMemory(encode)
 
 
-def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
+def _written(text: pa.Array, memory: WordMemory) -> Iterator[tuple[slice, np.ndarray, list[pa.Array]]]:
+    """Some rows of ``text`` at a time: their numbers of tokens, and their decimal ids and decoded texts as bytes."""
+    for rows, codes, words, bounds in text_slices(text):
+        parts = [value.split("\n", 1) for value in memory.look_up(words.to_pylist())]
+        counts = np.fromiter((len(ids) and ids.count(" ") + 1 for ids, _ in parts), np.int64, len(parts))[codes]
+        some = pa.array(np.r_[0, np.cumsum(counts > 0)][bounds], pa.int32())
+        pick = pa.array(codes[counts > 0])
+        joined = [pc.binary_join(pa.ListArray.from_arrays(some, pc.take(pa.array([p[k] for p in parts], pa.string()), pick)), " ") for k in (0, 1)]
+        yield rows, np.diff(np.r_[0, np.cumsum(counts)][bounds]), [t.cast(pa.binary()) for t in joined]
+
+
+def long_digests(data: np.ndarray, memory: WordMemory, size: int) -> tuple[int, str, str]:
+    """Tokens and digests of one long text, read in parts of ``size`` bytes; ids and decoded text are hashed as they appear."""
+    count, digests = 0, (hashlib.sha256(), hashlib.sha256())
+    for begin, end in text_parts(data, size):
+        part = pa.StringArray.from_buffers(1, pa.py_buffer(np.array([0, end - begin], np.int32)), pa.py_buffer(data[begin:end]))
+        for _, counts, written in _written(part, memory):
+            if counts[0]:
+                for digest, column in zip(digests, written, strict=True):
+                    digest.update(b" " if count else b"")
+                    digest.update(column[0].as_buffer())
+                count += int(counts[0])
+    return count, digests[0].hexdigest(), digests[1].hexdigest()
+
+
+def round_trip(docs: DataFrame, tokenizer: str, size: int = SLICE) -> DataFrame:
     """Encode and decode every whole text of ``docs`` (doc_id, text) with the vocabulary file ``tokenizer``.
 
     Returns doc_id, n_tokens, ids_sha256 (of the decimal ids joined by spaces) and decoded_sha256 (of the decoded
-    text). A NULL text counts as empty: no tokens and the hash of the empty string. Repeated rows are
+    text). Texts of over ``size`` bytes are read in parts, so that a task holds no more than the text itself and the
+    tokens of a part. A NULL text counts as empty: no tokens and the hash of the empty string. Repeated rows are
     returned as often as they come, and an empty table gives no rows.
     """
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = _word_memory(tokenizer)
         for batch in batches:
-            for rows, codes, words, bounds in text_slices(batch["text"]):
-                parts = [value.split("\n", 1) for value in memory.look_up(words.to_pylist())]
-                counts = np.fromiter((len(ids) and ids.count(" ") + 1 for ids, _ in parts), np.int64, len(parts))[codes]
-                some = np.r_[0, np.cumsum(counts > 0)][bounds]
-                columns = [batch["doc_id"][rows], pa.array(np.diff(np.r_[0, np.cumsum(counts)][bounds]))]
-                for k in (0, 1):
-                    texts = pc.take(pa.array([p[k] for p in parts], pa.string()), pa.array(codes[counts > 0]))
-                    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(some, pa.int32()), texts), " ")
-                    columns.append(pa.array([hashlib.sha256(t.as_buffer() or b"").hexdigest() for t in joined.cast(pa.binary())], pa.string()))
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            long = np.flatnonzero(pc.binary_length(batch["text"]).to_numpy() > size)
+            for begin, end in zip(np.r_[0, long + 1], np.r_[long, len(batch)], strict=True):
+                usual = batch.slice(begin, end - begin)
+                for rows, counts, written in _written(usual["text"], memory):
+                    digests = [pa.array([hashlib.sha256(t.as_buffer() or b"").hexdigest() for t in column], pa.string()) for column in written]
+                    yield pa.RecordBatch.from_arrays([usual["doc_id"][rows], pa.array(counts), *digests], names=names)
+                if end < len(batch):
+                    found = long_digests(np.frombuffer(batch["text"][end].as_buffer(), np.uint8), memory, size)
+                    yield pa.RecordBatch.from_arrays([batch["doc_id"][end : end + 1], *(pa.array([v]) for v in found)], names=names)
 
     text = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return text.mapInArrow(scan, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -68,6 +68,27 @@ def text_slices(text: pa.Array) -> Iterator[tuple[slice, np.ndarray, pa.Array, n
         i = j
 
 
+def text_parts(data: np.ndarray, size: int = SLICE) -> Iterator[tuple[int, int]]:
+    """Start and end of the parts of one long text, of ``size`` bytes at most, that end where ``text_slices`` cuts too.
+
+    Only a longer stretch without any such place makes a longer part.
+    """
+    begin = 0
+    while begin < len(data):
+        length = size
+        while begin + length < len(data):
+            kinds = CLASSES[data[begin : begin + length + 1]]
+            kinds[np.flatnonzero(kinds[:-1] == LEAD) + 1] = SOLID
+            cuts = np.flatnonzero(CUTS[(kinds[:-1] << 3) | kinds[1:]])
+            if len(cuts):
+                length = int(cuts[-1]) + 1
+                break
+            length *= 2
+        end = min(begin + length, len(data))
+        yield begin, end
+        begin = end
+
+
 class WordMemory:
     """Remembers what ``encode`` returned for words.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -54,16 +55,31 @@ def test_reading_some_documents_uses_the_file_index(spark, docs, tokenizer_dir):
     assert "PushedFilters: [In(doc_id" in some._jdf.queryExecution().toString()
 
 
-def test_round_trip_equals_the_library(spark, docs, odd_texts, tokenizer_dir):
+@pytest.mark.parametrize("size", [16, 4 << 20])
+def test_round_trip_equals_the_library(spark, docs, odd_texts, tokenizer_dir, size):
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
-    for r in stream_bpe.round_trip(docs, path).collect():
+    for r in stream_bpe.round_trip(docs, path, size).collect():
         ids = library.encode(odd_texts[r.doc_id // 3] or "", add_special_tokens=False).ids
         expected = len(ids), digest(" ".join(map(str, ids))), digest(library.decode(ids, skip_special_tokens=False))
         assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == expected, odd_texts[r.doc_id // 3]
 
 
+def test_a_very_long_text_takes_little_more_memory_than_its_own(tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    line = "It's a line of some words, naïve ones too; 12345 of them!\n"
+    text = np.frombuffer(line.encode() * 400_000, np.uint8)
+    tracemalloc.start()
+    count, ids, decoded = stream_bpe.long_digests(text, stream_bpe._word_memory(path), 1 << 20)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    one = Tokenizer.from_file(path).encode(line, add_special_tokens=False)
+    repeated = lambda part: hashlib.sha256(" ".join([part] * 400_000).encode()).hexdigest()
+    assert (count, ids, decoded) == (len(one.ids) * 400_000, repeated(" ".join(map(str, one.ids))), repeated(Tokenizer.from_file(path).decode(one.ids, skip_special_tokens=False)))
+    assert most < 120 << 20
+
+
 def test_empty_tables(spark, docs, tokenizer_dir):
     assert stream_bpe.round_trip(docs.limit(0), os.path.join(tokenizer_dir, "word_bpe_49k.json")).count() == 0
     where = Workspace(spark, "tokens").location("ids")
