@@ -1,10 +1,9 @@
 """Data-quality and profiling operators.
 
-Every operator is one or two grouped passes over the table: per-column
-statistics and per-value counts come from unpivoting the columns into
+Every operator is one or two passes over the table: per-value counts come from
 (column, value) rows that Spark pre-aggregates map-side before the shuffle,
-and NULL counts and numeric moments from single wide aggregates. Nothing is
-collected to the driver.
+and NULL counts, ranges and numeric moments from single wide aggregates.
+Nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -12,15 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
     FloatType,
     IntegralType,
-    StringType,
     NumericType,
     StructField,
     TimestampNTZType,
@@ -47,95 +44,71 @@ def _stack_as_strings(df: DataFrame, cols: list[str], name: str = "column_name")
     )
 
 
-_MICROS_PER_DAY = 86_400_000_000
-
-
-def _kind(f: StructField) -> str:
-    """How a column travels in the one-shuffle profile (see ``_value_key``)."""
-    t = f.dataType
-    if isinstance(t, BooleanType):
-        return "bool"
-    if isinstance(t, IntegralType):
-        return "whole"
-    if isinstance(t, DateType):
-        return "date"
-    if isinstance(t, TimestampNTZType):
-        return "ts_ntz"
-    if isinstance(t, TimestampType):
-        return "ts"
-    if isinstance(t, (FloatType, DoubleType)):
-        return "real"
-    if isinstance(t, StringType):
-        return "text"
-    return "other"
-
-
-def _value_key(f: StructField) -> Column:
-    """An exact key that keeps the column's own order, for one shuffle over all columns.
-
-    Integers, booleans, dates and timestamps travel as a bigint (timestamps as
-    microseconds, with no time zone involved), floating values as a double and
-    strings as themselves, so nothing is formatted as text and every column's
-    minimum and maximum can be read off the keys. Columns of other types travel
-    as text and get their range and mean from a separate aggregate. NULL stays NULL.
-    """
-    c, kind = F.col(f.name), _kind(f)
-    text, whole, real = F.lit(None).cast("string"), F.lit(None).cast("bigint"), F.lit(None).cast("double")
-    if kind in ("bool", "whole"):
-        whole = c.cast("bigint")
-    elif kind == "date":
-        whole = F.unix_date(c).cast("bigint")
-    elif kind == "ts":
-        whole = F.unix_micros(c)
-    elif kind == "ts_ntz":
-        whole = (
-            F.unix_date(F.to_date(c)).cast("bigint") * _MICROS_PER_DAY
-            + F.hour(c).cast("bigint") * 3_600_000_000
-            + F.minute(c).cast("bigint") * 60_000_000
-            + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
-        )
-    elif kind == "real":
-        real = c.cast("double")
-    else:
-        text = c.cast("string")
-    return F.when(c.isNotNull(), F.struct(text.alias("s"), whole.alias("l"), real.alias("d")))
-
-
-def _render(kind: Column, v: Column) -> Column:
-    """The string form of a key, as casting the original value to string gives it."""
-    rem = F.pmod(v["l"], F.lit(_MICROS_PER_DAY))
-    days = F.round((v["l"] - rem) / float(_MICROS_PER_DAY)).cast("int")
-    ntz = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
-        days=days, secs=(rem.cast("decimal(18,0)") / 1_000_000).cast("decimal(18,6)")
-    )
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(kind == "bool", F.when(v["l"] == 1, F.lit("true")).otherwise(F.lit("false")))
-        .when(kind == "whole", v["l"].cast("string"))
-        .when(kind == "date", F.date_from_unix_date(v["l"].cast("int")).cast("string"))
-        .when(kind == "ts", F.timestamp_micros(v["l"]).cast("string"))
-        .when(kind == "ts_ntz", ntz.cast("string"))
-        .when(kind == "real", v["d"].cast("string"))
-        .otherwise(v["s"])
-    )
+def _plain(f: StructField) -> Column:
+    """The column as the profile compares it: whole numbers as bigint, floating ones as double with one zero."""
+    c = F.col(f.name)
+    if isinstance(f.dataType, IntegralType):
+        return c.cast("bigint")
+    if isinstance(f.dataType, (FloatType, DoubleType)):
+        return F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
+    return c
 
 
-def _other_stats(df: DataFrame, table_name: str, fields: list[StructField]) -> DataFrame:
-    """Range and mean of columns whose keys are text (types outside the common ones)."""
+def _column_stats(df: DataFrame, table_name: str) -> DataFrame:
+    """Type, rows, NULLs, range and mean of every column, from one aggregate without groups."""
+    fields = df.schema.fields
     aggs = []
     for i, f in enumerate(fields):
-        c = F.col(f.name)
-        mean = F.avg(c) if isinstance(f.dataType, NumericType) else F.lit(None).cast("double")
-        aggs.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.min(c).cast("string").alias("o_min"),
-                F.max(c).cast("string").alias("o_max"),
-                mean.cast("double").alias("o_mean"),
-            ).alias(f"c{i}")
+        v = _plain(f)
+        aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+        if isinstance(f.dataType, NumericType):
+            aggs.append(F.avg(v).alias(f"avg{i}"))
+    return df.agg(F.count(F.lit(1)).alias("__rows"), *aggs).select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(table_name).alias("table_name"),
+                        F.lit(f.name).alias("column_name"),
+                        F.lit(f.dataType.simpleString()).alias("spark_type"),
+                        F.col("__rows").alias("rows"),
+                        (F.col("__rows") - F.col(f"n{i}")).alias("nulls"),
+                        F.col(f"lo{i}").cast("string").alias("min_value"),
+                        F.col(f"hi{i}").cast("string").alias("max_value"),
+                        (F.col(f"avg{i}") if isinstance(f.dataType, NumericType) else F.lit(None))
+                        .cast("double")
+                        .alias("mean"),
+                    )
+                    for i, f in enumerate(fields)
+                ]
+            )
         )
-    return df.agg(*aggs).select(
-        F.lit(table_name).alias("table_name"), F.inline(F.array(*[F.col(f"c{i}") for i in range(len(fields))]))
+    )
+
+
+def _distinct_values(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Number of distinct non-NULL values of every column (no row for columns of empty tables).
+
+    Every column is read by tasks of its own, so a task remembers the values of
+    one column in one part of a file, however many columns the table has.
+    Columns of one type share a shuffle; in it a column goes by its number.
+    """
+    names: list[tuple[str, str]] = []
+    by_type: dict[str, list[DataFrame]] = {}
+    for t, df in tables.items():
+        for f in df.schema.fields:
+            values = df.select(F.lit(len(names)).alias("number"), _plain(f).alias("value"))
+            by_type.setdefault(values.schema["value"].dataType.json(), []).append(values)
+            names.append((t, f.name))
+    counts = [
+        reduce(DataFrame.union, columns).distinct().groupBy("number").agg(F.count("value").alias("distinct_values"))
+        for columns in by_type.values()
+    ]
+    named = F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name")) for t, c in names])
+    return (
+        reduce(DataFrame.union, counts)
+        .select(named[F.col("number")].alias("name"), "distinct_values")
+        .select("name.*", "distinct_values")
     )
 
 
@@ -145,86 +118,20 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     Min and max follow the column's own type order and are reported as strings;
     the mean is given for numeric columns only.
 
-    Each table is scanned once. Every cell is unpivoted to a (table, column,
-    key) row (``_value_key``); one grouped count per key collapses repeats
-    map-side, and a second, small aggregate per column reads rows, NULLs,
-    distinct values, range and a count-weighted mean off the keys. The list of
-    (table, column, type) rows comes from the schemas, so an empty table still
-    gets a row per column.
+    All but the distinct values comes from one aggregate per table that keeps a
+    few values per column. The distinct values are counted column by column
+    (``_distinct_values``), which Parquet reads without the other columns. An
+    empty table still gets a row per column.
     """
-    spark = next(iter(tables.values())).sparkSession
-    numeric = ("whole", "real")
-    skeleton = spark.createDataFrame(
-        [
-            (t, f.name, f.dataType.simpleString(), _kind(f))
-            for t, df in tables.items()
-            for f in df.schema.fields
-        ],
-        "table_name string, column_name string, spark_type string, kind string",
-    )
-    stacked = reduce(
-        DataFrame.unionByName,
-        [
-            df.select(
-                F.lit(t).alias("table_name"),
-                F.inline(
-                    F.array(
-                        *[
-                            F.struct(F.lit(f.name).alias("column_name"), _value_key(f).alias("value"))
-                            for f in df.schema.fields
-                        ]
-                    )
-                ),
-            )
-            for t, df in tables.items()
-        ],
-    )
-    per_value = stacked.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("copies"))
-    v, copies = F.col("value"), F.col("copies")
-    filled = F.when(v.isNotNull(), copies)
-    per_column = per_value.groupBy("table_name", "column_name").agg(
-        F.sum(copies).alias("rows"),
-        F.coalesce(F.sum(F.when(v.isNull(), copies)), F.lit(0)).alias("nulls"),
-        F.count(v).alias("distinct_values"),
-        F.min(v).alias("lo"),
-        F.max(v).alias("hi"),
-        (F.sum(F.coalesce(v["l"].cast("double"), v["d"]) * filled) / F.sum(filled)).alias("avg"),
-    )
-    others = [
-        _other_stats(df, t, [f for f in df.schema.fields if _kind(f) == "other"])
-        for t, df in tables.items()
-        if any(_kind(f) == "other" for f in df.schema.fields)
-    ]
-    out = skeleton.join(per_column, ["table_name", "column_name"], "left")
-    if others:
-        out = out.join(reduce(DataFrame.unionByName, others), ["table_name", "column_name"], "left")
-    else:
-        out = out.select("*", *[F.lit(None).cast(t).alias(n) for n, t in
-                                [("o_min", "string"), ("o_max", "string"), ("o_mean", "double")]])
-    # Every column of a table has the table's row count; an empty table has none.
-    rows = F.coalesce(F.max("rows").over(Window.partitionBy("table_name")), F.lit(0)).cast("bigint")
-    kind = F.col("kind")
-    return out.select(
-        "table_name",
-        "column_name",
-        "spark_type",
-        rows.alias("rows"),
-        F.coalesce(F.col("nulls"), F.lit(0)).cast("bigint").alias("nulls"),
-        F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
-        F.when(kind == "other", F.col("o_min")).otherwise(_render(kind, F.col("lo"))).alias("min_value"),
-        F.when(kind == "other", F.col("o_max")).otherwise(_render(kind, F.col("hi"))).alias("max_value"),
-        F.when(kind == "other", F.col("o_mean"))
-        .when(kind.isin(*numeric), F.col("avg"))
-        .cast("double")
-        .alias("mean"),
-    ).select(
+    stats = reduce(DataFrame.unionByName, [_column_stats(df, t) for t, df in tables.items()])
+    return stats.join(F.broadcast(_distinct_values(tables)), ["table_name", "column_name"], "left").select(
         "table_name",
         "column_name",
         "spark_type",
         "rows",
         "nulls",
         pct(F.col("nulls"), F.col("rows"), 2, half_even=False).alias("null_pct"),
-        "distinct_values",
+        F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
         "min_value",
         "max_value",
         "mean",

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
+import subprocess
+import sys
 
 import duckdb
 import pytest
@@ -94,3 +97,44 @@ def test_profile_of_unusual_types_and_empty_tables(spark):
     assert got[("t", "i")].mean == pytest.approx(11 / 3)
     assert got[("t", "m")].mean == pytest.approx((10.5 + 9.25) / 2)
     assert got[("t", "b")].mean is None and got[("t", "s")].mean is None
+
+
+_PROFILE_WIDE_AND_NARROW = """
+import sys
+from pyspark.sql import functions as F
+from tessera.operators.profiling import profile_tables
+from tessera.session import build_session
+
+folder = sys.argv[1]
+spark = build_session("local[4]", "profile-memory", **{
+    "spark.eventLog.enabled": "true", "spark.eventLog.dir": f"file://{folder}/events",
+    "spark.eventLog.compress": "false", "spark.eventLog.rolling.enabled": "false",
+    "spark.buffer.pageSize": "1m", "spark.sql.shuffle.partitions": "64",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.driver.host": "127.0.0.1",
+    "spark.ui.showConsoleProgress": "false",
+})
+for columns in (1, 16):
+    # Made-up numbers, every one of them different.
+    ids = spark.range(0, 100_000, 1, 1)
+    ids.select(*[(F.col("id") * 7919 + i).alias(f"c{i}") for i in range(columns)]).write.parquet(f"{folder}/{columns}")
+    spark.sparkContext.setJobDescription(f"profile {columns}")
+    rows = profile_tables({"t": spark.read.parquet(f"{folder}/{columns}")}).collect()
+    assert [r.distinct_values for r in rows] == [100_000] * columns
+    spark.sparkContext.setJobDescription(None)
+spark.stop()
+"""
+
+
+def test_profile_of_many_columns_takes_no_more_memory_per_task(tmp_path):
+    (tmp_path / "events").mkdir()
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = os.environ | {"PYTHONPATH": os.pathsep.join([repo, os.environ.get("PYTHONPATH", "")])}
+    subprocess.run([sys.executable, "-c", _PROFILE_WIDE_AND_NARROW, str(tmp_path)], env=env, check=True, timeout=300)
+    (log,) = [p for p in (tmp_path / "events").iterdir() if not p.name.startswith(".")]
+    of_stage, peak = {}, {"profile 1": 0, "profile 16": 0}
+    for event in map(json.loads, log.read_text().splitlines()):
+        if event["Event"] == "SparkListenerStageSubmitted":
+            of_stage[event["Stage Info"]["Stage ID"]] = event["Properties"].get("spark.job.description")
+        elif event["Event"] == "SparkListenerTaskEnd" and (name := of_stage[event["Stage ID"]]) in peak:
+            peak[name] = max(peak[name], event["Task Metrics"]["Peak Execution Memory"])
+    assert 0 < peak["profile 16"] <= 1.5 * peak["profile 1"], peak
