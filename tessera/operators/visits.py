frequent_visit_paths: count longer paths before building them

Symptom: the query shuffled 651 MB for 0.05 GB of events, because every step sent all longer paths and what follows them through the shuffle twice, too rare ones included.
Evidence: of the shuffle, most was the grouping of the longer paths and a join by path that only dropped the rare ones; the events of a session were also shuffled twice.
Fix: each step first counts the sessions of every longer path in a small table, and then builds the frequent ones only, without the types that are too rare after them, so more sessions are alike and merge. The small table is joined by Spark's size-checked broadcast; it holds paths, not sessions. A session's events are brought together once.
Effect: at 1 GB of input CPU 1298 -> 823 s, shuffle 4.96 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.22 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 4728 -> 2997 s, shuffle 22.13 -> 7.36 GB, spill 2.53 -> 3.66 GB, read 1.68 -> 1.10 GB, longest task 53 -> 64 s, peak JVM execution memory of a task 1208 -> 940 MB; with hot keys, at 1 GB of input CPU 872 -> 639 s, shuffle 2.22 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.16 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 252 -> 218 MB.

@@ -80,41 +80,49 @@ def frequent_paths(events: DataFrame, least_share: float, goal: str, job: str) -
     """Every path of two or more event types that at least ``least_share`` of all sessions follow, with gaps allowed.
 
     Pattern growth as in PrefixSpan: what follows the earliest match of a path is kept and searched for the next type.
-    Sessions that look alike from there on are merged, so the tables shrink from step to step. Each
-    step's table is written under ``job``. ``checkouts`` counts the sessions that follow the path and reach ``goal`` after it.
+    First only the sessions of each longer path are counted. A type that makes a path too rare makes all its longer paths too rare
+    as well, so it is dropped from what follows; sessions that look alike from there on are merged, and the tables shrink from step
+    to step. Each step's tables are written under ``job``. ``checkouts`` counts the sessions that follow the path and reach ``goal`` after it.
     """
     spark = events.sparkSession
-    marks = events.where(F.col("session_id").isNotNull()).groupBy("session_id", "event_index").agg(F.sort_array(F.collect_set("event_type")).alias("types"))
+    # The first grouping brings a session's events together, less repeated ones; the other two find them in one place.
+    marks = events.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(F.collect_set(F.struct("event_index", "event_type")).alias("marks"))
+    marks = marks.select("session_id", F.inline("marks")).groupBy("session_id", "event_index").agg(F.sort_array(F.collect_set("event_type")).alias("types"))
     ordered = marks.groupBy("session_id").agg(F.sort_array(F.collect_list(F.struct("event_index", "types")))["types"].alias("rest"))
     rows = ordered.groupBy("rest").agg(F.count("*").alias("n")).select(F.array().cast("array<string>").alias("path"), "rest", "n")
     rows = write_table(rows, spark, job, "step_0")
     sessions = rows.agg(F.sum("n")).first()[0] or 0
     least = ceil(Fraction(str(least_share)) * sessions)
-    found, step = [], 0
+    every, step = None, 0
     while True:
-        place = lambda t: F.array_position(F.transform("rest", lambda s: F.array_contains(s, t)), True)
-        grown = F.transform(F.array_distinct(F.flatten("rest")), lambda t: F.struct(t.alias("type"), F.slice("rest", place(t).cast("int") + 1, F.size("rest")).alias("rest")))
-        longer = rows.select("path", "n", F.explode(grown).alias("next")).groupBy(F.concat("path", F.array("next.type")).alias("path"), "next.rest").agg(F.sum("n").alias("n"))
         step += 1
-        longer = write_table(longer, spark, job, f"step_{step}")
-        counts = longer.groupBy("path").agg(F.sum("n").alias("sessions"))
-        found.append(counts)
-        frequent = counts.where(F.col("sessions") >= least).select("path")
+        types = F.explode(F.array_distinct(F.flatten("rest"))).alias("type")
+        counts = write_table(rows.select("path", "n", types).groupBy("path", "type").agg(F.sum("n").alias("sessions")), spark, job, f"counts_{step}")
+        every = counts if every is None else every.unionByName(counts)
+        frequent = counts.where(F.col("sessions") >= least)
         if frequent.isEmpty():
             break
-        rows = longer.join(frequent, "path", "left_semi")
-    every = found[0]
-    for counts in found[1:]:
-        every = every.unionByName(counts)
-    reached = every.where(F.element_at("path", -1) == goal).select(F.slice("path", F.lit(1), F.size("path") - 1).alias("path"), F.col("sessions").alias("checkouts"))
+        rows = write_table(_longer_paths(rows, frequent, goal), spark, job, f"step_{step}")
+    reached = every.where(F.col("type") == goal).select("path", F.col("sessions").alias("checkouts"))
     checkouts = F.coalesce("checkouts", F.lit(0)).cast("bigint")
-    paths = every.where((F.size("path") > 1) & (F.col("sessions") >= least)).join(reached, "path", "left")
+    paths = every.where((F.size("path") > 0) & (F.col("sessions") >= least)).select(F.concat("path", F.array("type")).alias("path"), "sessions").join(reached, "path", "left")
     return paths.select(
         F.array_join("path", " > ").alias("path"), F.size("path").alias("steps"), "sessions", (F.col("sessions") / F.lit(sessions)).alias("share"),
         checkouts.alias("checkouts"), (checkouts / F.col("sessions")).alias("checkout_rate"),
     )
 
 
+def _longer_paths(rows: DataFrame, frequent: DataFrame, goal: str) -> DataFrame:
+    """``rows`` (path, rest, n) one type further: what follows each of the ``frequent`` (path, type), less the types that are too rare after the path."""
+    after = frequent.groupBy("path").agg(F.collect_set("type").alias("types"))
+    kept = F.transform("rest", lambda s: F.array_intersect(s, F.array_append("types", F.lit(goal))))
+    left = rows.join(after, "path").select("path", "n", "types", F.filter(kept, lambda s: F.size(s) > 0).alias("rest"))
+    grown = left.select("path", "n", "rest", F.explode(F.array_intersect("types", F.flatten("rest"))).alias("type"))
+    place = F.array_position(F.transform("rest", lambda s: F.array_contains(s, F.col("type"))), True).cast("int")
+    longer = grown.select(F.concat("path", F.array("type")).alias("path"), F.slice("rest", place + 1, F.size("rest")).alias("rest"), "n")
+    return longer.groupBy("path", "rest").agg(F.sum("n").alias("n"))
+
+
 def source_steps(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     """(origin, target, steps): how often users go from one source to another, to an order or to nothing more.
 

@@ -55,6 +55,17 @@ def test_frequent_paths_equal_brute_force(spark, scratch, share):
     assert all(r.share == r.sessions / 100 and r.checkout_rate == r.checkouts / r.sessions for r in found)
 
 
+def test_rare_types_are_dropped_from_what_follows_a_path(spark, scratch):
+    # Made-up sessions that differ only in a type that no other has; one has no index for its first event, one no type at all.
+    events = [e for s in range(50) for e in ((s, 1 if s else None, "a"), (s, 2, f"only {s}"), (s, 3, "b"), (s, 4, "g" if s < 2 else None))] + [(50, 1, None)]
+    rows = spark.createDataFrame(events + events[:9], "session_id long, event_index int, event_type string")
+    found = V.frequent_paths(rows, 0.5, "g", "test_paths").collect()
+    assert [tuple(r) for r in found] == [("a > b", 2, 50, 50 / 51, 2, 2 / 50)]
+    step = spark.read.parquet(f"{scratch}/test_paths/step_1").where(F.element_at("path", -1) == "a").collect()
+    assert sorted((r.rest, r.n) for r in step) == [([["b"]], 48), ([["b"], ["g"]], 2)]
+    assert V.frequent_paths(rows.limit(0), 0.5, "g", "test_no_paths").count() == 0
+
+
 def test_contributions_equal_chains_without_the_source(spark):
     rng = random.Random(4)
     visits = [(i, rng.randrange(60), START + timedelta(hours=rng.randrange(90)), rng.choice(["a", "b", None])) for i in range(400)]
