@@ -149,24 +149,30 @@ def _pointed(x: np.ndarray, longest: float) -> np.ndarray:
     return np.hstack([unit, np.zeros((len(x), 1))]).astype(np.float32)
 
 
-def best_products(queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> list[list[dict]]:
-    """For each query its ``k`` largest products with other rows, ties to the smaller id; ``less`` is the negative product. Repeated rows count once."""
+def best_products(queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> pa.ListArray:
+    """For each query its ``k`` largest products with other rows, ties to the smaller id; ``less`` is the negative product. Repeated rows count once.
+
+    A matrix product, which rounds differently from place to place, finds the rows that can be among the largest; only those are multiplied as ``products`` does.
+    """
     if len(np.unique(ids)) < len(ids):
         once = list({(i, v.tobytes()): at for at, (i, v) in enumerate(zip(ids.tolist(), x, strict=True))}.values())
         ids, x = ids[once], x[once]
     order = np.argsort(ids, kind="stable")
-    ids, less = ids[order], -products(queries, x[order])
-    less[query_ids[:, None] == ids] = np.inf
-    out = []
-    for row in less:
-        limit = np.partition(row, k - 1)[k - 1] if k < len(row) else np.inf
-        near = np.flatnonzero((row <= limit) & (row < np.inf))
-        near = near[np.argsort(row[near], kind="stable")[:k]]
-        out.append([{"less": a, "vec_id": b} for a, b in zip(row[near].tolist(), ids[near].tolist(), strict=True)])
-    return out
-
-
-BEST = pa.list_(pa.struct([("less", pa.float64()), ("vec_id", pa.int64())]))
+    ids, x = ids[order], x[order]
+    a, b = queries.astype(np.float64), x.astype(np.float64)
+    rough = a @ b.T
+    rough[query_ids[:, None] == ids] = -np.inf
+    limit = np.full(len(a), -np.inf)
+    if k < len(ids):
+        rounding = 4 * a.shape[1] * np.finfo(np.float64).eps * np.sqrt((a**2).sum(1) * (b**2).sum(1).max())
+        limit = np.partition(rough, -k, axis=1)[:, -k] - rounding
+    query, near = np.nonzero((rough >= limit[:, None]) & (rough > -np.inf))
+    starts = np.searchsorted(query, np.arange(len(a) + 1))
+    less = np.concatenate([np.zeros(0), *[-products(queries[i : i + 1], x[near[start:end]])[0] for i, (start, end) in enumerate(zip(starts, starts[1:], strict=False))]])
+    best = np.lexsort((less, query))
+    best = best[np.arange(len(best)) - starts[query] < k]
+    found = pa.StructArray.from_arrays([pa.array(less[best]), pa.array(ids[near[best]])], ["less", "vec_id"])
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(np.minimum(np.diff(starts), k))].astype(np.int32)), found)
 
 
 def _merge(found: DataFrame, k: int) -> DataFrame:
@@ -184,7 +190,7 @@ def exact_neighbours(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k
         for batch in batches:
             if len(batch):
                 found = best_products(queries, ids, matrix(batch["vector"], len(batch)), batch["vec_id"].to_numpy(), k)
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found, BEST)], names=["query_id", "best"])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), found], names=["query_id", "best"])
 
     return _merge(vectors.select("vec_id", "vector").mapInArrow(compare, "query_id long, best array<struct<less: double, vec_id: long>>"), k)
 
@@ -282,7 +288,7 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 20) -> Data
                 a, b = left.values, right.values
                 ids = a.field("vec_id").to_numpy()
                 found = best_products(matrix(a.field("vector"), len(a)), ids, matrix(b.field("vector"), len(b)), b.field("vec_id").to_numpy(), k)
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found, BEST)], names=["query_id", "best"])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), found], names=["query_id", "best"])
 
     found = _merge(meetings.select("queries", "entries").mapInArrow(compare, "query_id long, best array<struct<less: double, vec_id: long>>"), k)
     ranked = found.select("query_id", F.posexplode("best").alias("place", "one"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tessera.llm import nn_descent, posting_lists
+from tessera.llm import nn_descent, posting_lists, vectors
 
 ODD = [None, [0.0] * 16, [None, *[1.0] * 15], [float("nan"), *[1.0] * 15], [float("inf"), *[1.0] * 15], [1.0, 2.0]]
 
@@ -33,6 +33,24 @@ def test_nearest_neighbours_recall_scores_and_ties(spark):
     assert same.vec_id.is_monotonic_increasing
 
 
+def test_only_products_near_the_largest_are_computed_exactly(monkeypatch):
+    computed = []
+    monkeypatch.setattr(posting_lists, "products", lambda a, b: computed.append(len(a) * len(b)) or vectors.products(a, b))
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(500, 16)).astype(np.float32)
+    x[100:140], x[300] = x[100], x[7]
+    ids = np.r_[rng.permutation(499) - 9, 0]
+    ids[300] = ids[7]  # a repeated row
+    queries, query_ids = x[90:120], ids[90:120]
+    found = posting_lists.best_products(queries, query_ids, x, ids, 20).to_pylist()
+    rows = {(i, v.tobytes()): at for at, (i, v) in enumerate(zip(ids.tolist(), x, strict=True))}
+    exact = -vectors.products(queries, x)
+    expected = [sorted((exact[q, at], i) for (i, _), at in rows.items() if i != query_ids[q])[:20] for q in range(30)]
+    assert [[(one["less"], one["vec_id"]) for one in best] for best in found] == expected
+    assert sum(computed) < 0.1 * exact.size
+    assert posting_lists.best_products(queries[:1], query_ids[:1], queries[:1], query_ids[:1], 20).to_pylist() == [[]]
+
+
 def test_few_vectors_are_all_returned(spark):
     docs = table(spark, np.eye(16, dtype=np.float32)[:5])
     found = posting_lists.nearest_neighbours(docs, docs, 20).collect()
