@@ -177,7 +177,7 @@ def best_products(queries: np.ndarray, query_ids: np.ndarray, x: np.ndarray, ids
 
 def _merge(found: DataFrame, k: int) -> DataFrame:
     """(query_id, best) with the ``k`` best of all lists of a query."""
-    every = found.groupBy("query_id").agg(F.array_sort(F.flatten(F.collect_list("best"))).alias("best"))
+    every = found.groupBy("query_id").agg(F.sort_array(F.flatten(F.collect_list("best"))).alias("best"))
     # A vector filed under several lists is found several times, with the same product each time.
     once = F.expr("filter(best, (x, i) -> i = 0 or x.vec_id != best[i - 1].vec_id)")
     return every.select("query_id", F.slice(once, 1, k).alias("best"))

@@ -51,6 +51,14 @@ def test_only_products_near_the_largest_are_computed_exactly(monkeypatch):
     assert posting_lists.best_products(queries[:1], query_ids[:1], queries[:1], query_ids[:1], 20).to_pylist() == [[]]
 
 
+def test_lists_of_a_query_are_merged_in_order(spark):
+    near = [(1, [(-3.0, 5), (-1.0, 2)]), (1, [(-3.0, 5), (-2.0, 9), (-2.0, 4)]), (1, []), (2, [])]
+    merged = posting_lists._merge(spark.createDataFrame(near, "query_id long, best array<struct<less: double, vec_id: long>>"), 3)
+    assert {r.query_id: [tuple(b) for b in r.best] for r in merged.collect()} == {1: [(-3.0, 5), (-2.0, 4), (-2.0, 9)], 2: []}
+    # array_sort compares structs by an interpreted function, sort_array by compiled code.
+    assert "array_sort(" not in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_few_vectors_are_all_returned(spark):
     docs = table(spark, np.eye(16, dtype=np.float32)[:5])
     found = posting_lists.nearest_neighbours(docs, docs, 20).collect()
