@@ -14,7 +14,7 @@ each choice of bit blocks that a close pair must agree on: of k blocks, at most
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate, combinations
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -42,18 +42,17 @@ def simhash(text: bytes | None, shingle: int = 4, seed: int = 42) -> int:
     than half of the shingles' XXH64 values. A text with fewer words than a shingle is one
     shingle; one without words has fingerprint 0.
     """
-    words = (text or b"").lower().split()
-    if not words:
+    line = b" ".join((text or b"").lower().split())
+    if not line:
         return 0
-    line = b" ".join(words)
-    ends = [e - 1 for e in accumulate(len(w) + 1 for w in words)]
-    starts = [0, *(e + 1 for e in ends)]
-    spans = list(zip(starts, ends[shingle - 1 :] or [len(line)], strict=False))
+    spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == ord(" "))
+    starts, ends = [0, *(spaces + 1).tolist()], [*spaces[shingle - 1 :].tolist(), len(line)]
     ones = np.zeros(64, np.int64)
-    for i in range(0, len(spans), HASHES):
-        digests = b"".join([xxh64_digest(line[s:e], seed) for s, e in spans[i : i + HASHES]])
-        ones += np.unpackbits(np.frombuffer(digests, np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int32)
-    return int.from_bytes(np.packbits(2 * ones > len(spans)).tobytes(), "big")
+    for i in range(0, len(ends), HASHES):
+        spans = zip(starts[i : i + HASHES], ends[i : i + HASHES], strict=False)
+        digests = b"".join([xxh64_digest(line[s:e], seed) for s, e in spans])
+        ones += np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+    return int.from_bytes(np.packbits(2 * ones > len(ends)).tobytes(), "big")
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:

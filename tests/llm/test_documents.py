@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -58,6 +59,25 @@ def test_close_pairs_equal_brute_force():
         assert sorted(zip(*gray_index.close_pairs(a, b, 3), strict=True)) == [tuple(p) for p in expected]
 
 
+def test_fingerprints_of_odd_and_long_texts(monkeypatch):
+    def plain(text, shingle):
+        """The fingerprint by its definition."""
+        words = (text or b"").lower().split()
+        codes = [xxh64_intdigest(b" ".join(words[i : i + shingle]), 42) for i in range(max(1, len(words) - shingle + 1))] if words else []
+        return sum(1 << bit for bit in range(64) if 2 * sum(c >> bit & 1 for c in codes) > len(codes))
+
+    # Made-up texts with all kinds of white space, and long ones that are counted in parts.
+    texts = [None, b"", b" \t\n", b"One", b" one\x0btwo\x0c three ", b"a b c d", b"A\r\nb  c d e\x1cf", "\u00c4\u00a0b \u0085 c".encode(), b"x y z " * 40]
+    long = b"Some words " * 200_000
+    tracemalloc.start()
+    gray_index.simhash(long)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 170 * 400_000
+    monkeypatch.setattr(gray_index, "HASHES", 16)
+    assert [gray_index.simhash(t, k) for t in texts for k in (1, 2, 4)] == [plain(t, k) for t in texts for k in (1, 2, 4)]
+
+
 def test_near_duplicates_equal_brute_force(spark, odd_texts):
     rng = random.Random(5)
     texts = list(odd_texts)
